@@ -1,0 +1,58 @@
+"""The arithmetic of a small convolutional network, for use inside a task on a block of sequences."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+KERNEL_STEPS = 3
+FILTERS = 16
+BATCH_ROWS = 32
+MAX_GRADIENT_NORM = 1.0
+
+
+@dataclass(frozen=True)
+class Convolution:
+    """Rectified filters slid along ``steps`` rows of ``width`` features, and a linear layer on top.
+
+    All parameters are one flat vector, so that those of many tasks can be averaged.
+    """
+
+    steps: int
+    width: int
+
+    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        n_kernel = KERNEL_STEPS * self.width * FILTERS
+        kernel, *rest = np.split(weights, [n_kernel, n_kernel + FILTERS, len(weights) - 1])
+        return [kernel.reshape(-1, FILTERS), *rest]
+
+    def _forward(self, weights: np.ndarray, sequences: np.ndarray) -> tuple[np.ndarray, ...]:
+        kernel, kernel_bias, output, output_bias = self._layers(weights.astype(np.float32))
+        views = np.lib.stride_tricks.sliding_window_view(sequences, len(kernel), axis=1)[:, :: self.width]
+        patches = views.reshape(-1, len(kernel))
+        hidden = np.maximum(patches @ kernel + kernel_bias, 0).reshape(len(sequences), -1)
+        return patches, hidden, hidden @ output + output_bias
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Random filters under an output layer of zeros, which predicts the mean."""
+        fan_in = KERNEL_STEPS * self.width
+        kernel = np.random.default_rng(seed).normal(0, 0.5 / np.sqrt(fan_in), fan_in * FILTERS)
+        return np.concatenate([kernel, np.zeros(FILTERS * (self.steps - KERNEL_STEPS + 2) + 1)])
+
+    def predict(self, weights: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+        """One output for each flattened sequence."""
+        return self._forward(weights, sequences)[-1].astype(float)
+
+    def gradient(self, weights: np.ndarray, sequences: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The gradient of the mean squared error."""
+        patches, hidden, predicted = self._forward(weights, sequences)
+        error = 2 * (predicted - labels) / len(labels)
+        inner = (np.outer(error, self._layers(weights)[2]) * (hidden > 0)).reshape(-1, FILTERS)
+        return np.concatenate([(patches.T @ inner).ravel(), inner.sum(axis=0), error @ hidden, [error.sum()]])
+
+    def descend(self, weights: np.ndarray, sequences: np.ndarray, labels: np.ndarray, rate: float) -> np.ndarray:
+        """The weights after one clipped gradient step on each small batch of the rows, in their order."""
+        for start in range(0, len(labels), BATCH_ROWS):
+            batch = slice(start, start + BATCH_ROWS)
+            gradient = self.gradient(weights, sequences[batch], labels[batch])
+            weights = weights - rate * gradient / max(1, np.linalg.norm(gradient) / MAX_GRADIENT_NORM)
+        return weights

@@ -1,0 +1,190 @@
+"""Training the convolutional sequence model across the cluster, epoch by epoch, with early stopping.
+
+In an epoch every partition descends from the same weights over its own rows, and the results are
+averaged. Only weight vectors travel; the sequences stay cached where they are.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from airshed.functions.values import literal
+from airshed.models import convolution as convolution_module
+from airshed.models.convolution import Convolution
+from airshed.operators.datasets import before_last_fifth
+from airshed.operators.frames import cached, with_columns
+from airshed.schemas import READING_KEY
+from airshed.sources.storage import Folder
+
+cloudpickle.register_pickle_by_value(convolution_module)
+
+NETWORK = "SequenceNetwork"
+MIN_PARTITION_ROWS = 2048
+# More partial sums than this are added up on the executors before they are collected.
+MAX_COLLECTED_SUMS = 64
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """The rate halves after ``slow_after`` epochs without improvement; training ends after ``stop_after``."""
+
+    learning_rate: float = 0.02
+    max_epochs: int = 50
+    slow_after: int = 5
+    stop_after: int = 10
+    seed: int = 42
+
+
+DEFAULT_SCHEDULE = Schedule()
+
+
+@dataclass(frozen=True)
+class Epoch:
+    """The rate that an epoch used and the errors after it."""
+
+    epoch: int
+    learning_rate: float
+    fit_mse: float
+    valid_mse: float
+    is_best: bool = False
+
+
+# Takes weights and a rate. Gives their fit and validation error, and the weights one epoch later.
+Pass = Callable[[np.ndarray, float], tuple[float, float, np.ndarray]]
+
+
+def run_epochs(run_pass: Pass, initial: np.ndarray, schedule: Schedule) -> tuple[np.ndarray, list[Epoch]]:
+    """The weights of the best epoch, and the history.
+
+    One pass measures an epoch and trains the next, so it is repeated only where the rate has to change.
+    """
+    rate, history, best = schedule.learning_rate, [], 0
+    *_, weights = run_pass(initial, rate)
+    best_weights = weights
+    while len(history) < schedule.max_epochs:
+        fit_mse, valid_mse, following = run_pass(weights, rate)
+        if not history or valid_mse < history[best].valid_mse:
+            best, best_weights = len(history), weights
+        stalled = len(history) - best
+        history.append(Epoch(len(history) + 1, rate, fit_mse, valid_mse))
+        if stalled == schedule.stop_after:
+            break
+        if stalled == schedule.slow_after:
+            rate /= 2
+            *_, following = run_pass(weights, rate)
+        weights = following
+    history[best] = replace(history[best], is_best=True)
+    return best_weights, history
+
+
+def _pack(samples: DataFrame) -> DataFrame:
+    """Blocks of raw arrays, which spare every epoch the conversion of each number."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {"features": batch["features"].flatten(), "label": batch["label"], "fits": batch["fits"]}
+            yield pa.record_batch({name: [values.to_numpy().tobytes()] for name, values in columns.items()})
+
+    return samples.mapInArrow(pack, "features BINARY, label BINARY, fits BINARY")
+
+
+def _summed_pass(
+    blocks: DataFrame, n_partitions: int, shape: Convolution, weights: np.ndarray, rate: float
+) -> np.ndarray:
+    """Over all partitions: the squared fit and validation errors, then the new weights times their rows."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        errors, moved, n_fitted = np.zeros(2), weights, 0
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            label, fits = np.frombuffer(block["label"]), np.frombuffer(block["fits"], bool)
+            sequences = np.frombuffer(block["features"], np.float32).reshape(len(label), -1)
+            squared = (shape.predict(weights, sequences) - label) ** 2
+            errors += squared[fits].sum(), squared[~fits].sum()
+            moved, n_fitted = shape.descend(moved, sequences[fits], label[fits], rate), n_fitted + fits.sum()
+        yield pa.record_batch({"sums": [np.concatenate([errors, moved * n_fitted]).tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = (np.frombuffer(sums) for batch in batches for sums in batch["sums"].to_pylist())
+        yield pa.record_batch({"sums": [sum(vectors, np.zeros(2 + len(weights))).tobytes()]})
+
+    partial = blocks.mapInArrow(descend, "sums BINARY")
+    if n_partitions > MAX_COLLECTED_SUMS:
+        partial = partial.repartition(MAX_COLLECTED_SUMS).mapInArrow(add_up, "sums BINARY")
+    return sum(np.frombuffer(row.sums) for row in partial.collect())
+
+
+@dataclass(frozen=True)
+class Network:
+    """A fitted network. It works on labels centred by ``label_mean`` and divided by ``label_scale``."""
+
+    shape: Convolution
+    weights: np.ndarray
+    label_mean: float
+    label_scale: float
+
+    @classmethod
+    def load(cls, folder: Folder) -> "Network":
+        """Read what :meth:`save` wrote."""
+        saved = folder.read_json("model.json")
+        return cls(Convolution(**saved["shape"]), np.array(saved["weights"]), *saved["label"])
+
+    def save(self, folder: Folder) -> None:
+        """Write the model into a new folder."""
+        content = {"shape": asdict(self.shape), "label": [self.label_mean, self.label_scale]}
+        folder.write_json("model.json", {"kind": "network", **content, "weights": self.weights.tolist()})
+
+    def predict(self, samples: DataFrame) -> DataFrame:
+        """Score samples whose ``features`` are flattened sequences."""
+        shape, weights = self.shape, self.weights
+        answer = with_columns(samples.drop("features"), {"predicted": "double(NULL)"})
+
+        def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                outputs = shape.predict(weights, batch["features"].flatten().to_numpy().reshape(len(batch), -1))
+                yield batch.drop_columns("features").append_column("predicted", pa.array(outputs))
+
+        unscaled = f"predicted * {literal(self.label_scale)} + {literal(self.label_mean)}"
+        scored = samples.mapInArrow(forward, answer.schema)
+        return with_columns(scored, {"predicted": unscaled, "model_name": literal(NETWORK)})
+
+
+@dataclass(frozen=True)
+class NetworkFit:
+    """The best epoch's model, every epoch, and the numbers of sequences behind them."""
+
+    model: Network
+    history: list[Epoch]
+    n_fit: int
+    n_valid: int
+
+
+def fit_network(train: DataFrame, shape: Convolution, schedule: Schedule = DEFAULT_SCHEDULE) -> NetworkFit | None:
+    """Fit to the train sequences of one label; each station's last fifth validates. None if none is left."""
+    fits = f"sample_no - {shape.steps} < {before_last_fifth(f'n_train - {shape.steps}')}"
+    of_fitted = (f"{function}(actual) FILTER (WHERE {fits})" for function in ("count", "avg", "stddev_pop"))
+    n_rows, n_fit, mean, deviation = train.selectExpr("count(*)", *of_fitted).first()
+    if not n_fit:
+        return None
+    scale, n_valid = deviation or 1.0, n_rows - n_fit
+
+    available = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = min(available, math.ceil(n_rows / MIN_PARTITION_ROWS))
+    mixed = train.selectExpr(
+        f"xxhash64({schedule.seed}, {', '.join(READING_KEY)}) AS draw",
+        "features",
+        f"(actual - {literal(mean)}) / {literal(scale)} AS label",
+        f"tinyint({fits}) AS fits",
+    )
+    with cached(_pack(mixed.repartition(n_partitions, "draw").sortWithinPartitions("draw"))) as blocks:
+
+        def run_pass(weights: np.ndarray, rate: float) -> tuple[float, float, np.ndarray]:
+            sums = _summed_pass(blocks, n_partitions, shape, weights, rate)
+            return float(sums[0]) * scale**2 / n_fit, float(sums[1]) * scale**2 / n_valid, sums[2:] / n_fit
+
+        weights, history = run_epochs(run_pass, shape.initial_weights(schedule.seed), schedule)
+    return NetworkFit(Network(shape, weights, mean, scale), history, n_fit, n_valid)
