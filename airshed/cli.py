@@ -1,0 +1,290 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airshed.models.sequences import RIDGE, SEQUENCE_MODELS
+from airshed.operators import dashboard
+from airshed.operators.cleaning import CleaningRules, clean
+from airshed.operators.profiling.quality import HORIZON_DAYS
+from airshed.operators.ranking import TARGET_R2
+from airshed.plans import ingest
+from airshed.plans.cleaning import clean_table, refresh_cleaned
+from airshed.plans.daily import run_daily_cycle
+from airshed.plans.profiling import check_status, profile_table
+from airshed.plans.publishing import show_forecasts
+from airshed.plans.scoring import fit_sensor_model, samples_with_stand_ins
+from airshed.plans.training import MODES, TrainingOptions, train
+from airshed.queries.catalog import all_queries
+from airshed.session import build_session
+from airshed.sources.feature_store import DEFAULT_TABLE, as_readings
+from airshed.sources.history import BATCH_SIZE, read_history_lines
+from airshed.sources.inputs import read_input, read_table
+from airshed.sources.registry import best_entries
+from airshed.sources.scratch import scratch_scope
+from airshed.sources.storage import Folder
+from airshed.streaming import feed, readings
+from airshed.streaming.runner import Progress, watch_folder
+from airshed.workspace import Workspace
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+# Each stream with the input table whose schema its source has.
+STREAMS = {
+    "ingest": (feed.keep_feature_table, "feed_payloads"),
+    "collection": (feed.keep_daily_counts, "feed_payloads"),
+    "next-aqi": (feed.keep_predictions, "feed_payloads"),
+    "readiness": (readings.keep_readiness, "readings"),
+    "features": (readings.keep_series_features, "readings"),
+    "conditions": (readings.keep_conditions, "readings"),
+}
+
+
+def _workspace(spark: SparkSession, args: Arguments) -> Workspace:
+    return Workspace(Folder(spark, args.workspace), args.table, args.table_version)
+
+
+def _readings(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.readings:
+        return read_input(spark, "readings", args.readings, args.format)
+    return as_readings(_workspace(spark, args).features.read())
+
+
+def _payloads(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_input(spark, "feed_payloads", args.source, args.format)
+
+
+def _training_options(args: Arguments) -> TrainingOptions:
+    return TrainingOptions(
+        mode=args.mode,
+        horizon=args.horizon or (1 if args.mode == "single" else HORIZON_DAYS),
+        interval_hours=args.interval_hours,
+        engineer=args.engineer,
+        tune=args.tune,
+        validate=args.validate,
+        register=args.register,
+        target_r2=args.target_r2,
+        sequence_models=tuple(args.sequence_models),
+        noise_seed=args.noise_seed,
+    )
+
+
+def ingest_feed(spark: SparkSession, args: Arguments) -> None:
+    """Load landed feed responses into the feature table."""
+    ingest.ingest_feed(_payloads(spark, args), _workspace(spark, args))
+
+
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Load one archived feed response per station and interval."""
+    ingest.backfill_feed(_payloads(spark, args), _workspace(spark, args), args.now, args.days, args.interval_hours)
+
+
+def load_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load CSV histories in batches and show what loaded."""
+    files = read_input(spark, "history_files", args.files, args.format)
+    if args.csv:
+        lines = read_history_lines(files, args.csv)
+    else:
+        lines = read_input(spark, "history_lines", args.lines, args.format)
+    stations = read_input(spark, "stations", args.stations, args.format)
+    return ingest.load_histories(files, lines, stations, _workspace(spark, args), args.batch_size)
+
+
+def load_readings(spark: SparkSession, args: Arguments) -> None:
+    """Load a table of readings into the feature table."""
+    ingest.load_readings(read_input(spark, "readings", args.source, args.format), _workspace(spark, args))
+
+
+def upsert(spark: SparkSession, args: Arguments) -> None:
+    """Merge new and corrected rows, and bring the cleaned table up to date if there is one."""
+    updates, workspace = read_input(spark, "reading_updates", args.source, args.format), _workspace(spark, args)
+    if workspace.cleaned.exists():
+        refresh_cleaned(updates, workspace, args.now)
+    else:
+        ingest.apply_updates(updates, workspace)
+
+
+def rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Build the feature table from the readings, histories and feed in a folder of input tables."""
+    names = ("readings", "history_files", "history_lines", "stations", "feed_payloads")
+    ingest.rebuild(*(read_table(spark, args.source, name) for name in names), _workspace(spark, args))
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold the feature table's upserts into one copy and print the folders that are no longer read."""
+    table = _workspace(spark, args).features
+    table.compact()
+    print(*table.obsolete_folders(), sep="\n")
+
+
+def clean_readings(spark: SparkSession, args: Arguments) -> None:
+    """Write the cleaned table and its reports."""
+    rules = CleaningRules(exact=not args.approximate, centred=not args.trailing)
+    clean_table(_readings(spark, args), _workspace(spark, args), args.now, rules)
+
+
+def profile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the profile reports and show the headline figures."""
+    return profile_table(_readings(spark, args), _workspace(spark, args))
+
+
+def status(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show whether each station has enough history to train."""
+    return check_status(_readings(spark, args), _workspace(spark, args), args.interval_hours, args.horizon_days)
+
+
+def train_models(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Train, rank, save, publish and register the forecast models, and show the ranking."""
+    result = train(_readings(spark, args), _workspace(spark, args), args.now, _training_options(args))
+    shown = ("model_rank", "model_name", "rmse", "mae", "r2", "grade", "meets_target")
+    return result and result.ranking.select(*shown).orderBy("model_rank")
+
+
+def train_sensor_model(spark: SparkSession, args: Arguments) -> None:
+    """Fit and save the model that the next-aqi stream scores with."""
+    samples = samples_with_stand_ins(_readings(spark, args))
+    fit_sensor_model(samples, _workspace(spark, args).sensor_models, args.now)
+
+
+def daily(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Load the feed, retrain, publish, and show the published forecast."""
+    return run_daily_cycle(_payloads(spark, args), _workspace(spark, args), args.now, _training_options(args))
+
+
+def show(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the data behind one page of the dashboard."""
+    workspace = _workspace(spark, args)
+    pages = {
+        "conditions": lambda: dashboard.latest_conditions(clean(_readings(spark, args), args.now)),
+        "forecast": lambda: show_forecasts(workspace.documents.read(), workspace),
+        "models": lambda: dashboard.published_comparison(workspace.documents.read()),
+        "results": lambda: dashboard.document_status(workspace.documents.read()),
+        "registry": lambda: best_entries(workspace.registry.entries()),
+    }
+    return pages[args.page]()
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table current from the files that land in a folder."""
+    keep_current, table = STREAMS[args.stream]
+    rows = watch_folder(spark, table, args.source, args.files_per_batch, args.format)
+    keep_current(rows, _workspace(spark, args), Progress(args.progress, args.every)).awaitTermination()
+
+
+def query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query on a folder of input tables."""
+    return all_queries()[args.name](spark, args.source)
+
+
+def _add_workspace(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--workspace", required=True, help="shared folder for tables, reports and models")
+    parser.add_argument("--table", default=DEFAULT_TABLE, help="name of the feature table")
+    parser.add_argument("--table-version", type=int, default=1)
+    parser.add_argument("--format", default="parquet", choices=("parquet", "orc", "json"), help="of input files")
+    parser.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="the present time")
+
+
+def _add_source(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source", help="file or folder to read")
+
+
+def _add_readings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--readings", help="a table of readings to use in place of the feature table")
+
+
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the whole result; otherwise its first rows are shown")
+
+
+def _add_training(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--mode", choices=MODES, default="single")
+    parser.add_argument("--horizon", type=int, help="rows ahead (single, default 1) or days (multi, default 3)")
+    parser.add_argument("--interval-hours", type=float, default=1)
+    parser.add_argument("--target-r2", type=float, default=TARGET_R2)
+    parser.add_argument("--sequence-models", nargs="*", choices=SEQUENCE_MODELS, default=[RIDGE])
+    parser.add_argument("--noise-seed", type=int, help="add repeatable noise to the forecast")
+    for stage, default in {"engineer": True, "tune": False, "validate": True, "register": True}.items():
+        parser.add_argument(f"--{stage}", action=argparse.BooleanOptionalAction, default=default)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands. Each sets ``command`` to the function that runs it."""
+    parser = argparse.ArgumentParser(prog="airshed", description="Air-quality analytics on Apache Spark.")
+    parser.set_defaults(output=None)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, *options: Callable[[argparse.ArgumentParser], None]):
+        summary = inspect.getdoc(command)
+        subparser = subparsers.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        for add_options in options:
+            add_options(subparser)
+        return subparser
+
+    loading = (_add_source, _add_workspace)
+    reporting = (_add_workspace, _add_readings, _add_output)
+
+    add("ingest-feed", ingest_feed, *loading)
+    sub = add("backfill", backfill, *loading)
+    sub.add_argument("--days", type=int, default=ingest.BACKFILL_DAYS)
+    sub.add_argument("--interval-hours", type=int, default=ingest.BACKFILL_INTERVAL_HOURS)
+
+    sub = add("load-history", load_history, _add_workspace, _add_output)
+    sub.add_argument("--files", required=True, help="table of the uploaded files with their stations")
+    sub.add_argument("--stations", required=True, help="table of station names and positions")
+    sub.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+    content = sub.add_mutually_exclusive_group(required=True)
+    content.add_argument("--csv", help="folder of the CSV files themselves")
+    content.add_argument("--lines", help="table of their numbered lines")
+
+    add("load-readings", load_readings, *loading)
+    add("upsert", upsert, *loading)
+    add("rebuild", rebuild, *loading)
+    add("compact", compact, _add_workspace)
+
+    sub = add("clean", clean_readings, _add_workspace, _add_readings)
+    sub.add_argument("--approximate", action="store_true", help="estimate medians and percentiles")
+    sub.add_argument("--trailing", action="store_true", help="smooth without reading the next row")
+
+    add("profile", profile, *reporting)
+    sub = add("status", status, *reporting)
+    sub.add_argument("--interval-hours", type=float, default=1)
+    sub.add_argument("--horizon-days", type=int, default=HORIZON_DAYS)
+
+    add("train", train_models, *reporting, _add_training)
+    add("train-sensor-model", train_sensor_model, _add_workspace, _add_readings)
+    add("daily", daily, *loading, _add_training, _add_output)
+    sub = add("show", show, *reporting)
+    sub.add_argument("page", choices=("conditions", "forecast", "models", "results", "registry"))
+
+    sub = add("stream", stream, _add_workspace)
+    sub.add_argument("stream", choices=STREAMS)
+    _add_source(sub)
+    sub.add_argument("--progress", required=True, help="shared folder from which a restart resumes")
+    sub.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+    sub.add_argument("--files-per-batch", type=int)
+
+    sub = add("query", query, _add_output)
+    sub.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    _add_source(sub)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Its scratch tables are removed when it ends."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("airshed").setLevel(logging.INFO)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = args.command(spark, args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(truncate=40)
