@@ -10,7 +10,9 @@ SLACK = 1e-9
 DECIMALS = 9
 
 _INFINITY = "double('inf')"
-_DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+_LOOKS_DECIMAL = r"^[-+.\s]*+\d[-+.\deE\s]*+$"
+# Spark would replace ``${name}`` with a setting, even inside a string.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
 Literal = str | bool | int | float | datetime | None
 
@@ -20,7 +22,7 @@ def literal(value: Literal) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
     if isinstance(value, float):
@@ -64,8 +66,8 @@ def concentration(value: str) -> str:
 
 
 def parse_number(text: str) -> str:
-    """The finite decimal number that ``text`` spells, or null. A plain cast would also accept ``1f``."""
-    return f"IF({text} RLIKE {literal(_DECIMAL_NUMBER)}, {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
+    """The decimal number that ``text`` spells, or null. A plain cast would also accept ``1f`` and ``NaN``."""
+    return f"try_cast(IF({text} RLIKE {literal(_LOOKS_DECIMAL)}, {text}, NULL) AS DOUBLE)"
 
 
 def all_of(conditions: Iterable[str]) -> str:

@@ -62,11 +62,6 @@ def _remaining(value: str) -> str:
     return f"IF({REMOVED_BY} IS NULL, {value}, NULL)"
 
 
-def _quantiles(value: str, fractions: Sequence[float], rules: CleaningRules) -> Quantiles | str:
-    quantiles = Quantiles(_remaining(value), fractions)
-    return quantiles if rules.exact else quantiles.estimated()
-
-
 def _begin(series: Series) -> Series:
     return series.settled().with_columns({REMOVED_BY: "string(NULL)"})
 
@@ -85,19 +80,16 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
     return aggregate(only_finite(rows), rows.columns, {"copies": "count(*)"})
 
 
-def _fill_gases(series: Series, rules: CleaningRules) -> Series:
-    gases = present(GASES, series.columns)
-    if not gases:
-        return series
-    medians = {f"{gas}_median": _quantiles(gas, [0.5], rules) for gas in gases}
-    filled = {gas: f"coalesce({gas}, {gas}_median[0])" for gas in gases}
-    return series.with_statistics(medians).with_columns(filled).drop(*medians)
-
-
-def _require_inside_fences(series: Series, column: str, rules: CleaningRules) -> Series:
+def _require_inside_fences(
+    series: Series, column: str, rules: CleaningRules, fill: Sequence[str] = ()
+) -> Series:
+    """In the same pass over the same rows, nulls in the ``fill`` columns get their median."""
+    medians = {f"{name}_median": Quantiles(_remaining(name), [0.5]) for name in fill}
+    quartiles = Quantiles(_remaining(column), [0.25, 0.75])
+    described = series.with_quantiles({"quartiles": quartiles, **medians}, rules.exact)
+    filled = described.with_columns({name: f"coalesce({name}, {name}_median[0])" for name in fill})
     fences = iqr_fences("quartiles[0]", "quartiles[1]", rules.iqr_multiplier)
-    described = series.with_statistics({"quartiles": _quantiles(column, [0.25, 0.75], rules)})
-    return _require(described, outliers=within(column, *fences)).drop("quartiles")
+    return _require(filled, outliers=within(column, *fences)).drop("quartiles", *medians)
 
 
 def _require_small_z(series: Series, column: str, rules: CleaningRules) -> Series:
@@ -106,13 +98,13 @@ def _require_small_z(series: Series, column: str, rules: CleaningRules) -> Serie
     moments = {f"series_{function}": f"{function}({_remaining(column)})" for function in functions}
     applies = f"series_count > {rules.z_above_rows} AND series_min < series_max"
     z = f"IF({applies}, try_divide({column} - series_avg, series_stddev_pop), NULL)"
-    scored = series.with_statistics(moments).with_columns({f"{column}_z": z}).drop(*moments)
+    scored = series.with_aggregates(moments).with_columns({f"{column}_z": z}).drop(*moments)
     return _require(scored, outliers=f"coalesce(abs({column}_z), 0) < {literal(rules.z_limit - SLACK / 2)}")
 
 
 def _require_usual_ratio(series: Series, rules: CleaningRules) -> Series:
     ratio = "try_divide(pm25, aqi + 1)"
-    described = series.with_statistics({"usual": _quantiles(ratio, rules.ratio_fractions, rules)})
+    described = series.with_quantiles({"usual": Quantiles(_remaining(ratio), rules.ratio_fractions)}, rules.exact)
     return _require(described, ratio_trimmed=within(ratio, "usual[0]", "usual[1]")).drop("usual")
 
 
@@ -156,21 +148,22 @@ def with_smoothed(series: Series, centred: Mapping[str, str], trailing: Mapping[
         windows |= {f"{name}_previous": lag(column, 1), f"{name}_third": third_rows[name]}
         median = median_of_three(column, f"{name}_previous", f"{name}_third")
         medians[name] = f"IF({LENGTH} > {SMOOTHING_ROWS}, {median}, {column})"
-    return series.with_windows(windows).with_columns(medians).drop(*windows)
+    return series.with_windows(windows, medians)
 
 
 def screen(readings: DataFrame, now: datetime, rules: CleaningRules = DEFAULT_RULES) -> Series:
     """Every distinct reading, with the number of its ``copies`` and the step it is ``removed_by``, if any."""
+    sensors = present(list(rules.ranges), readings.columns)
     series = _begin(Series.of(readings).transform(_collapse_copies))
     series = series.with_columns({name: concentration(name) for name in present(POLLUTANTS, readings.columns)})
     series = _require(series, invalid_aqi=PLAUSIBLE_AQI, missing_pm="pm25 IS NOT NULL AND pm10 IS NOT NULL")
-    series = _require_inside_fences(_fill_gases(series, rules), "aqi", rules)
+    series = _require_inside_fences(series, "aqi", rules, fill=present(GASES, readings.columns))
     for column in PARTICULATES:
         series = _require_inside_fences(series, column, rules)
         series = _require_small_z(series, column, rules).drop(f"{column}_z")
-    possible = all_of(in_range(sensor, rules) for sensor in present(list(rules.ranges), readings.columns))
+    possible = all_of(in_range(sensor, rules) for sensor in sensors)
     series = _require(series, out_of_range=possible, future_rows=f"datetime <= {literal(now)}")
-    return _require_usual_ratio(series, rules)
+    return _require_usual_ratio(series.settled(), rules)
 
 
 def smooth_survivors(screened: Series, rules: CleaningRules = DEFAULT_RULES) -> Series:

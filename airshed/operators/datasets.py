@@ -108,7 +108,7 @@ def with_sequences(samples: Series, features: Sequence[str], length: int) -> Ser
 
     ``features`` are SQL expressions. A sequence is oldest first and does not include its own sample.
     """
-    per_split = samples.where(LABELLED).divided_by("data_split", n_values=2)
-    steps = per_split.with_columns({"step": f"array({', '.join(features)})"})
+    steps = samples.with_columns({"step": f"array({', '.join(features)})"})
     windows = steps.with_windows({"past_features": preceding("collect_list(step)", max(length, 1))})
-    return windows.where(f"{POSITION} >= {length} AND {length} > 0").drop("step")
+    earlier_in_split = f"sample_no - IF({TRAIN}, 0, n_train)"
+    return windows.where(f"{LABELLED} AND {earlier_in_split} >= {length} AND {length} > 0").drop("step")

@@ -13,7 +13,8 @@ from airshed.functions.values import all_of, flag, row_statistics
 from airshed.operators.enrichment import WEATHER_COLUMNS
 from airshed.operators.frames import aggregate, computable, present
 from airshed.operators.ranks import POSITION
-from airshed.operators.series import Neighbours, Series, lag, rolling
+from airshed.operators.rolling import rolling_steps
+from airshed.operators.series import Neighbours, Series, Step, lag
 from airshed.schemas import POLLUTANTS, STATION
 
 Offsets = Mapping[str, Sequence[int]]
@@ -55,25 +56,14 @@ def lag_windows(lags: Offsets) -> dict[str, Neighbours]:
     return {f"{column}_lag_{k}": lag(column, k) for column, offsets in lags.items() for k in offsets}
 
 
-def rolling_windows(sizes: Offsets) -> dict[str, Neighbours]:
-    """``<column>_rolling_<statistic>_<n>`` over the last ``n`` rows, or as many as there are."""
-    return {
-        f"{column}_rolling_{statistic}_{n}": rolling(f"{statistic}({column})", n)
-        for column, lengths in sizes.items()
-        for n in lengths
-        for statistic in ("mean", "std", "min", "max")
-    }
-
-
-def with_changes(series: Series, columns: Sequence[str], also: Mapping[str, Neighbours]) -> Series:
-    """Add the change since one and two rows earlier and the relative change, in one pass with ``also``."""
-    earlier = lag_windows(dict.fromkeys(columns, (1, 2)))
-    changes = {}
-    for column in columns:
-        changes[f"{column}_diff_1"] = f"{column} - {column}_lag_1"
-        changes[f"{column}_diff_2"] = f"{column} - {column}_lag_2"
-        changes[f"{column}_pct_change"] = f"try_divide({column}, {column}_lag_1) - 1"
-    return series.with_windows({**also, **earlier}).with_columns(changes).drop(*(earlier.keys() - also))
+def lag_and_change_steps(lags: Offsets) -> list[Step]:
+    """Steps that add the lags, the change since one and two rows earlier, and the relative change."""
+    kept = {name: name for name in lag_windows(lags)}
+    for column in lags:
+        kept[f"{column}_diff_1"] = f"{column} - {column}_lag_1"
+        kept[f"{column}_diff_2"] = f"{column} - {column}_lag_2"
+        kept[f"{column}_pct_change"] = f"try_divide({column}, {column}_lag_1) - 1"
+    return [lag_windows({column: (1, 2, *offsets) for column, offsets in lags.items()}), kept]
 
 
 def interaction_formulas(columns: Sequence[str]) -> dict[str, str]:
@@ -117,12 +107,10 @@ def with_completeness(cleaned: Series) -> Series:
 def with_all_features(series: Series) -> Series:
     """Add every feature that the series' measures allow, keeping all rows."""
     tracked = present(list(LAGS), series.columns)
-    windows = {
-        **lag_windows({column: LAGS[column] for column in tracked}),
-        **rolling_windows({column: ROLLING_ROWS[column] for column in tracked}),
-    }
-    per_row = {**TIME_FEATURES, **interaction_formulas(series.columns), **HEALTH_FEATURES}
-    return with_changes(series, tracked, also=windows).with_columns(computable(per_row, series.columns))
+    lags, changes = lag_and_change_steps({column: LAGS[column] for column in tracked})
+    frames, *doublings, statistics = rolling_steps({column: ROLLING_ROWS[column] for column in tracked})
+    per_row = computable({**TIME_FEATURES, **interaction_formulas(series.columns), **HEALTH_FEATURES}, series.columns)
+    return series.with_windows({**lags, **frames}, *doublings, {**statistics, **per_row, **changes})
 
 
 def engineer(cleaned: Series) -> Series:

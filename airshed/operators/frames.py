@@ -18,6 +18,8 @@ NEWEST_FIRST = "datetime DESC, reading_id DESC"
 
 def with_columns(rows: DataFrame, formulas: Formulas) -> DataFrame:
     """Add or replace columns in one projection."""
+    if not formulas:
+        return rows
     return rows.withColumns({name: F.expr(sql) for name, sql in formulas.items()})
 
 
@@ -78,6 +80,12 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return top_rows(rows, keys, order, 1).drop("place")
 
 
+def task_count(rows: DataFrame, per_core: int) -> int:
+    """The configured number of shuffle partitions, raised to ``per_core`` for each core of the cluster."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. Lineage stays, so lost partitions are recomputed."""

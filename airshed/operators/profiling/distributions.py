@@ -16,53 +16,58 @@ SUMMARY_MEASURES = ("aqi", "pm25", "pm10", "o3", "temperature", "humidity", "win
 OUTLIER_MEASURES = ("aqi", "pm25", "pm10", "temperature", "humidity")
 NETWORK_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+_STATION_MEASURE = [*STATION, "measure"]
 
-def _measure_series(readings: DataFrame, measures: Sequence[str]) -> Series:
-    """One series of valid ``value``s per station and ``measure``. Rows are shuffled while still wide."""
-    measures = present(measures, readings.columns)
-    values = {measure: valid(measure) for measure in measures}
-    wide = Series.of(readings.selectExpr(*STATION, "reading_id", *measures), order=["reading_id"])
-    narrow = wide.transform(lambda rows: by_measure(rows, [*STATION, "reading_id"], values))
-    return narrow.divided_by("measure", len(measures))
+
+def _valid_series(readings: DataFrame, measures: Sequence[str]) -> Series:
+    values = (f"{valid(measure)} AS {measure}" for measure in measures)
+    return Series.of(readings.selectExpr(*STATION, "reading_id", *values), order=["reading_id"])
 
 
 def describe_measures(readings: DataFrame, measures: Sequence[str] = SUMMARY_MEASURES) -> DataFrame:
     """Per station and measure: count, mean, deviation, extremes, exact quartiles, skewness and kurtosis."""
-    described = _measure_series(readings, measures).summarise(
+    measures = present(measures, readings.columns)
+    moments = aggregate(
+        by_measure(readings, STATION, {measure: valid(measure) for measure in measures}),
+        _STATION_MEASURE,
         {
             "n_valid": "count(value)",
             **{f"{function}_value": f"{function}(value)" for function in ("mean", "std", "min", "max")},
-            "quartiles": Quantiles("value", [0.25, 0.5, 0.75]),
             "skewness": sample_skewness("value"),
             "kurtosis": sample_kurtosis("value"),
-        }
+        },
     )
-    quartiles = (f"quartiles[{i}] AS {name}" for i, name in enumerate(("q1", "median_value", "q3")))
-    centre = ("n_valid", "mean_value", "std_value")
-    return described.selectExpr(
-        *STATION, "measure", *centre, "min_value", *quartiles, "max_value", "skewness", "kurtosis"
+    wanted = {measure: Quantiles(measure, [0.25, 0.5, 0.75]) for measure in measures}
+    quartiles = _valid_series(readings, measures).quantiles(wanted).unpivot(STATION, measures, "measure", "quartiles")
+    return moments.join(quartiles, _STATION_MEASURE, "left").selectExpr(
+        *_STATION_MEASURE,
+        *("n_valid", "mean_value", "std_value", "min_value"),
+        *(f"quartiles[{i}] AS {name}" for i, name in enumerate(("q1", "median_value", "q3"))),
+        *("max_value", "skewness", "kurtosis"),
     )
 
 
-def count_outliers(
-    readings: DataFrame, measures: Sequence[str] = OUTLIER_MEASURES, exact: bool = True
-) -> DataFrame:
+def count_outliers(readings: DataFrame, measures: Sequence[str] = OUTLIER_MEASURES, exact: bool = True) -> DataFrame:
     """Per station and measure: the quartiles, their fences and the exact number of values beyond them."""
-    quartiles = Quantiles("value", [0.25, 0.75])
-    values = _measure_series(readings, measures).where("value IS NOT NULL")
-    described = values.with_statistics({"quartiles": quartiles if exact else quartiles.estimated()})
-    lower, upper = iqr_fences("quartiles[0]", "quartiles[1]")
-    n_outliers = f"count_if(NOT {within('value', lower, upper)})"
-    return described.summarise(
-        {
-            "n_valid": "count(*)",
-            "q1": "first(quartiles[0])",
-            "q3": "first(quartiles[1])",
-            "lower_bound": f"first({lower})",
-            "upper_bound": f"first({upper})",
-            "n_outliers": n_outliers,
-            "outlier_pct": percent(n_outliers, "count(*)"),
-        }
+    measures = present(measures, readings.columns)
+    wanted = {f"{measure}_quartiles": Quantiles(measure, [0.25, 0.75]) for measure in measures}
+    described = _valid_series(readings, measures).with_quantiles(wanted, exact).rows()
+
+    def summary(measure: str) -> str:
+        q1, q3 = f"{measure}_quartiles[0]", f"{measure}_quartiles[1]"
+        outliers = f"count_if(NOT {within(measure, *iqr_fences(q1, q3))})"
+        return f"struct(count({measure}) AS n_valid, max({q1}) AS q1, max({q3}) AS q3, {outliers} AS n_outliers)"
+
+    per_station = aggregate(described, STATION, {measure: summary(measure) for measure in measures})
+    per_measure = per_station.unpivot(STATION, measures, "measure", "found").selectExpr(*_STATION_MEASURE, "found.*")
+    lower, upper = iqr_fences("q1", "q3")
+    return per_measure.where("n_valid > 0").selectExpr(
+        *_STATION_MEASURE,
+        *("n_valid", "q1", "q3"),
+        f"{lower} AS lower_bound",
+        f"{upper} AS upper_bound",
+        "n_outliers",
+        f"{percent('n_outliers', 'n_valid')} AS outlier_pct",
     )
 
 

@@ -1,7 +1,7 @@
 """Row numbers, running totals and exact quantiles for groups of any size.
 
-All three sort by range, which cuts a large group into consecutive slices on different executors. A
-slice needs to know only the total of the slices before it, and a group has at most one per partition.
+A sort by range cuts a large group into consecutive slices on different executors. A slice then needs to
+know only the total of the slices before it, which is one small row for each.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from airshed.functions.values import array_of, literal
-from airshed.operators.frames import aggregate, with_columns
+from airshed.operators.frames import aggregate, cached, with_columns
 from airshed.sources.scratch import stage
 
 POSITION = "series_position"
@@ -18,6 +18,8 @@ LENGTH = "series_length"
 # The sketch behind estimated quantiles is off by at most the inverse of this, as a share of the ranks.
 SKETCH_ACCURACY = 1000
 
+_WORKING_COLUMNS = ("slice", "in_slice", "weight_before", "group_weight")
+
 
 @dataclass(frozen=True)
 class Quantiles:
@@ -35,55 +37,58 @@ class Quantiles:
         return f"percentile_approx({self.value}, {array_of(self.fractions)}, {SKETCH_ACCURACY})"
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
-    """Sort ``rows`` into slices; tell each row the weight of earlier slices and of its whole group."""
+def _sorted_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Range bounds come from a sample, so the slices are fixed by writing them before they are read twice."""
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    # Range bounds come from a sample, so the slices are fixed by writing them before they are read twice.
-    sliced = stage(
-        with_columns(ordered, {"slice": "spark_partition_id()", "serial": "monotonically_increasing_id()"})
-    )
-    group = f"PARTITION BY {', '.join(keys)}"
-    slices = aggregate(sliced, [*keys, "slice"], {"weight": f"sum({weight})", "first_serial": "min(serial)"})
-    offsets = slices.selectExpr(
-        *keys,
-        "slice",
-        "first_serial",
-        f"sum(weight) OVER ({group} ORDER BY slice) - weight AS weight_before",
-        f"sum(weight) OVER ({group}) AS group_weight",
-    )
-    return sliced.join(offsets, [*keys, "slice"])
+    return stage(with_columns(ordered, {"slice": "spark_partition_id()", "in_slice": "monotonically_increasing_id()"}))
 
 
-_SLICE_COLUMNS = ("slice", "serial", "first_serial", "weight_before", "group_weight")
+def _offsets(slices: DataFrame, keys: Sequence[str], slice_column: str) -> DataFrame:
+    """Turn each slice's own ``weight`` into that of the slices before it and that of its whole group."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    totals = {
+        "weight_before": f"sum(weight) OVER ({group} ORDER BY {slice_column}) - weight",
+        "group_weight": f"sum(weight) OVER ({group})",
+    }
+    return with_columns(slices, totals).drop("weight")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's zero-based ``POSITION`` in its group and the group's ``LENGTH``."""
-    numbers = {POSITION: "weight_before + serial - first_serial", LENGTH: "group_weight"}
-    return with_columns(_sliced(rows, keys, order, "1"), numbers).drop(*_SLICE_COLUMNS)
+    sliced = _sorted_into_slices(rows, keys, order)
+    slices = aggregate(sliced, [*keys, "slice"], {"weight": "count(*)", "slice_start": "min(in_slice)"})
+    placed = sliced.join(stage(_offsets(slices, keys, "slice")), [*keys, "slice"])
+    numbers = {POSITION: "weight_before + in_slice - slice_start", LENGTH: "group_weight"}
+    return with_columns(placed, numbers).drop("slice_start", *_WORKING_COLUMNS)
+
+
+def renumber_rows(rows: DataFrame, keys: Sequence[str], block: str) -> DataFrame:
+    """Close the gaps that a filter left in ``POSITION``, given a column of consecutive, bounded blocks."""
+    blocks = aggregate(rows, [*keys, block], {"weight": "count(*)"})
+    in_block = f"row_number() OVER (PARTITION BY {', '.join(keys)}, {block} ORDER BY {POSITION})"
+    placed = with_columns(rows, {"in_slice": in_block}).join(stage(_offsets(blocks, keys, block)), [*keys, block])
+    numbers = {POSITION: "weight_before + in_slice - 1", LENGTH: "group_weight"}
+    return with_columns(placed, numbers).drop(*_WORKING_COLUMNS)
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` up to and including each row, and ``grand_total``."""
-    in_slice = f"PARTITION BY {', '.join(keys)}, slice ORDER BY serial ROWS UNBOUNDED PRECEDING"
-    totals = {
-        "running_total": f"weight_before + sum({weight}) OVER ({in_slice})",
-        "grand_total": "group_weight",
-    }
-    return with_columns(_sliced(rows, keys, order, weight), totals).drop(*_SLICE_COLUMNS)
+    sliced = _sorted_into_slices(rows, keys, order)
+    slices = aggregate(sliced, [*keys, "slice"], {"weight": f"sum({weight})"})
+    so_far = f"PARTITION BY {', '.join(keys)}, slice ORDER BY in_slice ROWS UNBOUNDED PRECEDING"
+    totals = {"running_total": f"weight_before + sum({weight}) OVER ({so_far})", "grand_total": "group_weight"}
+    return with_columns(sliced.join(_offsets(slices, keys, "slice"), [*keys, "slice"]), totals).drop(*_WORKING_COLUMNS)
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantiles]) -> DataFrame:
-    """One row per group that has any value, with the ``wanted`` quantiles, from a single scan.
+def _from_weights(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantiles]) -> DataFrame:
+    arrays = {
+        name: f"percentile(observed, {array_of(quantiles.fractions)}, count) FILTER (WHERE variable = {variable})"
+        for variable, (name, quantiles) in enumerate(wanted.items())
+    }
+    return aggregate(counts, keys, arrays)
 
-    Equal values are counted before the shuffle. The running total of those counts then gives the ranks
-    that each distinct value covers.
-    """
-    values = ", ".join(f"double({quantiles.value})" for quantiles in wanted.values())
-    observed = rows.selectExpr(*keys, f"posexplode(array({values})) AS (variable, observed)")
-    counts = observed.where("observed IS NOT NULL").groupBy(*keys, "variable", "observed").count()
-    ranked = running_totals(counts, [*keys, "variable"], ["observed"], "count")
 
+def _from_ranks(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantiles]) -> DataFrame:
     def quantile(variable: int, fraction: float) -> str:
         rank = f"IF(variable = {variable}, (grand_total - 1) * {literal(float(fraction))}, NULL)"
         below = f"min(observed) FILTER (WHERE running_total > floor({rank}))"
@@ -95,4 +100,20 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Q
         name: f"array({', '.join(quantile(variable, fraction) for fraction in quantiles.fractions)})"
         for variable, (name, quantiles) in enumerate(wanted.items())
     }
-    return aggregate(ranked, keys, arrays)
+    return aggregate(running_totals(counts, [*keys, "variable"], ["observed"], "count"), keys, arrays)
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantiles], max_values: int
+) -> DataFrame:
+    """A written table of the ``wanted`` quantiles for each group that has any value, from a single scan.
+
+    Equal values are counted before the shuffle. A sensor's resolution usually leaves a group no more than
+    ``max_values`` distinct ones, which one task can weigh. Otherwise a running total over the sorted
+    counts gives the ranks that each value covers.
+    """
+    values = ", ".join(f"double({quantiles.value})" for quantiles in wanted.values())
+    observed = rows.selectExpr(*keys, f"posexplode(array({values})) AS (variable, observed)")
+    with cached(observed.where("observed IS NOT NULL").groupBy(*keys, "variable", "observed").count()) as counts:
+        few_values = counts.groupBy(*keys, "variable").count().where(f"count > {max_values}").isEmpty()
+        return stage((_from_weights if few_values else _from_ranks)(counts, keys, wanted))

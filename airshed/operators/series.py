@@ -16,8 +16,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from airshed.operators.frames import Formulas, aggregate, cached, with_columns
-from airshed.operators.ranks import LENGTH, POSITION, Quantiles, exact_quantiles, number_rows, running_totals
+from airshed.operators.frames import Formulas, aggregate, cached, task_count, with_columns
+from airshed.operators.ranks import (
+    LENGTH,
+    POSITION,
+    Quantiles,
+    exact_quantiles,
+    number_rows,
+    renumber_rows,
+    running_totals,
+)
 from airshed.operators.skew import CrowdedKeys
 from airshed.schemas import READING_ORDER, STATION
 from airshed.sources.scratch import stage
@@ -26,7 +34,8 @@ MAX_ROWS_SETTING = "spark.airshed.series.maxRows"
 DEFAULT_MAX_ROWS = 50_000
 BLOCKS_PER_LIMIT = 8
 
-Statistics = Mapping[str, str | Quantiles]
+_BLOCK = "series_block"
+_NUMBERING = (POSITION, LENGTH, _BLOCK)
 
 
 @dataclass(frozen=True)
@@ -39,6 +48,9 @@ class Neighbours:
     frame: str = ""
 
 
+Step = Mapping[str, Neighbours | str]
+
+
 def lag(value: str, rows: int) -> Neighbours:
     """The value ``rows`` earlier in the series."""
     return Neighbours(f"lag({value}, {rows})", before=rows)
@@ -59,58 +71,63 @@ def preceding(function: str, rows: int) -> Neighbours:
     return Neighbours(function, before=rows, frame=f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
 
 
-def _over(windows: Mapping[str, Neighbours], keys: Sequence[str], order: Sequence[str]) -> dict[str, str]:
-    series = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    return {name: f"{window.function} OVER ({series} {window.frame})" for name, window in windows.items()}
+def _windows_of(step: Step) -> dict[str, Neighbours]:
+    return {name: window for name, window in step.items() if isinstance(window, Neighbours)}
 
 
-def _in_one_task(statistics: Statistics) -> dict[str, str]:
-    return {name: s.in_one_task() if isinstance(s, Quantiles) else s for name, s in statistics.items()}
+def _apply(rows: DataFrame, steps: Sequence[Step], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    series = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    for step in steps:
+        windows = {name: f"{w.function} OVER ({series} {w.frame})" for name, w in _windows_of(step).items()}
+        rows = with_columns(rows, {**step, **windows})
+    return rows.drop(*(name for step in steps[:-1] for name in step if name not in steps[-1]))
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by the non-null ``keys`` and ordered by ``order``, which only copies may share."""
+    """Rows grouped by the non-null ``keys`` and ordered by ``order``, which only copies may share.
+
+    No series in ``short`` has more than ``max_rows`` rows. ``long`` holds the others, if there are any.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
+    max_rows: int
     short: DataFrame
     long: DataFrame | None = None
     crowded: CrowdedKeys | None = None
-    block_rows: int = 1
     is_numbered: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str] = STATION, order: Sequence[str] = READING_ORDER
-    ) -> "Series":
+    def of(cls, rows: DataFrame, keys: Sequence[str] = STATION, order: Sequence[str] = READING_ORDER) -> "Series":
         """Split ``rows`` by series length. This runs a count over the key columns."""
-        limit = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        crowded = CrowdedKeys.find(rows, keys, limit)
+        max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+        crowded = CrowdedKeys.find(rows, keys, max_rows)
         if crowded is None:
-            return cls(keys, order, rows.repartition(*keys))
+            return cls(keys, order, max_rows, rows.repartition(*keys))
         short, long = (
             crowded.join(rows, crowded.sizes, how, order).selectExpr(*rows.columns)
             for how in ("left_anti", "left_semi")
         )
-        return cls(keys, order, short.repartition(*keys), long, crowded, max(1, limit // BLOCKS_PER_LIMIT))
+        # Left to itself, adaptive execution would give each side of the final union only half the cores.
+        return cls(keys, order, max_rows, short.repartition(task_count(rows, per_core=2), *keys), long, crowded)
 
     @property
     def columns(self) -> list[str]:
         """The columns of :meth:`rows`."""
-        return [name for name in self.short.columns if name not in (POSITION, LENGTH)]
+        return [name for name in self.short.columns if name not in _NUMBERING]
 
     def rows(self) -> DataFrame:
         """All series as one frame again, without the numbering."""
-        short = self.short.drop(POSITION, LENGTH)
-        return short if self.long is None else short.unionByName(self.long.drop(POSITION, LENGTH))
-
-    def _both(self, change: Callable[[DataFrame], DataFrame]) -> "Series":
-        return replace(self, short=change(self.short), long=None if self.long is None else change(self.long))
+        short = self.short.drop(*_NUMBERING)
+        return short if self.long is None else short.unionByName(self.long.drop(*_NUMBERING))
 
     def _each(self, short: DataFrame, long: Callable[[DataFrame], DataFrame]) -> "Series":
         return replace(self, short=short, long=None if self.long is None else long(self.long))
 
+    def _both(self, change: Callable[[DataFrame], DataFrame]) -> "Series":
+        return self._each(change(self.short), change)
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Series":
         """Apply a transformation that keeps the keys and never needs a whole series at once."""
         return replace(self._both(change), is_numbered=False)
@@ -131,12 +148,6 @@ class Series:
         """Remove columns."""
         return self._both(lambda rows: rows.drop(*names))
 
-    def divided_by(self, column: str, n_values: int) -> "Series":
-        """Cut every series into one for each value of ``column``, which has at most ``n_values``."""
-        keys = (*self.keys, column)
-        crowded = self.crowded and replace(self.crowded, keys=keys, count=self.crowded.count * n_values)
-        return replace(self, keys=keys, crowded=crowded, is_numbered=False)
-
     def settled(self) -> "Series":
         """Write out the long series, ahead of several steps that will each scan them."""
         return self._each(self.short, stage)
@@ -156,10 +167,13 @@ class Series:
             POSITION: f"row_number() OVER ({series}) - 1L",
             LENGTH: f"count(*) OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
         }
-        numbered = self._each(
-            with_columns(self.short, numbers), lambda long: number_rows(long, self.keys, self.order)
-        )
-        return replace(numbered, is_numbered=True)
+
+        def number_long(long: DataFrame) -> DataFrame:
+            if _BLOCK in long.columns:
+                return renumber_rows(long, self.keys, _BLOCK)
+            return number_rows(long, self.keys, self.order)
+
+        return replace(self._each(with_columns(self.short, numbers), number_long), is_numbered=True)
 
     def with_running_total(self, name: str, weight: str) -> "Series":
         """Add the sum of the whole number ``weight`` from the start of the series to each row."""
@@ -169,48 +183,49 @@ class Series:
             totals = running_totals(long, self.keys, self.order, weight)
             return totals.withColumnRenamed("running_total", name).drop("grand_total")
 
-        return self._each(with_columns(self.short, _over(so_far, self.keys, self.order)), in_slices)
+        return self._each(_apply(self.short, [so_far], self.keys, self.order), in_slices)
 
-    def with_windows(self, windows: Mapping[str, Neighbours]) -> "Series":
-        """Add columns that depend on neighbouring rows. The result is also :meth:`numbered`."""
-        before = max((window.before for window in windows.values()), default=0)
-        after = max((window.after for window in windows.values()), default=0)
+    def with_windows(self, *steps: Step) -> "Series":
+        """Add the columns of the last step. The result is also :meth:`numbered`.
+
+        A step holds windows or plain formulas, and may use the working columns of earlier steps.
+        """
+        before = sum(max((w.before for w in _windows_of(step).values()), default=0) for step in steps)
+        after = sum(max((w.after for w in _windows_of(step).values()), default=0) for step in steps)
+        block_rows = max(1, self.max_rows // BLOCKS_PER_LIMIT)
 
         def in_blocks(long: DataFrame) -> DataFrame:
             # A row goes to its own block and to every other one in which some window reads it.
-            first = f"greatest({POSITION} - {after}, 0) DIV {self.block_rows}"
-            last = f"least({POSITION} + {before}, {LENGTH} - 1) DIV {self.block_rows}"
-            copies = with_columns(long, {"block": f"explode(sequence({first}, {last}))"})
-            windowed = with_columns(copies, _over(windows, [*self.keys, "block"], [POSITION]))
-            return windowed.where(f"block = {POSITION} DIV {self.block_rows}").drop("block")
+            first = f"greatest({POSITION} - {after}, 0) DIV {block_rows}"
+            last = f"least({POSITION} + {before}, {LENGTH} - 1) DIV {block_rows}"
+            copies = with_columns(long, {_BLOCK: f"explode(sequence({first}, {last}))"})
+            windowed = _apply(copies, steps, [*self.keys, _BLOCK], [POSITION])
+            return windowed.where(f"{_BLOCK} = {POSITION} DIV {block_rows}")
 
         numbered = self.numbered()
-        return numbered._each(with_columns(numbered.short, _over(windows, self.keys, self.order)), in_blocks)
-
-    def _long_statistics(self, long: DataFrame, statistics: Statistics) -> DataFrame:
-        quantiles = {name: s for name, s in statistics.items() if isinstance(s, Quantiles)}
-        mergeable = {name: s for name, s in statistics.items() if name not in quantiles}
-        if not quantiles:
-            return aggregate(long, self.keys, mergeable)
-        ranked = exact_quantiles(long, self.keys, quantiles)
-        if not mergeable:
-            return ranked
-        return aggregate(long, self.keys, mergeable).join(ranked, list(self.keys), "left")
-
-    def with_statistics(self, statistics: Statistics) -> "Series":
-        """Give every row statistics of its whole series: single aggregate calls or exact quantiles."""
-        series = f"PARTITION BY {', '.join(self.keys)}"
-        windows = {name: f"{sql} OVER ({series})" for name, sql in _in_one_task(statistics).items()}
-
-        def joined_back(long: DataFrame) -> DataFrame:
-            return self.crowded.join(long, stage(self._long_statistics(long, statistics)), "left", self.order)
-
-        return self._each(with_columns(self.short, windows), joined_back)
-
-    def summarise(self, statistics: Statistics) -> DataFrame:
-        """One row per series with the given statistics, of which at least one is not a quantile."""
-        short = aggregate(self.short, self.keys, _in_one_task(statistics))
-        return self._each(short, lambda long: self._long_statistics(long, statistics)).rows()
+        return numbered._each(_apply(numbered.short, steps, self.keys, self.order), in_blocks)
+
+    def _with_summary(self, in_one_task: Formulas, of_long: Callable[[DataFrame], DataFrame]) -> "Series":
+        windows = {name: f"{sql} OVER (PARTITION BY {', '.join(self.keys)})" for name, sql in in_one_task.items()}
+        return self._each(
+            with_columns(self.short, windows), lambda long: self.crowded.join(long, of_long(long), "left", self.order)
+        )
+
+    def with_aggregates(self, aggregates: Formulas) -> "Series":
+        """Give every row aggregates of its whole series. Each is one call whose partial results are small."""
+        return self._with_summary(aggregates, lambda long: stage(aggregate(long, self.keys, aggregates)))
+
+    def with_quantiles(self, wanted: Mapping[str, Quantiles], exact: bool = True) -> "Series":
+        """Give every row quantiles of its whole series."""
+        if not exact:
+            return self.with_aggregates({name: quantiles.estimated() for name, quantiles in wanted.items()})
+        in_one_task = {name: quantiles.in_one_task() for name, quantiles in wanted.items()}
+        return self._with_summary(in_one_task, lambda long: exact_quantiles(long, self.keys, wanted, self.max_rows))
+
+    def quantiles(self, wanted: Mapping[str, Quantiles]) -> DataFrame:
+        """The exact quantiles of each series as one row. A series without any value may be left out."""
+        short = aggregate(self.short, self.keys, {name: quantiles.in_one_task() for name, quantiles in wanted.items()})
+        return self._each(short, lambda long: exact_quantiles(long, self.keys, wanted, self.max_rows)).rows()
 
     def with_attributes(self, lookup: DataFrame) -> "Series":
         """Give every row the columns of its series' single row in ``lookup``; null if it has none."""

@@ -10,6 +10,7 @@ from airshed.operators.cleaning import clean
 from airshed.operators.dashboard import latest_conditions
 from airshed.operators.datasets import model_columns
 from airshed.operators.frames import Formulas, distinct_readings, only_finite, with_columns
+from airshed.operators.rolling import rolling_steps
 from airshed.operators.selection import catalog_features
 from airshed.operators.series import Series
 from airshed.queries import SNAPSHOT_TIME
@@ -47,14 +48,13 @@ def health_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_and_change_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's earlier values and rates of change of the AQI and the pollutants."""
     series = _tracked_series(read_table(spark, data_dir, "readings"))
-    lags = features.lag_windows(features.LAGS)
-    return features.with_changes(series, _TRACKED, also=lags).rows().drop(*_TRACKED)
+    return series.with_windows(*features.lag_and_change_steps(features.LAGS)).rows().drop(*_TRACKED)
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's rolling mean, deviation, minimum and maximum of the AQI and the pollutants."""
     series = _tracked_series(read_table(spark, data_dir, "readings"))
-    return series.with_windows(features.rolling_windows(features.ROLLING_ROWS)).rows().drop(*_TRACKED)
+    return series.with_windows(*rolling_steps(features.ROLLING_ROWS)).rows().drop(*_TRACKED)
 
 
 def engineered_features(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -51,7 +51,7 @@ ROLLING_FEATURES_SQL = _per_reading(_ROLLING)
 # Every feature is computed and tested for null here, which checks the shorter rule that Spark applies.
 ENGINEERED_FEATURES_SQL = f"""
     SELECT * FROM (
-        SELECT *, {_LAGS}, {_ROLLING}, {_CHANGES}, {_TIME}, {_INTERACTIONS}, {_LEVEL}, {_HEALTH}
+        SELECT *, {_LAGS}, {_ROLLING}, {_TIME}, {_INTERACTIONS}, {_LEVEL}, {_HEALTH}, {_CHANGES}
         FROM ({CLEAN_READINGS_SQL}))
     WHERE COLUMNS(*) IS NOT NULL"""
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.operators.enrichment import enrich
 from airshed.operators.profiling import correlations, distributions, headline, patterns, quality
 from airshed.plans.profiling import check_status, profile_table
-from airshed.sources.inputs import read_table
+from airshed.sources.inputs import on_all_cores, read_table
 from airshed.workspace import Workspace
 
 
@@ -63,12 +63,12 @@ def approx_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quantile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and tails of every measure over the whole network."""
-    return distributions.network_quantiles(read_table(spark, data_dir, "readings"))
+    return distributions.network_quantiles(on_all_cores(read_table(spark, data_dir, "readings")))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two of eleven measures at each station."""
-    return correlations.correlate_measures(read_table(spark, data_dir, "readings"))
+    return correlations.correlate_measures(on_all_cores(read_table(spark, data_dir, "readings")))
 
 
 def aqi_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.schemas import INPUT_TABLES
 
+# Their JSON compresses so well that a single split holds many seconds of parsing.
+_PARSED_TABLES = ("feed_payloads",)
+
 
 def read_input(spark: SparkSession, table: str, path: str, file_format: str = "parquet") -> DataFrame:
     """The files at ``path`` as rows of the input table named ``table``."""
-    return spark.read.schema(INPUT_TABLES[table]).format(file_format).load(path)
+    scan = spark.read.schema(INPUT_TABLES[table]).format(file_format).load(path)
+    return on_all_cores(scan) if table in _PARSED_TABLES else scan
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores // 2 else scan
 
 
 def table_path(data_dir: str, table: str) -> str:

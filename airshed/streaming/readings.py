@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.functions.values import finite
 from airshed.operators.cleaning import clean
 from airshed.operators.dashboard import SHOWN_MEASURES, latest_conditions
-from airshed.operators.features import LAGS, lag_windows, rolling_windows
+from airshed.operators.features import LAGS, lag_windows
 from airshed.operators.frames import NEWEST_FIRST, aggregate, distinct_readings, top_rows
 from airshed.operators.profiling.quality import coverage, with_readiness
+from airshed.operators.rolling import STATISTICS
 from airshed.operators.series import Series, rolling
 from airshed.schemas import READING_KEY, STATION, typed
 from airshed.sources.keyed_table import KeyedTable
@@ -19,7 +20,9 @@ from airshed.sources.scratch import stage
 from airshed.streaming.runner import Progress
 from airshed.workspace import Workspace
 
-_AQI_WINDOWS = {**lag_windows({"aqi": LAGS["aqi"]}), **rolling_windows({"aqi": [24]})}
+_AQI_LAGS = lag_windows({"aqi": LAGS["aqi"]})
+_AQI_ROLLING = {f"aqi_rolling_{name}_24": rolling(f"{name}(aqi)", 24) for name in STATISTICS}
+_AQI_WINDOWS = {**_AQI_LAGS, **_AQI_ROLLING}
 # A reading is seen by the windows of at most this many later rows.
 _REACH = max(window.before for window in _AQI_WINDOWS.values())
 
@@ -35,8 +38,7 @@ def readiness_table(workspace: Workspace) -> KeyedTable:
 
 def series_features_table(workspace: Workspace) -> KeyedTable:
     """Each reading's AQI with its lags, its change and its rolling statistics."""
-    lags = [name for name in _AQI_WINDOWS if "_lag_" in name]
-    values = ["aqi", *lags, "aqi_diff_1", *(name for name in _AQI_WINDOWS if name not in lags)]
+    values = ["aqi", *_AQI_LAGS, "aqi_diff_1", *_AQI_ROLLING]
     schema = f"reading_id BIGINT, station_id STRING, datetime TIMESTAMP_NTZ, {typed(values, 'DOUBLE')}"
     return KeyedTable(workspace.live / "series_features", ["reading_id"]).create_if_absent(schema)
 

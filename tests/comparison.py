@@ -22,6 +22,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def r_squared(actual, predicted) -> float:
+    """The share of the variance of ``actual`` that ``predicted`` explains."""
+    return 1 - np.mean((actual - predicted) ** 2) / np.var(actual)
+
+
 def _sql_type(column: pa.ChunkedArray) -> str:
     return from_arrow_type(column.type, prefer_timestamp_ntz=True).simpleString()
 
