@@ -53,7 +53,7 @@ def _workspace(spark: SparkSession, args: Arguments) -> Workspace:
 def _readings(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.readings:
         return read_input(spark, "readings", args.readings, args.format)
-    return as_readings(_workspace(spark, args).features.read())
+    return as_readings(_workspace(spark, args).features.read(), args.with_derived)
 
 
 def _payloads(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -216,7 +216,7 @@ def _add_training(parser: argparse.ArgumentParser) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Each sets ``command`` to the function that runs it."""
     parser = argparse.ArgumentParser(prog="airshed", description="Air-quality analytics on Apache Spark.")
-    parser.set_defaults(output=None)
+    parser.set_defaults(output=None, with_derived=False)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *options: Callable[[argparse.ArgumentParser], None]):
@@ -252,12 +252,14 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--approximate", action="store_true", help="estimate medians and percentiles")
     sub.add_argument("--trailing", action="store_true", help="smooth without reading the next row")
 
-    add("profile", profile, *reporting)
+    add("profile", profile, *reporting).set_defaults(with_derived=True)
     sub = add("status", status, *reporting)
+    sub.set_defaults(with_derived=True)
     sub.add_argument("--interval-hours", type=float, default=1)
     sub.add_argument("--horizon-days", type=int, default=HORIZON_DAYS)
 
-    add("train", train_models, *reporting, _add_training)
+    sub = add("train", train_models, *reporting, _add_training)
+    sub.add_argument("--with-derived", action="store_true", help="offer the table's derived columns as features")
     add("train-sensor-model", train_sensor_model, _add_workspace, _add_readings)
     add("daily", daily, *loading, _add_training, _add_output)
     sub = add("show", show, *reporting)

@@ -1,7 +1,7 @@
 """The two tree ensembles: their settings, and how one task grows its share of their trees.
 
 An ensemble predicts the sum of its trees divided by its number of ``members``. A forest's members are
-its trees. Boosting has one member per shard of rows, each a full run of all rounds.
+its trees. Boosting has one member per shard of rows, each boosted from start to end.
 """
 
 import math

@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these; they only make the jobs faster.
+# No result depends on these; they only make the jobs faster. The JVM never compiles a generated method of
+# more than 8000 bytes, so a wide stage is better split than fused.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

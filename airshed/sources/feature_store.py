@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from airshed.schemas import FEATURE_TABLE, STATION_TIME
+from airshed.schemas import COORDINATES, FEATURE_TABLE, MEASURES, READING_KEY, STATION_TIME
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.storage import Folder
 
@@ -30,6 +30,10 @@ class FeatureStore:
         return table.read() if table.exists() else None
 
 
-def as_readings(stored: DataFrame) -> DataFrame:
-    """Feature-table rows in the shape that cleaning, profiling and training take."""
-    return stored.withColumnRenamed("source_id", "reading_id").drop("origin")
+def as_readings(stored: DataFrame, with_derived: bool = False) -> DataFrame:
+    """Feature-table rows in the shape that cleaning, profiling and training take.
+
+    ``with_derived`` keeps the flags and derived columns too, for profiling or as further model features.
+    """
+    readings = stored.withColumnRenamed("source_id", "reading_id").drop("origin")
+    return readings if with_derived else readings.selectExpr(*READING_KEY, "station_name", *COORDINATES, *MEASURES)

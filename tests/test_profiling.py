@@ -10,6 +10,7 @@ from airshed.operators.series import MAX_ROWS_SETTING
 from airshed.plans.profiling import check_status, profile_table
 from airshed.queries import profiling
 from airshed.queries.profiling_sql import VALID_READINGS
+from airshed.sources.feature_store import as_readings
 from tests.builders import frame, only, series
 from tests.comparison import run_sql
 
@@ -79,7 +80,7 @@ def test_the_overview_counts_columns_by_family(spark, odd_tables):
 
 
 def test_an_empty_feature_table_is_profiled_with_a_warning(workspace, caplog):
-    stored = workspace.features.read().withColumnRenamed("source_id", "reading_id")
+    stored = as_readings(workspace.features.read(), with_derived=True)
     assert profile_table(stored, workspace).count() == 0
     assert "no readings yet" in caplog.text
     (run,) = (workspace.reports / "profile").finished("run")

@@ -1,12 +1,14 @@
-"""Every query whose result SQL can state, against that SQL."""
+"""Every query whose result SQL can state, against that SQL, on tables with odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from airshed.operators.series import MAX_ROWS_SETTING
+from airshed.operators.series import DEFAULT_MAX_ROWS, MAX_ROWS_SETTING
 from airshed.queries.catalog import all_queries
+from airshed.sources.scratch import scratch_scope
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -16,31 +18,41 @@ STATEMENTS = {
     if find_spec(module := f"{query.__module__}_sql")
     and (statement := getattr(import_module(module), f"{name.upper()}_SQL", None))
 }
+# These run a second time under a row limit that makes most series too long for one task.
+LOW_LIMITS = {
+    "training_set": 195,
+    "clean_readings": 60,
+    "stream_series_features": 60,
+    "history_parse": 60,
+    "impute_station_median": 60,
+    "median_smooth": 4,
+    "multi_step_labels": 60,
+    "time_series_folds": 60,
+    "sequence_windows": 60,
+    "statistical_summary": 4,
+    "outlier_profile": 60,
+    "trend_adjusted_forecast": 60,
+    "model_register": 1,
+}
+CASES = [*LOW_LIMITS.items(), *((name, DEFAULT_MAX_ROWS) for name in STATEMENTS)]
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_tables, request):
+    """The selected cases, started a few at a time because none keeps the cores busy on tables this small."""
+
+    def run(name: str, max_rows: int):
+        session = spark.newSession()
+        session.conf.set(MAX_ROWS_SETTING, max_rows)
+        with scratch_scope(session):
+            return QUERIES[name](session, odd_tables).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["name"], case["max_rows"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql_on_tables_with_odd_rows(spark, odd_tables, name):
-    assert_same_rows(QUERIES[name](spark, odd_tables), run_sql(STATEMENTS[name], odd_tables))
-
-
-@pytest.mark.parametrize(
-    ("name", "max_rows"),
-    [
-        ("history_parse", 60),
-        ("impute_station_median", 60),
-        ("clean_readings", 60),
-        ("training_set", 195),
-        ("median_smooth", 4),
-        ("multi_step_labels", 60),
-        ("time_series_folds", 60),
-        ("sequence_windows", 60),
-        ("statistical_summary", 4),
-        ("outlier_profile", 60),
-        ("trend_adjusted_forecast", 60),
-        ("model_register", 1),
-        ("stream_series_features", 60),
-    ],
-)
-def test_result_is_the_same_when_series_are_too_long_for_one_task(spark, odd_tables, configure, name, max_rows):
-    configure(MAX_ROWS_SETTING, max_rows)
-    assert_same_rows(QUERIES[name](spark, odd_tables), run_sql(STATEMENTS[name], odd_tables))
+@pytest.mark.parametrize(("name", "max_rows"), CASES)
+def test_query_matches_sql(results, odd_tables, name, max_rows):
+    assert_same_rows(results[name, max_rows].result(), run_sql(STATEMENTS[name], odd_tables))
