@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.values import literal
 from airshed.models.learners import Forest, Learner
+from airshed.models.trees import BINS
 from airshed.operators.frames import with_columns
 from airshed.sources.storage import Folder
 
@@ -18,7 +19,7 @@ RIDGE_PENALTY = 1.0
 
 def tree_estimator(learner: Learner, n_rows: int) -> Estimator:
     """MLlib's counterpart of a learner. It has no leaf penalties and no separate least size for a split."""
-    shared = {**_COLUMNS, "maxDepth": learner.max_depth, "seed": learner.seed}
+    shared = {**_COLUMNS, "maxDepth": learner.max_depth, "maxBins": BINS, "seed": learner.seed}
     if isinstance(learner, Forest):
         return RandomForestRegressor(
             numTrees=learner.n_trees,

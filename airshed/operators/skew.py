@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.frames import aggregate, with_columns
+from airshed.schemas import STATION
 from airshed.sources.scratch import stage
 
 MAX_BROADCAST_KEYS = 100_000
 SALTS = 1024
 
 
+def of_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows of the listed stations, with any further columns that the list has for each.
+
+    The list may name every station, so it is not salted. Staged, it has a true size, and Spark broadcasts
+    it only if that is small. Otherwise adaptive execution splits the partitions of a crowded station.
+    """
+    return rows.join(stage(stations), list(STATION))
+
+
 @dataclass(frozen=True)
 class CrowdedKeys:
     """The keys of a frame that exceed a row limit: ``sizes`` lists each with its ``key_rows``."""

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from airshed.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, screen, smooth_survivors
 from airshed.operators.cleaning_reports import audit_cleaning, find_low_variance
 from airshed.operators.frames import numeric_columns
+from airshed.operators.skew import of_stations
 from airshed.plans.ingest import apply_updates
 from airshed.schemas import STATION
 from airshed.sources.feature_store import as_readings
 from airshed.sources.reports import report_run
-from airshed.sources.scratch import stage
 from airshed.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def refresh_cleaned(
     One new row moves a station's quartiles, so all its cleaned rows are replaced; other stations' files
     are not rewritten.
     """
-    changed = stage(apply_updates(updates, workspace).select(*STATION).distinct())
-    histories = as_readings(workspace.features.read()).join(changed, list(STATION), "left_semi")
+    changed = apply_updates(updates, workspace).select(*STATION).distinct()
+    histories = of_stations(as_readings(workspace.features.read()), changed)
     workspace.cleaned.replace(changed, clean(histories, now, rules).rows())
     return changed

@@ -84,8 +84,11 @@ def history_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_source_count(workspace: Workspace) -> DataFrame:
-    table = workspace.features
-    return table.read().join(aggregate(table.writes(), STATION_TIME, {"n_sources": "int(count(*))"}), list(STATION_TIME))
+    """The table with the number of loads that wrote each key. Rows of the first load need no shuffle."""
+    rows, writes, key = workspace.features.read(), workspace.features.writes(), list(STATION_TIME)
+    rewritten = writes.join(writes.where("origin <> 'stored'"), key, "left_semi")
+    later = rows.where("origin <> 'stored'").join(aggregate(rewritten, key, {"n_sources": "int(count(*))"}), key)
+    return with_columns(rows.where("origin = 'stored'"), {"n_sources": "1"}).unionByName(later)
 
 
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

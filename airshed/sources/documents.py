@@ -25,8 +25,7 @@ _HEADER_SCHEMA = "run_id BIGINT, station_id STRING, timestamp TIMESTAMP_NTZ"
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add whether each ``body`` is ``readable`` and its typed ``content``. Maps keep the document's order."""
-    # The generator keeps a later filter from being pushed down as a second copy of the parse.
-    checked = with_columns(documents, {"parsed": f"explode(array({parse_strictly('body')}))"})
+    checked = with_columns(documents, {"parsed": parse_strictly("body")})
     content = {"readable": is_json_object("body", "parsed"), "content": f"from_json(body, '{CONTENT_SCHEMA}')"}
     return with_columns(checked, content).drop("parsed")
 

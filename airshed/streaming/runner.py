@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.schemas import INPUT_TABLES
-from airshed.sources.inputs import read_input
 from airshed.sources.scratch import scratch_folder, scratch_scope
 
 REPLAY_BATCHES = 3
@@ -24,10 +23,11 @@ def watch_folder(
 
 def replay(spark: SparkSession, table: str, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches. One of too few files is split up first."""
-    stored = read_input(spark, table, path)
+    stored = spark.read.schema(INPUT_TABLES[table]).parquet(path)
     n_files = len(stored.inputFiles())
     if n_files < batches:
-        n_files, path = batches * max(stored.rdd.getNumPartitions(), 1), scratch_folder(spark).path
+        n_files = batches * max(stored.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism // 2, 1)
+        path = scratch_folder(spark).path
         stored.repartition(n_files).write.parquet(path)
     return watch_folder(spark, table, path, math.ceil(n_files / batches))
 

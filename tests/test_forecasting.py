@@ -32,7 +32,7 @@ def test_a_notable_trend_is_added_from_the_second_day_and_never_goes_below_zero(
     trends = {"flat": 0.1, "rising": 0.5, "sinking": -10.0}
     rows = [(name, day, 100.0, trend) for name, trend in trends.items() for day in (1, 2, 3)]
     outputs = small_table(spark, rows, "station_id STRING, forecast_day INT, model_output DOUBLE, trend DOUBLE")
-    assert column(forecasting.with_adjusted_aqi(outputs), "aqi", BY_DAY) == [100] * 4 + [103.6, 107.2, 100, 28, 0]
+    assert column(forecasting.with_adjusted_aqi(outputs, decimals=6), "aqi", BY_DAY) == [100] * 4 + [103.6, 107.2, 100, 28, 0]
 
 
 def test_noise_is_repeatable_and_grows_with_the_day(spark):

@@ -74,8 +74,9 @@ def test_correlation_with_a_constant_is_null(evaluate):
     assert evaluate(both, [1.0, 2.0, None, 4.0]) == [[None, pytest.approx(-1)]]
 
 
-def test_a_json_object_must_be_whole_and_alone(evaluate):
+def test_a_json_object_must_be_whole_and_alone(spark):
     # The broken texts are made up for the test.
     objects, others = ["{}", ' {"a": [1]}\n'], [None, "", "[{}]", '{"a": 1', "{} x", "{},{}", "{}]", "{'a': 1}"]
-    is_object = json_text.is_json_object("x", json_text.parse_strictly("x"))
-    assert evaluate(is_object, objects + others, "STRING") == [True] * 2 + [False] * 8
+    texts = small_table(spark, [(text,) for text in objects + others], "x STRING")
+    parsed = texts.selectExpr("x", f"{json_text.parse_strictly('x')} AS parsed")
+    assert parsed.selectExpr(json_text.is_json_object("x", "parsed")).collect() == [(True,)] * 2 + [(False,)] * 8
