@@ -34,9 +34,10 @@ class SavedRun:
         """The names that :meth:`save_features` stored."""
         return self.folder.read_json("features.json")
 
-    def finish(self, best_name: str) -> None:
-        """Copy the best model and make the run visible."""
-        (self.folder / best_name).copy_to(self.folder / BEST)
+    def finish(self, best_name: str | None = None) -> None:
+        """Copy the best model, if the run has one, and make the run visible."""
+        if best_name:
+            (self.folder / best_name).copy_to(self.folder / BEST)
         self.folder.mark()
 
     def best_model(self) -> Model:

@@ -16,6 +16,7 @@ from airshed.schemas import MEASURES, READING_KEY, SENSORS
 TRAIN = "data_split = 'train'"
 TEST = "data_split = 'test'"
 LABELLED = "data_split <> 'latest'"
+LABEL = "label"
 N_FOLDS = 5
 MAX_SEQUENCE_ROWS = 24
 MIN_SEQUENCES = 20
@@ -36,7 +37,7 @@ class Target:
 
 def next_aqi(horizon: int = 1) -> list[Target]:
     """The single target ``label``: the AQI ``horizon`` rows ahead."""
-    return [Target("label", "aqi", horizon)]
+    return [Target(LABEL, "aqi", horizon)]
 
 
 def daily_targets(

@@ -1,13 +1,12 @@
 """The derived columns that the feature table stores with every reading."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from airshed.functions.air_quality import category_code
 from airshed.functions.times import day_part_name, day_part_number, epoch_seconds, period_flags, time_text
 from airshed.functions.values import literal
 from airshed.operators.frames import computable, with_columns
-from airshed.schemas import FEATURE_TABLE
+from airshed.schemas import FEATURE_TABLE, column_names
 
 CALENDAR_COLUMNS = {
     "timestamp_text": time_text("datetime"),
@@ -44,4 +43,4 @@ def enrich(readings: DataFrame) -> DataFrame:
 def to_feature_rows(readings: DataFrame, origin: str, id_column: str) -> DataFrame:
     """Readings that have their imputation columns, as rows of the feature table."""
     provenance = {"station_url": "''", "origin": literal(origin), "source_id": id_column}
-    return with_columns(enrich(readings), provenance).selectExpr(*StructType.fromDDL(FEATURE_TABLE).names)
+    return with_columns(enrich(readings), provenance).selectExpr(*column_names(FEATURE_TABLE))

@@ -1,8 +1,9 @@
 """Small DataFrame idioms shared by the operators. Columns are given as ``{name: SQL expression}``."""
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], formulas: Formulas) -> DataF
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in formulas.items()))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames that have the same columns."""
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Literal]], schema: str) -> DataFrame:
     """A table of a few literal rows, or of none. Unlike ``createDataFrame`` it starts no Python worker."""
     structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)

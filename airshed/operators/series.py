@@ -28,11 +28,12 @@ from airshed.operators.ranks import (
 )
 from airshed.operators.skew import CrowdedKeys
 from airshed.schemas import READING_ORDER, STATION
+from airshed.settings import MAX_SERIES_ROWS
 from airshed.sources.scratch import stage
 
-MAX_ROWS_SETTING = "spark.airshed.series.maxRows"
-DEFAULT_MAX_ROWS = 50_000
-BLOCKS_PER_LIMIT = 8
+# A series below this share of the row limit is never worth splitting, and a block holds this share of it.
+SPLIT_FROM_SHARE = 0.1
+BLOCK_SHARE = 0.02
 
 _BLOCK = "series_block"
 _NUMBERING = (POSITION, LENGTH, _BLOCK)
@@ -100,9 +101,12 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = STATION, order: Sequence[str] = READING_ORDER) -> "Series":
-        """Split ``rows`` by series length. This runs a count over the key columns."""
-        max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        crowded = CrowdedKeys.find(rows, keys, max_rows)
+        """Split ``rows`` by series length. This runs a count over the key columns.
+
+        A series is long if it exceeds the row limit, or if it alone outweighs an average partition.
+        """
+        max_rows = MAX_SERIES_ROWS.of(rows.sparkSession)
+        crowded = CrowdedKeys.find(rows, keys, int(max_rows * SPLIT_FROM_SHARE), max_rows)
         if crowded is None:
             return cls(keys, order, max_rows, rows.repartition(*keys))
         short, long = (
@@ -192,7 +196,7 @@ class Series:
         """
         before = sum(max((w.before for w in _windows_of(step).values()), default=0) for step in steps)
         after = sum(max((w.after for w in _windows_of(step).values()), default=0) for step in steps)
-        block_rows = max(1, self.max_rows // BLOCKS_PER_LIMIT)
+        block_rows = max(int(self.max_rows * BLOCK_SHARE), (before + after) // 4, 1)
 
         def in_blocks(long: DataFrame) -> DataFrame:
             # A row goes to its own block and to every other one in which some window reads it.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.frames import aggregate, with_columns
+from airshed.operators.frames import aggregate, task_count, with_columns
 from airshed.schemas import STATION
 from airshed.sources.scratch import stage
 
@@ -32,13 +32,21 @@ class CrowdedKeys:
     count: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> "CrowdedKeys | None":
-        """Count the rows of every key now, reading only the key columns; None if no key is crowded."""
-        sizes = aggregate(rows, keys, {"key_rows": "count(*)"}).where(f"key_rows > {limit}")
-        if sizes.isEmpty():
+    def find(cls, rows: DataFrame, keys: Sequence[str], limit: int, at_most: int | None = None) -> "CrowdedKeys | None":
+        """Count the rows of every key now, reading only the key columns; None if no key exceeds ``limit``.
+
+        With ``at_most``, the limit rises to the rows of an average partition, but not beyond that number.
+        """
+        sizes = aggregate(rows, keys, {"key_rows": "count(*)"})
+        if sizes.where(f"key_rows > {limit}").isEmpty():
             return None
         sizes = stage(sizes)
-        return cls(keys, sizes, sizes.count())
+        if at_most is not None:
+            (total,) = sizes.selectExpr("sum(key_rows)").first()
+            limit = min(max(limit, total // task_count(rows, per_core=1)), at_most)
+        crowded = sizes.where(f"key_rows > {limit}")
+        count = crowded.count()
+        return cls(keys, crowded, count) if count else None
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join ``rows`` to a ``lookup`` that has at most one row for each crowded key and no others.

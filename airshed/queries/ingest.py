@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from airshed.functions.times import epoch_seconds, month_start
 from airshed.functions.values import valid
 from airshed.operators.collection import collection_audit, slot_number
 from airshed.operators.enrichment import DERIVED_COLUMNS, enrich
-from airshed.operators.frames import aggregate, distinct_readings, only_finite, with_columns
+from airshed.operators.frames import aggregate, distinct_readings, only_finite, union_all, with_columns
 from airshed.operators.imputation import impute_with_medians
 from airshed.operators.series import Series
 from airshed.plans import ingest
@@ -123,7 +123,7 @@ def feature_table_read(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_time": "max(datetime)",
         "mean_aqi": f"avg({valid('aqi')})",
     }
-    return aggregate(reduce(DataFrame.union, versions), ["table_version", *STATION, "month_start"], summary)
+    return aggregate(union_all(versions), ["table_version", *STATION, "month_start"], summary)
 
 
 def rebuild_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

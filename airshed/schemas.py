@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql.types import StructType
+
 POLLUTANTS = ("pm25", "pm10", "o3", "no2", "so2", "co")
 PARTICULATES = ("pm25", "pm10")
 GASES = ("o3", "no2", "so2", "co")
@@ -29,9 +31,13 @@ def typed(names: Iterable[str], sql_type: str) -> str:
     return ", ".join(f"{name} {sql_type}" for name in names)
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a schema text, in order."""
+    return StructType.fromDDL(schema).names
+
+
 _OBSERVATION = (
-    "station_id STRING, datetime TIMESTAMP_NTZ, station_name STRING, "
-    + typed(COORDINATES + MEASURES, "DOUBLE")
+    f"station_id STRING, datetime TIMESTAMP_NTZ, station_name STRING, {typed(COORDINATES + MEASURES, 'DOUBLE')}"
 )
 
 INPUT_TABLES = {

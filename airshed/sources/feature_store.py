@@ -1,5 +1,6 @@
 """Named, versioned feature tables with one row per station and time."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from airshed.schemas import COORDINATES, FEATURE_TABLE, MEASURES, READING_KEY, S
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TABLE = "aqi_features"
 
 
@@ -27,7 +30,10 @@ class FeatureStore:
     def read(self, name: str = DEFAULT_TABLE, version: int = 1) -> DataFrame | None:
         """All rows of one version of a table, or None if there is no such version."""
         table = self._table(name, version)
-        return table.read() if table.exists() else None
+        if not table.exists():
+            log.info("The feature table %s has no version %d.", name, version)
+            return None
+        return table.read()
 
 
 def as_readings(stored: DataFrame, with_derived: bool = False) -> DataFrame:

@@ -77,6 +77,11 @@ class Workspace:
         """The models that were each fitted to one station."""
         return ModelArchive(self.root / "models" / "stations")
 
+    @property
+    def sequence_models(self) -> ModelArchive:
+        """The networks that were trained on sequences of raw sensors."""
+        return ModelArchive(self.root / "models" / "sequences")
+
     @property
     def documents(self) -> DocumentArchive:
         """The published results."""

@@ -10,7 +10,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_jobs_share_a_named_table_in_the_workspace(small_tables, tmp_path, capsys):
-    shared = ["--workspace", str(tmp_path / "shared"), "--table", "north", "--table-version", "2", "--now", "2025-03-01"]
+    table = ["--table", "north", "--table-version", "2"]
+    shared = ["--workspace", str(tmp_path / "shared"), *table, "--now", "2025-03-01"]
     payloads = table_path(small_tables, "feed_payloads")
     cli.main(["backfill", payloads, "--days", "10", "--interval-hours", "12", *shared])
     cli.main(["ingest-feed", payloads, *shared])
@@ -30,7 +31,7 @@ def test_dashboard_pages_of_a_new_workspace_are_empty(tmp_path, capsys, page):
 
 def test_training_switches_reach_the_job(tmp_path, monkeypatch):
     calls = []
-    monkeypatch.setattr(cli, "train", lambda *arguments: calls.append(arguments[-1]))
+    monkeypatch.setattr(cli.commands, "train", lambda *arguments: calls.append(arguments[-1]))
     cli.main(["train", "--workspace", str(tmp_path), "--mode", "multi", "--tune", "--no-register", "--sequence-models"])
     (options,) = calls
     assert (options.horizon, options.tune, options.register, options.sequence_models) == (3, True, False, ())

@@ -32,11 +32,13 @@ def test_a_notable_trend_is_added_from_the_second_day_and_never_goes_below_zero(
     trends = {"flat": 0.1, "rising": 0.5, "sinking": -10.0}
     rows = [(name, day, 100.0, trend) for name, trend in trends.items() for day in (1, 2, 3)]
     outputs = small_table(spark, rows, "station_id STRING, forecast_day INT, model_output DOUBLE, trend DOUBLE")
-    assert column(forecasting.with_adjusted_aqi(outputs, decimals=6), "aqi", BY_DAY) == [100] * 4 + [103.6, 107.2, 100, 28, 0]
+    adjusted = forecasting.with_adjusted_aqi(outputs, decimals=6)
+    assert column(adjusted, "aqi", BY_DAY) == [100] * 4 + [103.6, 107.2, 100, 28, 0]
 
 
 def test_noise_is_repeatable_and_grows_with_the_day(spark):
-    outputs = spark.range(4000).selectExpr("id AS station_id", "3 AS forecast_day", "100D AS model_output", "0D AS trend")
+    third_day = ("3 AS forecast_day", "100D AS model_output", "0D AS trend")
+    outputs = spark.range(4000).selectExpr("id AS station_id", *third_day)
     first, again, other = (column(forecasting.with_adjusted_aqi(outputs, seed), "aqi", BY_DAY) for seed in (1, 1, 2))
     assert first == again != other
     assert (np.mean(first), np.std(first)) == pytest.approx((100, 6), abs=0.3)

@@ -1,19 +1,19 @@
-"""Fitted models, judged on held-out samples."""
+"""Fitted models, measured on held-out samples."""
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
-from airshed.models import ensembles
 from airshed.models.archive import load_model
-from airshed.models.ensembles import SHARD_ROWS_SETTING, Ensembles
+from airshed.models.ensembles import Ensembles
 from airshed.models.learners import Boosting, Forest
 from airshed.models.samples import stage_sensor_samples
 from airshed.operators.datasets import TEST, TRAIN
 from airshed.operators.metrics import score_predictions
 from airshed.queries import modelling
 from airshed.queries.datasets_sql import SEQUENCE_WINDOWS_SQL, STANDARD_SCALE_SQL
+from airshed.settings import MAX_SHARDS, SHARD_ROWS
 from airshed.sources.inputs import read_table
 from tests.builders import series, write_tables
 from tests.comparison import assert_same_rows, r_squared, run_sql
@@ -41,7 +41,7 @@ def labels_by_id(rows: pd.DataFrame) -> dict:
 
 
 def test_sharded_models_keep_their_size_and_do_not_depend_on_the_partitioning(spark, samples, folder, configure):
-    configure(SHARD_ROWS_SETTING, 60)
+    configure(SHARD_ROWS.name, 60)
     n_shards = -(-samples.where(TRAIN).count() // 60)
     Ensembles.fit(samples.where(TRAIN), SMALL_LEARNERS, folder=folder)
     trees = spark.read.parquet((folder / "trees").path).groupBy("model_name").count()
@@ -54,10 +54,10 @@ def test_sharded_models_keep_their_size_and_do_not_depend_on_the_partitioning(sp
         assert len(rows) == samples.where(TEST).count() and r_squared(rows.actual, rows.predicted) > 0.7
 
 
-def test_a_group_too_large_for_shards_is_fitted_by_mllib_beside_the_others(samples, configure, monkeypatch):
+def test_a_group_too_large_for_shards_is_fitted_by_mllib_beside_the_others(samples, configure):
     two_groups = samples.selectExpr("*", "IF(pmod(reading_id, 4) = 0, 'small', 'large') AS size")
-    configure(SHARD_ROWS_SETTING, 300)
-    monkeypatch.setattr(ensembles, "MAX_SHARDS", 2)
+    configure(SHARD_ROWS.name, 300)
+    configure(MAX_SHARDS.name, 2)
     models = Ensembles.fit(two_groups.where(TRAIN), SMALL_LEARNERS, by=["size"])
     assert models.large_groups == [{"size": "large", "label_name": "label"}]
     predictions = to_pandas(models.predict(two_groups.where(TEST)))
@@ -101,7 +101,9 @@ def test_most_stations_are_served_better_by_their_own_forest_than_by_their_mean(
     assert (found.rmse >= found.mae).all() and (found.rmse < found.baseline_rmse).mean() > 0.5
 
 
-@pytest.mark.parametrize(("query", "n_trials"), [(modelling.tune_random_forest, 15), (modelling.tune_boosted_trees, 20)])
+@pytest.mark.parametrize(
+    ("query", "n_trials"), [(modelling.tune_random_forest, 15), (modelling.tune_boosted_trees, 20)]
+)
 def test_only_the_trial_with_the_lowest_error_is_tested(spark, small_tables, query, n_trials):
     trials = to_pandas(query(spark, small_tables))
     assert trials.trial.tolist() == list(range(1, n_trials + 1))

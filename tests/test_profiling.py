@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from airshed.operators.profiling import quality
-from airshed.operators.series import MAX_ROWS_SETTING
 from airshed.plans.profiling import check_status, profile_table
 from airshed.queries import profiling
 from airshed.queries.profiling_sql import VALID_READINGS
+from airshed.settings import MAX_SERIES_ROWS
 from airshed.sources.feature_store import as_readings
 from tests.builders import frame, only, series
 from tests.comparison import run_sql
@@ -38,7 +38,7 @@ def test_network_quantiles_are_close_in_rank(spark, odd_tables, valid):
 
 
 def test_outliers_are_counted_exactly_against_estimated_fences(spark, odd_tables, valid, configure):
-    configure(MAX_ROWS_SETTING, 150)
+    configure(MAX_SERIES_ROWS.name, 150)
     profile = profiling.approx_outlier_profile(spark, odd_tables).collect()
     assert {row.station_id for row in profile} == set(valid.dropna(subset="aqi").station_id)
     for row in profile:

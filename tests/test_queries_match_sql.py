@@ -6,8 +6,8 @@ from importlib.util import find_spec
 
 import pytest
 
-from airshed.operators.series import DEFAULT_MAX_ROWS, MAX_ROWS_SETTING
 from airshed.queries.catalog import all_queries
+from airshed.settings import MAX_SERIES_ROWS
 from airshed.sources.scratch import scratch_scope
 from tests.comparison import assert_same_rows, run_sql
 
@@ -34,7 +34,7 @@ LOW_LIMITS = {
     "trend_adjusted_forecast": 60,
     "model_register": 1,
 }
-CASES = [*LOW_LIMITS.items(), *((name, DEFAULT_MAX_ROWS) for name in STATEMENTS)]
+CASES = [*LOW_LIMITS.items(), *((name, MAX_SERIES_ROWS.default) for name in STATEMENTS)]
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,7 @@ def results(spark, odd_tables, request):
 
     def run(name: str, max_rows: int):
         session = spark.newSession()
-        session.conf.set(MAX_ROWS_SETTING, max_rows)
+        session.conf.set(MAX_SERIES_ROWS.name, max_rows)
         with scratch_scope(session):
             return QUERIES[name](session, odd_tables).toArrow()
 

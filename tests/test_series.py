@@ -7,7 +7,8 @@ import pytest
 from airshed.operators import skew
 from airshed.operators.ranks import LENGTH, POSITION, Quantiles, exact_quantiles
 from airshed.operators.rolling import STATISTICS, rolling_steps
-from airshed.operators.series import MAX_ROWS_SETTING, Series, lag, lead
+from airshed.operators.series import Series, lag, lead
+from airshed.settings import MAX_SERIES_ROWS
 
 SIZES = {"hot": 900, "at the limit": 80, "just over": 81, "single": 1}
 
@@ -30,7 +31,7 @@ def rows(spark, table, tmp_path_factory):
 
 @pytest.fixture
 def series(rows, configure) -> Series:
-    configure(MAX_ROWS_SETTING, 80)
+    configure(MAX_SERIES_ROWS.name, 80)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     return Series.of(rows, ["key"], ["step"])
 

@@ -26,7 +26,8 @@ def land(spark, workspace, tmp_path):
     def run(stream, table: str, rows: list[dict]) -> None:
         if rows:
             pq.write_table(arrow_table(rows, table), source / f"{len(list(source.iterdir()))}.parquet")
-        stream(watch_folder(spark, table, str(source)), workspace, Progress(str(tmp_path / "progress"))).awaitTermination()
+        progress = Progress(str(tmp_path / "progress"))
+        stream(watch_folder(spark, table, str(source)), workspace, progress).awaitTermination()
 
     return run
 
