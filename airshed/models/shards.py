@@ -1,0 +1,127 @@
+"""Growing and applying tree ensembles on shards of samples, for many models in one shuffle.
+
+The samples of a group are dealt into shards by a hash of their key. Every row is used, and no task holds
+more than a shard. Trees are rows of a table and meet the samples that they score in a co-grouping, so
+they are neither collected nor broadcast.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData
+
+from airshed.functions.values import array_of, literal
+from airshed.models import learners as learners_module
+from airshed.models import trees as trees_module
+from airshed.models.learners import Learner
+from airshed.models.trees import NODE, feature_matrix, walk_tree
+from airshed.operators.frames import task_count, with_columns
+from airshed.operators.skew import CrowdedKeys
+from airshed.schemas import READING_KEY
+
+# These two modules travel with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(trees_module)
+cloudpickle.register_pickle_by_value(learners_module)
+
+# Tasks are few and slow, so they get more partitions than there are cores and rarely share one.
+PARTITIONS_PER_CORE = {"grow": 8, "walk": 2}
+
+_SAMPLE_HASH = f"xxhash64({', '.join(READING_KEY)})"
+
+
+def _one_task_each(rows: DataFrame, model: Sequence[str], number: str, per_core: int) -> GroupedData:
+    """Group by ``model`` and ``number``, with the groups of a model in consecutive partitions.
+
+    Adaptive execution would see only the few bytes of these partitions and merge them.
+    """
+    partitions = task_count(rows, per_core)
+    placed = with_columns(rows, {"slot": f"int(pmod(hash({', '.join(model)}) + {number}, {partitions}))"})
+    return placed.repartitionById(partitions, "slot").groupBy("slot", *model, number)
+
+
+def _schema_text(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """``samples`` with the groups of the ``by`` columns that are too ``crowded`` for one shard."""
+
+    samples: DataFrame
+    by: Sequence[str]
+    shard_rows: int
+    crowded: CrowdedKeys | None
+
+    @classmethod
+    def of(cls, samples: DataFrame, by: Sequence[str], shard_rows: int, list_all: bool = False) -> "Shards":
+        """Count the samples of each group now. With ``list_all``, small groups are listed as crowded too."""
+        return cls(samples, by, shard_rows, CrowdedKeys.find(samples, by, 0 if list_all else shard_rows))
+
+    def _with_shard_count(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        if self.crowded is None:
+            return with_columns(rows, {"n_shards": "1L"})
+        sized = self.crowded.join(rows, self.crowded.sizes, "left", spread_by)
+        return with_columns(sized, {"n_shards": f"coalesce(ceil(key_rows / {self.shard_rows}), 1)"}).drop("key_rows")
+
+    def _dealt(self) -> DataFrame:
+        counted = self._with_shard_count(self.samples, READING_KEY)
+        return with_columns(counted, {"shard": f"pmod({_SAMPLE_HASH}, n_shards)"})
+
+    def grow_trees(self, learners: Mapping[str, Learner], max_shards: int) -> DataFrame:
+        """One row per tree of each group that has at most ``max_shards``.
+
+        A row holds ``by``, ``model_name``, ``tree_no``, the model's ``members`` and the tree's ``nodes``.
+        Where a learner has work for more tasks than there are shards, a shard goes to several.
+        """
+        model = [*self.by, "model_name"]
+        wanted = ", ".join(f"{literal(name)}, {learner.n_tasks}" for name, learner in learners.items())
+        per_model = self._dealt().selectExpr("*", f"stack({len(learners)}, {wanted}) AS (model_name, wanted_tasks)")
+        n_tasks = "ceil(wanted_tasks / n_shards) * n_shards"
+        tasks = per_model.where(f"n_shards <= {max_shards}").selectExpr(
+            *model,
+            f"{n_tasks} AS n_tasks",
+            f"explode(sequence(shard, {n_tasks} - 1, n_shards)) AS task",
+            f"{_SAMPLE_HASH} AS sample_hash",
+            "features",
+            "actual",
+        )
+
+        def grow(shard: pa.Table) -> pa.Table:
+            name, task, n_tasks = (shard[column][0].as_py() for column in ("model_name", "task", "n_tasks"))
+            shard, learner = shard.sort_by("sample_hash"), learners[name]
+            grown = list(learner.grow(feature_matrix(shard), shard["actual"].to_numpy(), task, n_tasks))
+            return pa.table(
+                {
+                    **{column: pa.repeat(shard[column][0], len(grown)) for column in model},
+                    "tree_no": task + n_tasks * np.arange(len(grown)),
+                    "members": np.full(len(grown), learner.members(n_tasks)),
+                    "nodes": [tree.tobytes() for tree in grown],
+                }
+            )
+
+        schema = f"{_schema_text(tasks.select(*model))}, tree_no BIGINT, members BIGINT, nodes BINARY"
+        return _one_task_each(tasks, model, "task", PARTITIONS_PER_CORE["grow"]).applyInArrow(grow, schema)
+
+    def walk_trees(self, trees: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Each sample once for each of ``names`` that has trees for its group, with the ``predicted`` value."""
+        rows = with_columns(self._dealt(), {"model_name": f"explode({array_of(names)})"})
+        every_shard = {"shard": "explode(sequence(0, n_shards - 1))"}
+        copies = with_columns(self._with_shard_count(trees, ["tree_no"]), every_shard)
+        answer = rows.drop("features", "n_shards", "shard")
+        kept = answer.columns
+
+        def walk(shard: pa.Table, model: pa.Table) -> pa.Table:
+            if not len(shard) or not len(model):
+                return shard.select(kept).slice(0, 0).append_column("predicted", pa.array([], pa.float64()))
+            features, ordered = feature_matrix(shard), model.sort_by("tree_no")["nodes"]
+            total = sum(walk_tree(np.frombuffer(nodes.as_buffer(), NODE), features) for nodes in ordered)
+            return shard.select(kept).append_column("predicted", pa.array(total / model["members"][0].as_py()))
+
+        shards, models = (
+            _one_task_each(side, [*self.by, "model_name"], "shard", PARTITIONS_PER_CORE["walk"])
+            for side in (rows, copies)
+        )
+        return shards.cogroup(models).applyInArrow(walk, f"{_schema_text(answer)}, predicted DOUBLE")

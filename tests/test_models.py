@@ -66,6 +66,13 @@ def test_a_group_too_large_for_shards_is_fitted_by_mllib_beside_the_others(sampl
     assert len(scores) == 4 and min(scores) > 0.6
 
 
+def test_mllib_can_be_chosen_for_every_model(samples, configure):
+    configure(MAX_SHARDS.name, 0)
+    models = Ensembles.fit(samples.where(TRAIN), {"forest": Forest(n_trees=2, max_depth=2)})
+    assert models.large_groups == [{"label_name": "label"}]
+    assert models.predict(samples.where(TEST)).count() == samples.where(TEST).count()
+
+
 def test_metrics_agree_with_mllib(samples):
     predictions = samples.where(TEST).selectExpr("*", "double(features[0]) * 3 AS predicted")
     ours = score_predictions(predictions, []).first()
