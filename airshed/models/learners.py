@@ -50,7 +50,10 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees under squared error, with L1 and L2 penalties on the leaves."""
+    """Gradient-boosted trees under squared error, with L1 and L2 penalties on the leaves.
+
+    Each tree sees ``row_share`` of the rows and ``feature_share`` of the features.
+    """
 
     n_rounds: int = 100
     max_depth: int = 6
@@ -80,7 +83,9 @@ class Boosting:
         residual = label - label.mean()
         for step in range(self.n_rounds):
             drawn = random.permutation(len(label)) < self.row_share * len(label)
-            tree = grow_tree(bins, cuts, residual, drawn, growth, random)
+            columns = np.sort(random.permutation(len(bins))[:n_candidates])
+            tree = grow_tree(bins[columns], cuts[columns], residual, drawn, growth, random)
+            tree["feature"] = columns[tree["feature"]]
             tree["value"] *= self.learning_rate
             residual -= walk_tree(tree, features)
             if step == 0:

@@ -18,7 +18,7 @@ from airshed.models import learners as learners_module
 from airshed.models import trees as trees_module
 from airshed.models.learners import Learner
 from airshed.models.trees import NODE, feature_matrix, walk_tree
-from airshed.operators.frames import task_count, with_columns
+from airshed.operators.frames import schema_text, task_count, with_columns
 from airshed.operators.skew import CrowdedKeys
 from airshed.schemas import READING_KEY
 
@@ -42,10 +42,6 @@ def _one_task_each(rows: DataFrame, model: Sequence[str], number: str, per_core:
     return placed.repartitionById(partitions, "slot").groupBy("slot", *model, number)
 
 
-def _schema_text(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
-
-
 @dataclass(frozen=True)
 class Shards:
     """``samples`` with the groups of the ``by`` columns that are too ``crowded`` for one shard."""
@@ -102,7 +98,7 @@ class Shards:
                 }
             )
 
-        schema = f"{_schema_text(tasks.select(*model))}, tree_no BIGINT, members BIGINT, nodes BINARY"
+        schema = f"{schema_text(tasks.select(*model))}, tree_no BIGINT, members BIGINT, nodes BINARY"
         return _one_task_each(tasks, model, "task", PARTITIONS_PER_CORE["grow"]).applyInArrow(grow, schema)
 
     def walk_trees(self, trees: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -124,4 +120,4 @@ class Shards:
             _one_task_each(side, [*self.by, "model_name"], "shard", PARTITIONS_PER_CORE["walk"])
             for side in (rows, copies)
         )
-        return shards.cogroup(models).applyInArrow(walk, f"{_schema_text(answer)}, predicted DOUBLE")
+        return shards.cogroup(models).applyInArrow(walk, f"{schema_text(answer)}, predicted DOUBLE")

@@ -82,7 +82,7 @@ def count_range_violations(readings: DataFrame, rules: CleaningRules = DEFAULT_R
                          WHEN {sensor} > {rules.ranges[sensor][1]} THEN 'above' END"""
         for sensor in sensors
     }
-    judged = with_columns(only_finite(readings), {"first_fault": f"coalesce({first_fault})"})
-    failing = by_measure(judged, [*STATION, "first_fault"], faults).where("value IS NOT NULL")
+    checked = with_columns(only_finite(readings), {"first_fault": f"coalesce({first_fault})"})
+    failing = by_measure(checked, [*STATION, "first_fault"], faults).where("value IS NOT NULL")
     counts = {f"n_{fault}": f"count_if(value = '{fault}')" for fault in ("null", "below", "above")}
     return aggregate(failing, [*STATION, "measure"], {**counts, "n_removed": "count_if(measure = first_fault)"})

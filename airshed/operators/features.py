@@ -100,8 +100,8 @@ def _is_complete(cleaned_columns: Sequence[str]) -> str:
 def with_completeness(cleaned: Series) -> Series:
     """Add ``is_complete``: whether :func:`engineer` keeps the row. No feature is computed for this."""
     previous = lag_windows(dict.fromkeys(present(POLLUTANTS, cleaned.columns), (1,)))
-    judged = cleaned.with_windows(previous).with_columns({"is_complete": _is_complete(cleaned.columns)})
-    return judged.drop(*previous)
+    checked = cleaned.with_windows(previous).with_columns({"is_complete": _is_complete(cleaned.columns)})
+    return checked.drop(*previous)
 
 
 def with_all_features(series: Series) -> Series:

@@ -34,6 +34,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
+def schema_text(rows: DataFrame) -> str:
+    """The names and types of a frame's columns, all of them nullable."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Literal]], schema: str) -> DataFrame:
     """A table of a few literal rows, or of none. Unlike ``createDataFrame`` it starts no Python worker."""
     structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)

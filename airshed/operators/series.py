@@ -15,8 +15,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airshed.operators.frames import Formulas, aggregate, cached, task_count, with_columns
+from airshed.operators.frames import Formulas, aggregate, cached, present, task_count, with_columns
 from airshed.operators.ranks import (
     LENGTH,
     POSITION,
@@ -26,7 +27,7 @@ from airshed.operators.ranks import (
     renumber_rows,
     running_totals,
 )
-from airshed.operators.skew import CrowdedKeys
+from airshed.operators.skew import CrowdedKeys, is_small
 from airshed.schemas import READING_ORDER, STATION
 from airshed.settings import MAX_SERIES_ROWS
 from airshed.sources.scratch import stage
@@ -106,7 +107,9 @@ class Series:
         A series is long if it exceeds the row limit, or if it alone outweighs an average partition.
         """
         max_rows = MAX_SERIES_ROWS.of(rows.sparkSession)
-        crowded = CrowdedKeys.find(rows, keys, int(max_rows * SPLIT_FROM_SHARE), max_rows)
+        crowded = CrowdedKeys.find(rows, keys, int(max_rows * SPLIT_FROM_SHARE))
+        if crowded is not None:
+            crowded = crowded.above(min(rows.count() // task_count(rows, per_core=1), max_rows))
         if crowded is None:
             return cls(keys, order, max_rows, rows.repartition(*keys))
         short, long = (
@@ -231,11 +234,18 @@ class Series:
         short = aggregate(self.short, self.keys, {name: quantiles.in_one_task() for name, quantiles in wanted.items()})
         return self._each(short, lambda long: exact_quantiles(long, self.keys, wanted, self.max_rows)).rows()
 
-    def with_attributes(self, lookup: DataFrame) -> "Series":
-        """Give every row the columns of its series' single row in ``lookup``; null if it has none."""
+    def join(self, lookup: DataFrame, how: str = "left") -> "Series":
+        """Join every series to its single row in ``lookup``, which may be of any size."""
 
         def spread(long: DataFrame) -> DataFrame:
             of_long = lookup.join(self.crowded.sizes, list(self.keys), "left_semi")
-            return self.crowded.join(long, of_long, "left", self.order)
+            return self.crowded.join(long, of_long, how, self.order)
 
-        return self._each(self.short.join(lookup, list(self.keys), "left"), spread)
+        return self._each(self.short.join(lookup, list(self.keys), how), spread)
+
+
+def join_stations(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Join timed rows to one row per station, without sending a crowded station to one task."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(STATION), how)
+    return Series.of(rows, order=present(READING_ORDER, rows.columns)).join(lookup, how).rows()

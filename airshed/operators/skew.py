@@ -6,21 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.frames import aggregate, task_count, with_columns
-from airshed.schemas import STATION
+from airshed.operators.frames import aggregate, schema_text, small_table, with_columns
 from airshed.sources.scratch import stage
 
+# Up to the first number, crowded keys are held as literals; up to the second, lookups on them are broadcast.
+MAX_LISTED_KEYS = 100
 MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 SALTS = 1024
 
 
-def of_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rows of the listed stations, with any further columns that the list has for each.
-
-    The list may name every station, so it is not salted. Staged, it has a true size, and Spark broadcasts
-    it only if that is small. Otherwise adaptive execution splits the partitions of a crowded station.
-    """
-    return rows.join(stage(stations), list(STATION))
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a frame may be broadcast. This measures it now, as JSON text."""
+    (size,) = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return size <= MAX_BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -32,21 +31,22 @@ class CrowdedKeys:
     count: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], limit: int, at_most: int | None = None) -> "CrowdedKeys | None":
-        """Count the rows of every key now, reading only the key columns; None if no key exceeds ``limit``.
-
-        With ``at_most``, the limit rises to the rows of an average partition, but not beyond that number.
-        """
-        sizes = aggregate(rows, keys, {"key_rows": "count(*)"})
-        if sizes.where(f"key_rows > {limit}").isEmpty():
+    def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> "CrowdedKeys | None":
+        """Count the rows of every key now, reading only the key columns; None if no key exceeds ``limit``."""
+        sizes = aggregate(rows, keys, {"key_rows": "count(*)"}).where(f"key_rows > {limit}")
+        listed = sizes.take(MAX_LISTED_KEYS + 1)
+        if not listed:
             return None
+        if len(listed) <= MAX_LISTED_KEYS:
+            return cls(keys, small_table(rows.sparkSession, listed, schema_text(sizes)), len(listed))
         sizes = stage(sizes)
-        if at_most is not None:
-            (total,) = sizes.selectExpr("sum(key_rows)").first()
-            limit = min(max(limit, total // task_count(rows, per_core=1)), at_most)
-        crowded = sizes.where(f"key_rows > {limit}")
-        count = crowded.count()
-        return cls(keys, crowded, count) if count else None
+        return cls(keys, sizes, sizes.count())
+
+    def above(self, limit: int) -> "CrowdedKeys | None":
+        """Those of the keys that also exceed a higher limit."""
+        sizes = self.sizes.where(f"key_rows > {limit}")
+        count = sizes.count()
+        return CrowdedKeys(self.keys, sizes, count) if count else None
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join ``rows`` to a ``lookup`` that has at most one row for each crowded key and no others.

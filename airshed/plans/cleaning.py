@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from airshed.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, screen, smooth_survivors
 from airshed.operators.cleaning_reports import audit_cleaning, find_low_variance
 from airshed.operators.frames import numeric_columns
-from airshed.operators.skew import of_stations
+from airshed.operators.series import join_stations
 from airshed.plans.ingest import apply_updates
 from airshed.schemas import STATION
 from airshed.sources.feature_store import as_readings
@@ -43,6 +43,6 @@ def refresh_cleaned(
     are not rewritten.
     """
     changed = apply_updates(updates, workspace).select(*STATION).distinct()
-    histories = of_stations(as_readings(workspace.features.read()), changed)
+    histories = join_stations(as_readings(workspace.features.read()), changed)
     workspace.cleaned.replace(changed, clean(histories, now, rules).rows())
     return changed

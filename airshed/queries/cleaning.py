@@ -8,11 +8,11 @@ from airshed.functions.values import all_of, concentration, is_concentration
 from airshed.operators import cleaning, cleaning_reports
 from airshed.operators.datasets import plausible_series
 from airshed.operators.frames import distinct_readings
-from airshed.operators.series import Series
+from airshed.operators.series import Series, join_stations
 from airshed.plans.cleaning import clean_table, refresh_cleaned
 from airshed.plans.ingest import load_readings
 from airshed.queries import SNAPSHOT_TIME
-from airshed.schemas import MEASURES, PARTICULATES, POLLUTANTS, READING_KEY, STATION, STATION_TIME
+from airshed.schemas import MEASURES, PARTICULATES, POLLUTANTS, READING_KEY, STATION_TIME
 from airshed.sources.feature_store import as_readings
 from airshed.sources.inputs import read_table
 from airshed.workspace import Workspace
@@ -39,7 +39,7 @@ def incremental_clean_refresh(spark: SparkSession, data_dir: str, now: datetime
     workspace = Workspace.scratch(spark)
     clean_table(as_readings(load_readings(read_table(spark, data_dir, "readings"), workspace)), workspace, now)
     changed = refresh_cleaned(read_table(spark, data_dir, "reading_updates"), workspace, now)
-    flagged = workspace.cleaned.read().join(changed.selectExpr("*", "true AS changed"), list(STATION), "left")
+    flagged = join_stations(workspace.cleaned.read(), changed.selectExpr("*", "true AS changed"), "left")
     return flagged.selectExpr(*STATION_TIME, "aqi", *POLLUTANTS, "changed IS NOT NULL AS refreshed")
 
 

@@ -24,7 +24,7 @@ _FLAGS = f"""
     ({each("(raw.@ IS NULL)::BIGINT", SENSORS, " + ")}) AS total_imputed_features,
     CASE WHEN raw.aqi IS NULL THEN 'invalid' ELSE 'valid' END AS data_quality"""
 
-JUDGED_PAYLOADS = """(
+CHECKED_PAYLOADS = """(
     SELECT *, CASE
         WHEN body IS NULL THEN 'no_response'
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
@@ -42,12 +42,12 @@ FEED_FLATTEN_SQL = f"""
                doc ->> '$.data.iaqi.t.v' AS temperature, doc ->> '$.data.iaqi.h.v' AS humidity,
                doc ->> '$.data.iaqi.p.v' AS pressure, doc ->> '$.data.iaqi.w.v' AS wind_speed,
                doc ->> '$.data.iaqi.dew.v' AS dew_point
-        FROM {JUDGED_PAYLOADS} WHERE reason IS NULL)"""
+        FROM {CHECKED_PAYLOADS} WHERE reason IS NULL)"""
 
 FEED_REJECTS_SQL = f"""
     SELECT payload_id, station_id, collected_at, reason,
            CASE WHEN json_type(doc, '$.data') = 'VARCHAR' THEN doc ->> '$.data' END AS message
-    FROM {JUDGED_PAYLOADS} WHERE reason IS NOT NULL"""
+    FROM {CHECKED_PAYLOADS} WHERE reason IS NOT NULL"""
 
 FEED_COLLECTION_AUDIT_SQL = f"""
     SELECT station_id, count(payload_id) - count(reason) AS collected, count(reason) AS failed,
@@ -56,7 +56,7 @@ FEED_COLLECTION_AUDIT_SQL = f"""
            100 * count(reason) / nullif(count(payload_id), 0) AS failed_pct,
            max(collected_at) FILTER (reason IS NULL) AS last_collected_at
     FROM (SELECT station_id FROM stations UNION SELECT station_id FROM feed_payloads) s
-    LEFT JOIN {JUDGED_PAYLOADS} USING (station_id) GROUP BY station_id"""
+    LEFT JOIN {CHECKED_PAYLOADS} USING (station_id) GROUP BY station_id"""
 
 FILLED_FEED = f"""(
     SELECT station_id, datetime, payload_id, coalesce(aqi, -1) AS aqi,

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators.enrichment import enrich
 from airshed.operators.profiling import correlations, distributions, headline, patterns, quality
 from airshed.plans.profiling import check_status, profile_table
 from airshed.sources.inputs import on_all_cores, read_table
@@ -22,8 +21,8 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's rows, and the columns by type and family that its enriched readings have."""
-    return quality.overview(enrich(read_table(spark, data_dir, "readings")))
+    """Each station's rows, and the table's columns by type and by family."""
+    return quality.overview(read_table(spark, data_dir, "readings"))
 
 
 def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:

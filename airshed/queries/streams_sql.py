@@ -1,7 +1,7 @@
 """What the streams end with, stated in DuckDB SQL over the whole tables."""
 
 from airshed.queries.features_sql import CURRENT_CONDITIONS_SQL, LAG_AND_CHANGE_FEATURES_SQL, ROLLING_FEATURES_SQL
-from airshed.queries.ingest_sql import FILLED_FEED, JUDGED_PAYLOADS
+from airshed.queries.ingest_sql import FILLED_FEED, CHECKED_PAYLOADS
 from airshed.queries.profiling_sql import TRAINING_READINESS_SQL, VALID_READINGS
 from airshed.queries.shared_sql import DISTINCT_READINGS, each
 from airshed.schemas import IMPUTED_FLAGS
@@ -11,7 +11,7 @@ STREAM_FEED_INGEST_SQL = f"SELECT * EXCLUDE ({each('@', IMPUTED_FLAGS)}) FROM {F
 STREAM_DAILY_COLLECTION_SQL = f"""
     SELECT station_id, collected_at::DATE AS poll_date, count(*) - count(reason) AS collected,
            count(reason) AS failed, max(collected_at) FILTER (reason IS NULL) AS last_collected_at
-    FROM {JUDGED_PAYLOADS} GROUP BY station_id, poll_date"""
+    FROM {CHECKED_PAYLOADS} GROUP BY station_id, poll_date"""
 
 STREAM_TRAINING_READINESS_SQL = f"""
     SELECT station_id, n_rows, valid_rows, mean_aqi, last_time, usable_rows, status

@@ -90,7 +90,7 @@ class ModelRegistry:
         versioned = (
             Series.of(new, _LINEAGE, ["trained_at", "run_id"])
             .numbered()
-            .with_attributes(aggregate(known, _LINEAGE, {"last_version": "max(model_version)"}))
+            .join(aggregate(known, _LINEAGE, {"last_version": "max(model_version)"}))
             .with_columns({"model_version": f"coalesce(last_version, 0) + {POSITION} + 1"})
         )
         (last_id,) = known.selectExpr("coalesce(max(entry_id), 0)").first()

@@ -13,8 +13,7 @@ from airshed.operators.features import LAGS, lag_windows
 from airshed.operators.frames import NEWEST_FIRST, aggregate, distinct_readings, top_rows
 from airshed.operators.profiling.quality import coverage, with_readiness
 from airshed.operators.rolling import STATISTICS
-from airshed.operators.series import Series, rolling
-from airshed.operators.skew import of_stations
+from airshed.operators.series import Series, join_stations, rolling
 from airshed.schemas import READING_KEY, STATION, typed
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.scratch import stage
@@ -63,7 +62,7 @@ def keep_readiness(readings: DataFrame, workspace: Workspace, progress: Progress
 def _revised_features(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The features of the ``arrived`` readings, and of the stored ones whose windows now include one."""
     since = aggregate(arrived, STATION, {"since": "min(datetime)"})
-    history = of_stations(stored.selectExpr(*READING_KEY, "aqi", "false AS is_new"), since)
+    history = join_stations(stored.selectExpr(*READING_KEY, "aqi", "false AS is_new"), since)
     lead_in = top_rows(history.where("datetime < since"), STATION, NEWEST_FIRST, _REACH)
     affected = history.where("datetime >= since").unionByName(lead_in.drop("place")).drop("since")
     merged = Series.of(stage(affected.unionByName(arrived.selectExpr("*", "true AS is_new"))))
@@ -97,7 +96,7 @@ def keep_conditions(
 
     def refresh(batch: DataFrame) -> None:
         touched = history.upsert(distinct_readings(batch)).select(*STATION).distinct()
-        known = of_stations(history.read(), touched)
+        known = join_stations(history.read(), touched)
         conditions_table(workspace).replace(touched, latest_conditions(clean(known, clock())))
 
     return progress.start(readings, refresh)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from airshed.operators.enrichment import enrich
 from airshed.operators.profiling import quality
 from airshed.plans.profiling import check_status, profile_table
 from airshed.queries import profiling
@@ -72,11 +73,16 @@ def test_the_status_job_takes_the_interval_and_reports_missing_values(spark, wor
     assert (missing["column_name"], missing["null_pct"]) == ("o3", 4)
 
 
-def test_the_overview_counts_columns_by_family(spark, odd_tables):
-    overview = profiling.data_overview(spark, odd_tables).where("station_id = 'copies'").collect()
-    amounts = {row.item: row.amount for row in overview}
-    assert [amounts[item] for item in ("rows", "pollutant", "weather", "temporal", "engineered")] == [90, 7, 5, 7, 4]
-    assert sum(row.amount for row in overview if row.section == "type") == amounts["columns"]
+def test_the_overview_counts_rows_and_columns_by_type(spark, odd_tables):
+    overview = profiling.data_overview(spark, odd_tables).where("station_id = 'copies'")
+    amounts = dict(overview.select("item", "amount").collect())
+    assert [amounts[item] for item in ("rows", "columns", "numeric_columns", "double")] == [90, 18, 15, 14]
+
+
+def test_the_overview_finds_every_family_in_enriched_readings(spark):
+    families = quality.overview(enrich(frame(spark, series(aqi=[80])))).where("section = 'family'")
+    expected = {"pollutant": 7, "weather": 5, "temporal": 7, "engineered": 4}
+    assert dict(families.select("item", "amount").collect()) == expected
 
 
 def test_an_empty_feature_table_is_profiled_with_a_warning(workspace, caplog):

@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 
 from airshed.operators import skew
+from airshed.operators.frames import small_table
 from airshed.operators.ranks import LENGTH, POSITION, Quantiles, exact_quantiles
 from airshed.operators.rolling import STATISTICS, rolling_steps
-from airshed.operators.series import Series, lag, lead
+from airshed.operators.series import Series, join_stations, lag, lead
 from airshed.settings import MAX_SERIES_ROWS
+from tests.comparison import assert_same_rows
 
 SIZES = {"hot": 900, "at the limit": 80, "just over": 81, "single": 1}
 
@@ -91,8 +93,19 @@ def test_exact_quantiles_interpolate_however_many_values_there_are(rows, table,
 
 
 def test_statistics_of_very_many_long_series_are_joined_without_a_broadcast(series, table, configure, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     described = Series.of(series.rows(), ["key"], ["step"]).settled().with_aggregates({"mean": "avg(x)"})
     assert "Broadcast" not in described.long._jdf.queryExecution().executedPlan().toString()
     np.testing.assert_allclose(in_order(described)["mean"], table.groupby("key").x.transform("mean"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_station_lookup_too_large_to_broadcast_gives_the_same_rows(spark, rows, configure, monkeypatch, how):
+    configure(MAX_SERIES_ROWS.name, 80)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10)
+    readings = rows.selectExpr("key AS station_id", "step AS reading_id")
+    lookup = small_table(spark, [("hot", 1), ("single", 2), ("unknown", 3)], "station_id STRING, code INT")
+    assert not skew.is_small(lookup)
+    assert_same_rows(join_stations(readings, lookup, how), readings.join(lookup, "station_id", how))
