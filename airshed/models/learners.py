@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from airshed.models.trees import Growth, bin_features, grow_tree, walk_tree
+from airshed.models.trees import Growth, bin_features, grow_trees, sum_leaves
 
 TREES_PER_TASK = 25
+# The trees of a small forest are grown together until they draw about this many rows.
+ROWS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -36,16 +38,17 @@ class Forest:
         return max(self.n_trees, n_tasks)
 
     def grow(self, features: np.ndarray, label: np.ndarray, task: int, n_tasks: int) -> Iterator[np.ndarray]:
-        """Every ``n_tasks``-th tree, each from its own bootstrap of the rows."""
+        """This task's share of the trees, in batches, each tree from its own bootstrap of the rows."""
         n_rows, width = features.shape
         tried = {"all": width, "onethird": width / 3, "sqrt": math.sqrt(width), "log2": math.log2(width)}
         n_candidates = max(1, math.ceil(tried[self.features_per_split]))
         growth = Growth(self.max_depth, n_candidates, self.min_split_rows, self.min_leaf_rows)
         bins, cuts = bin_features(features)
-        for tree_no in range(task, self.members(n_tasks), n_tasks):
-            random = np.random.default_rng([self.seed, tree_no])
-            drawn = np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows)
-            yield grow_tree(bins, cuts, label, drawn, growth, random)
+        random = np.random.default_rng([self.seed, task, n_tasks])
+        n_trees, batch_size = len(range(task, self.members(n_tasks), n_tasks)), max(1, ROWS_PER_BATCH // n_rows)
+        for done in range(0, n_trees, batch_size):
+            draws = random.multinomial(n_rows, np.full(n_rows, 1 / n_rows), min(batch_size, n_trees - done))
+            yield grow_trees(bins, cuts, label, draws, growth, random)
 
 
 @dataclass(frozen=True)
@@ -84,10 +87,10 @@ class Boosting:
         for step in range(self.n_rounds):
             drawn = random.permutation(len(label)) < self.row_share * len(label)
             columns = np.sort(random.permutation(len(bins))[:n_candidates])
-            tree = grow_tree(bins[columns], cuts[columns], residual, drawn, growth, random)
+            tree = grow_trees(bins[columns], cuts[columns], residual, drawn[np.newaxis], growth, random)
             tree["feature"] = columns[tree["feature"]]
             tree["value"] *= self.learning_rate
-            residual -= walk_tree(tree, features)
+            residual -= sum_leaves(tree, features)
             if step == 0:
                 tree["value"] += label.mean()
             yield tree

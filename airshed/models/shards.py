@@ -17,7 +17,7 @@ from airshed.functions.values import array_of, literal
 from airshed.models import learners as learners_module
 from airshed.models import trees as trees_module
 from airshed.models.learners import Learner
-from airshed.models.trees import NODE, feature_matrix, walk_tree
+from airshed.models.trees import NODE, feature_matrix, sum_leaves
 from airshed.operators.frames import schema_text, task_count, with_columns
 from airshed.operators.skew import CrowdedKeys
 from airshed.schemas import READING_KEY
@@ -67,9 +67,9 @@ class Shards:
         return with_columns(counted, {"shard": f"pmod({_SAMPLE_HASH}, n_shards)"})
 
     def grow_trees(self, learners: Mapping[str, Learner], max_shards: int) -> DataFrame:
-        """One row per tree of each group that has at most ``max_shards``.
+        """One row per batch of trees of each group that has at most ``max_shards``.
 
-        A row holds ``by``, ``model_name``, ``tree_no``, the model's ``members`` and the tree's ``nodes``.
+        A row holds ``by``, ``model_name``, ``batch_no``, the model's ``members`` and the trees' ``nodes``.
         Where a learner has work for more tasks than there are shards, a shard goes to several.
         """
         model = [*self.by, "model_name"]
@@ -92,28 +92,28 @@ class Shards:
             return pa.table(
                 {
                     **{column: pa.repeat(shard[column][0], len(grown)) for column in model},
-                    "tree_no": task + n_tasks * np.arange(len(grown)),
+                    "batch_no": task + n_tasks * np.arange(len(grown)),
                     "members": np.full(len(grown), learner.members(n_tasks)),
                     "nodes": [tree.tobytes() for tree in grown],
                 }
             )
 
-        schema = f"{schema_text(tasks.select(*model))}, tree_no BIGINT, members BIGINT, nodes BINARY"
+        schema = f"{schema_text(tasks.select(*model))}, batch_no BIGINT, members BIGINT, nodes BINARY"
         return _one_task_each(tasks, model, "task", PARTITIONS_PER_CORE["grow"]).applyInArrow(grow, schema)
 
     def walk_trees(self, trees: DataFrame, names: Sequence[str]) -> DataFrame:
         """Each sample once for each of ``names`` that has trees for its group, with the ``predicted`` value."""
         rows = with_columns(self._dealt(), {"model_name": f"explode({array_of(names)})"})
         every_shard = {"shard": "explode(sequence(0, n_shards - 1))"}
-        copies = with_columns(self._with_shard_count(trees, ["tree_no"]), every_shard)
+        copies = with_columns(self._with_shard_count(trees, ["batch_no"]), every_shard)
         answer = rows.drop("features", "n_shards", "shard")
         kept = answer.columns
 
         def walk(shard: pa.Table, model: pa.Table) -> pa.Table:
             if not len(shard) or not len(model):
                 return shard.select(kept).slice(0, 0).append_column("predicted", pa.array([], pa.float64()))
-            features, ordered = feature_matrix(shard), model.sort_by("tree_no")["nodes"]
-            total = sum(walk_tree(np.frombuffer(nodes.as_buffer(), NODE), features) for nodes in ordered)
+            features, ordered = feature_matrix(shard), model.sort_by("batch_no")["nodes"]
+            total = sum(sum_leaves(np.frombuffer(nodes.as_buffer(), NODE), features) for nodes in ordered)
             return shard.select(kept).append_column("predicted", pa.array(total / model["members"][0].as_py()))
 
         shards, models = (

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from airshed.functions.values import Literal, finite, literal
 from airshed.schemas import COORDINATES, MEASURES, READING_KEY
@@ -41,8 +41,9 @@ def schema_text(rows: DataFrame) -> str:
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Literal]], schema: str) -> DataFrame:
     """A table of a few literal rows, or of none. Unlike ``createDataFrame`` it starts no Python worker."""
-    structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)
-    return spark.sql(f"SELECT inline(CAST(array({structs}) AS ARRAY<STRUCT<{schema}>>))")
+    declared = StructType.fromDDL(schema)
+    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows or [[None] * len(declared)])
+    return spark.sql(f"VALUES {values} AS literals({', '.join(declared.names)})").limit(len(rows)).to(declared)
 
 
 def present(names: Sequence[str], columns: Sequence[str]) -> list[str]:

@@ -9,6 +9,7 @@ from airshed.models.archive import load_model
 from airshed.models.ensembles import Ensembles
 from airshed.models.learners import Boosting, Forest
 from airshed.models.samples import stage_sensor_samples
+from airshed.models.trees import NODE, count_trees
 from airshed.operators.datasets import TEST, TRAIN
 from airshed.operators.metrics import score_predictions
 from airshed.queries import modelling
@@ -44,8 +45,9 @@ def test_sharded_models_keep_their_size_and_do_not_depend_on_the_partitioning(sp
     configure(SHARD_ROWS.name, 60)
     n_shards = -(-samples.where(TRAIN).count() // 60)
     Ensembles.fit(samples.where(TRAIN), SMALL_LEARNERS, folder=folder)
-    trees = spark.read.parquet((folder / "trees").path).groupBy("model_name").count()
-    assert dict(trees.collect()) == {"forest": max(12, n_shards), "boosting": 4 * n_shards}
+    saved = to_pandas(spark.read.parquet((folder / "trees").path))
+    n_trees = saved.nodes.map(lambda nodes: count_trees(np.frombuffer(nodes, NODE))).groupby(saved.model_name).sum()
+    assert n_trees.to_dict() == {"forest": max(12, n_shards), "boosting": 4 * n_shards}
 
     predictions = load_model(folder).predict(samples.where(TEST)).toArrow()
     reshuffled = Ensembles.fit(samples.where(TRAIN).repartition(5), SMALL_LEARNERS)

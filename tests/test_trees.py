@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from airshed.models.convolution import Convolution
 from airshed.models.learners import Boosting, Forest
 from airshed.models.network import Schedule, run_epochs
-from airshed.models.trees import Growth, bin_features, grow_tree, walk_tree
+from airshed.models.trees import Growth, bin_features, grow_trees, sum_leaves
 from airshed.models.tuning import SEARCH_SPACES, propose
 from tests.comparison import r_squared
 
@@ -16,8 +16,8 @@ ROWS = st.lists(st.tuples(st.integers(0, 5), st.integers(-3, 3), st.integers(0,
 
 
 def fitted_values(features: np.ndarray, target: np.ndarray, growth: Growth) -> np.ndarray:
-    tree = grow_tree(*bin_features(features), target, np.ones(len(target)), growth, np.random.default_rng(0))
-    return walk_tree(tree, features)
+    tree = grow_trees(*bin_features(features), target, np.ones((1, len(target))), growth, np.random.default_rng(0))
+    return sum_leaves(tree, features)
 
 
 @given(ROWS, st.integers(1, 4))
@@ -38,6 +38,17 @@ def test_a_deep_tree_reproduces_distinct_rows_unless_a_limit_stops_it():
         np.testing.assert_array_equal(fitted_values(features, target, limited), np.repeat([1.5, 5.5], 4))
 
 
+def test_trees_grown_together_equal_trees_grown_alone():
+    random = np.random.default_rng(0)
+    features, target = random.normal(size=(60, 1)).astype(np.float32), random.normal(size=60)
+
+    def summed(draws: np.ndarray) -> np.ndarray:
+        return sum_leaves(grow_trees(*bin_features(features), target, draws, Growth(4, 1), random), features)
+
+    draws = random.poisson(1, (5, 60))
+    np.testing.assert_allclose(summed(draws), sum(summed(one[np.newaxis]) for one in draws))
+
+
 def test_penalties_shrink_a_leaf():
     fitted = fitted_values(np.zeros((3, 1), np.float32), np.full(3, -3.0), Growth(2, 1, l1=1, l2=1))
     np.testing.assert_array_equal(fitted, [-2] * 3)
@@ -48,7 +59,7 @@ def test_ensembles_learn_an_interaction(learner):
     features = np.random.default_rng(0).uniform(-1, 1, (2000, 4)).astype(np.float32)
     label = 100 + 50.0 * np.abs(features[:, 0].astype(float)) * (features[:, 1] > 0)
     trees = list(learner.grow(features[:1500], label[:1500], task=0, n_tasks=1))
-    predicted = sum(walk_tree(tree, features[1500:]) for tree in trees) / learner.members(1)
+    predicted = sum(sum_leaves(tree, features[1500:]) for tree in trees) / learner.members(1)
     assert r_squared(label[1500:], predicted) > 0.95
 
 
