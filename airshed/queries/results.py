@@ -11,7 +11,7 @@ from airshed.operators.frames import NEWEST_FIRST, distinct_readings, first_row,
 from airshed.plans.publishing import export_results, register_runs, show_forecasts
 from airshed.queries import SNAPSHOT_TIME
 from airshed.schemas import FOLD_SCORES, SENSORS, STATION
-from airshed.sources.documents import FORECASTS, parse_documents
+from airshed.sources.documents import unnest_documents
 from airshed.sources.inputs import read_table
 from airshed.sources.registry import best_entries, metric
 from airshed.workspace import Workspace
@@ -52,12 +52,9 @@ def results_export(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     scores, runs = read_table(spark, data_dir, "model_scores"), read_table(spark, data_dir, "training_runs")
     export_results(scores, runs, workspace)
-    models = parse_documents(workspace.documents.read()).selectExpr("*", "inline(content.model_comparison)")
-    days = (
-        f"get(filter(content.{FORECASTS}[model_name], entry -> entry.day = {day}), 0).aqi AS day_{day}_aqi"
-        for day in range(1, forecasting.FORECAST_DAYS + 1)
-    )
-    standing = ("published_at AS generated_at", "rank AS model_rank", "performance", "content.best_model")
+    models = unnest_documents(workspace.documents.read(), forecasting.FORECAST_DAYS)
+    standing = ("published_at AS generated_at", "rank AS model_rank", "performance", "best_model")
+    days = (name for name in models.columns if name.startswith("day_"))
     return models.selectExpr(*_RUN_MODEL, *STATION, *standing, "rmse", "mae", "r2_score", *FOLD_SCORES, *days)
 
 

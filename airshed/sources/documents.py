@@ -20,43 +20,56 @@ CONTENT_SCHEMA = (
     "best_model STRING, "
     f"{FORECASTS} MAP<STRING, ARRAY<STRUCT<day INT, date STRING, aqi DOUBLE, category STRING>>>"
 )
+_CONTENT = f"from_json(body, '{CONTENT_SCHEMA}')"
 _HEADER_SCHEMA = "run_id BIGINT, station_id STRING, timestamp TIMESTAMP_NTZ"
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add whether each ``body`` is ``readable`` and its typed ``content``. Maps keep the document's order."""
     checked = with_columns(documents, {"parsed": parse_strictly("body")})
-    content = {"readable": is_json_object("body", "parsed"), "content": f"from_json(body, '{CONTENT_SCHEMA}')"}
-    return with_columns(checked, content).drop("parsed")
+    return with_columns(checked, {"readable": is_json_object("body", "parsed"), "content": _CONTENT}).drop("parsed")
 
 
-def compose_documents(runs: DataFrame, leaderboard: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One document for each row of ``runs`` (run, station, ``trained_at``) that has a leaderboard.
-
-    ``forecasts`` has the ``aqi`` per run, station, ``model_name``, ``forecast_day`` and ``forecast_date``.
-    They are listed by rank, so a reader that falls back on the first gets the best model that has one.
-    """
+def _nest_leaderboard(leaderboard: DataFrame) -> DataFrame:
     measured = {"rmse": "rmse", "mae": "mae", "r2_score": "r2", **{name: name for name in FOLD_SCORES}}
     scores = ", ".join(f"{finite(column)} AS {name}" for name, column in measured.items())
     entry = f"struct(model_rank AS rank, model_name, {scores}, performance)"
-    comparisons = aggregate(leaderboard, ["run_id"], {"model_comparison": f"sort_array(collect_list({entry}))"})
+    return aggregate(leaderboard, ["run_id"], {"model_comparison": f"sort_array(collect_list({entry}))"})
+
 
+def _nest_forecasts(forecasts: DataFrame) -> DataFrame:
     day = f"struct(forecast_day AS day, string(forecast_date) AS date, aqi, {band_name('aqi')} AS category)"
-    per_model = aggregate(forecasts, [*DOCUMENT_KEY, "model_name"], {"days": f"sort_array(collect_list({day}))"})
-    by_name = {"by_name": "map_from_entries(collect_list(struct(model_name, days)))"}
-    predictions = aggregate(per_model, DOCUMENT_KEY, by_name)
+    model = [*DOCUMENT_KEY, "model_rank", "model_name"]
+    per_model = aggregate(forecasts, model, {"days": f"sort_array(collect_list({day}))"})
+    ranked = "sort_array(collect_list(struct(model_rank, struct(model_name, days) AS entry)))"
+    return aggregate(per_model, DOCUMENT_KEY, {FORECASTS: f"map_from_entries({ranked}.entry)"})
+
 
-    forecasters = "filter(model_comparison.model_name, name -> map_contains_key(by_name, name))"
-    whole = runs.join(predictions, DOCUMENT_KEY, "left").join(comparisons, "run_id")
+def compose_documents(runs: DataFrame, leaderboard: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """One document for each row of ``runs`` (run, station, ``trained_at``) that has a leaderboard.
+
+    ``forecasts`` has an ``aqi`` and its ``forecast_date`` per run, station, ranked model and ``forecast_day``.
+    They are listed by rank, so a reader that falls back on the first gets the best model that has one.
+    """
+    whole = runs.join(_nest_forecasts(forecasts), DOCUMENT_KEY, "left").join(_nest_leaderboard(leaderboard), "run_id")
     return whole.selectExpr(
         *DOCUMENT_KEY,
         "replace(string(trained_at), ' ', 'T') AS timestamp",
         "model_comparison",
         "model_comparison[0].model_name AS best_model",
-        f"map_from_entries(transform({forecasters}, name -> struct(name, by_name[name]))) AS {FORECASTS}",
+        f"coalesce({FORECASTS}, map()) AS {FORECASTS}",
     )
 
 
+def unnest_documents(documents: DataFrame, days: int) -> DataFrame:
+    """One row per document and model: its entry in the comparison, and ``day_<n>_aqi`` from its forecast."""
+    parsed = with_columns(documents, {"content": _CONTENT})
+    models = parsed.selectExpr(*DOCUMENT_KEY, "published_at", "content.best_model", "inline(content.model_comparison)")
+    forecasts = parsed.selectExpr(*DOCUMENT_KEY, f"explode(content.{FORECASTS}) AS (model_name, entries)")
+    daily = {f"day_{day}_aqi": f"get(filter(entries, e -> e.day = {day}), 0).aqi" for day in range(1, days + 1)}
+    return models.join(with_columns(forecasts, daily).drop("entries"), [*DOCUMENT_KEY, "model_name"], "left")
+
+
 @dataclass(frozen=True)
 class DocumentArchive:
     """Published documents, one per line, below ``folder``. Fields without a value are left out."""

@@ -9,8 +9,11 @@ from airshed.operators import forecasting
 from airshed.operators.frames import small_table
 from airshed.operators.ranking import rank_for_publication, rank_models
 from airshed.plans.publishing import export_results, register_runs, show_forecasts
+from airshed.queries.results import results_export
+from airshed.queries.results_sql import RESULTS_EXPORT_SQL
 from airshed.sources.registry import metric
-from tests.builders import NOW, at, column, frame, only, reading
+from tests.builders import NOW, at, column, frame, only, reading, write_tables
+from tests.comparison import assert_same_rows, run_sql
 
 BY_DAY = ["station_id", "forecast_day"]
 
@@ -72,6 +75,13 @@ def test_a_run_is_published_once_and_the_dashboard_can_read_it(spark, workspace)
     assert sorted(shown.collect()) == [(1, "Tight", True, 1), (1, "Tight", True, 3)]
 
 
+def test_a_run_with_very_many_models_survives_the_trip_through_json(spark, tmp_path):
+    run = {"run_id": 1, "station_id": "a", "trained_at": NOW, "run_mode": "single", "horizon": 1}
+    models = [{"run_id": 1, "model_name": f"m{i}", "r2": i % 97 / 97, "day_outputs": [i]} for i in range(20_000)]
+    tables = write_tables(tmp_path, training_runs=[run], model_scores=models)
+    assert_same_rows(results_export(spark, tables), run_sql(RESULTS_EXPORT_SQL, tables))
+
+
 def test_unreadable_documents_are_reported(spark, workspace):
     documents = frame(spark, [{"run_id": 7, "station_id": "a", "published_at": NOW, "body": "{"}], "result_documents")
     assert show_forecasts(documents, workspace).count() == 0
