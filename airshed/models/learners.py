@@ -79,14 +79,14 @@ class Boosting:
 
     def grow(self, features: np.ndarray, label: np.ndarray, task: int, n_tasks: int) -> Iterator[np.ndarray]:
         """One tree per boosting step, each fitted to the error that is left. The first includes the mean."""
-        n_candidates = math.ceil(self.feature_share * features.shape[1])
-        growth = Growth(self.max_depth, n_candidates, min_gain=self.min_split_gain, l1=self.l1, l2=self.l2)
+        n_features = math.ceil(self.feature_share * features.shape[1])
+        growth = Growth(self.max_depth, n_features, min_gain=self.min_split_gain, l1=self.l1, l2=self.l2)
         bins, cuts = bin_features(features)
         random = np.random.default_rng([self.seed, task, n_tasks])
         residual = label - label.mean()
         for step in range(self.n_rounds):
             drawn = random.permutation(len(label)) < self.row_share * len(label)
-            columns = np.sort(random.permutation(len(bins))[:n_candidates])
+            columns = np.sort(random.permutation(len(bins))[:n_features])
             tree = grow_trees(bins[columns], cuts[columns], residual, drawn[np.newaxis], growth, random)
             tree["feature"] = columns[tree["feature"]]
             tree["value"] *= self.learning_rate

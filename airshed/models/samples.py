@@ -26,9 +26,7 @@ def to_samples(
 ) -> DataFrame:
     """One sample per labelled row and target. ``features`` is the expression of a float array."""
     labels = ", ".join(f"'{target.name}', {target.name}" for target in targets)
-    return rows.selectExpr(
-        *keep, f"{features} AS features", f"stack({len(targets)}, {labels}) AS (label_name, actual)"
-    )
+    return rows.selectExpr(*keep, f"{features} AS features", f"stack({len(targets)}, {labels}) AS (label_name, actual)")
 
 
 def stage_sensor_samples(readings: DataFrame) -> DataFrame:

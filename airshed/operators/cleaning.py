@@ -43,7 +43,7 @@ class CleaningRules:
     """The thresholds of cleaning.
 
     ``centred=False`` smooths without reading the next row. ``exact=False`` estimates medians and
-    percentiles with sketches, which spares long series a sort per statistic.
+    percentiles with sketches, whose size does not depend on how many distinct values a series has.
     """
 
     iqr_multiplier: float = IQR_MULTIPLIER
@@ -80,9 +80,7 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
     return aggregate(only_finite(rows), rows.columns, {"copies": "count(*)"})
 
 
-def _require_inside_fences(
-    series: Series, column: str, rules: CleaningRules, fill: Sequence[str] = ()
-) -> Series:
+def _require_inside_fences(series: Series, column: str, rules: CleaningRules, fill: Sequence[str] = ()) -> Series:
     """In the same pass over the same rows, nulls in the ``fill`` columns get their median."""
     medians = {f"{name}_median": Quantiles(_remaining(name), [0.5]) for name in fill}
     quartiles = Quantiles(_remaining(column), [0.25, 0.75])
@@ -114,9 +112,7 @@ def in_range(sensor: str, rules: CleaningRules = DEFAULT_RULES) -> str:
     return f"({sensor} >= {lowest} AND {sensor} <= {highest})"
 
 
-def remove_iqr_outliers(
-    series: Series, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
-) -> Series:
+def remove_iqr_outliers(series: Series, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES) -> Series:
     """For each column in turn, drop the rows outside the interquartile fences of those left."""
     series = _begin(series)
     for column in columns:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from airshed.functions.statistics import sample_deviation, varies
+from airshed.functions.statistics import pearson, sample_deviation, varies
 from airshed.functions.values import comparable, finite, graded, percent
 from airshed.operators.cleaning import DEFAULT_RULES, REMOVED_BY, STEPS, CleaningRules, in_range
 from airshed.operators.frames import aggregate, by_measure, only_finite, present, with_columns
@@ -38,7 +38,20 @@ def audit_cleaning(screened: DataFrame) -> DataFrame:
             "retention_pct": retention,
             "grade": graded(retention, ">", RETENTION_GRADES, "POOR"),
             **{f"aqi_{function}": f"{function}(IF({kept}, aqi, NULL))" for function in ("mean", "min", "max")},
-            "aqi_std": f"stddev_samp(IF({kept}, aqi, NULL))",
+        },
+    )
+
+
+def describe_cleaned(cleaned: DataFrame) -> DataFrame:
+    """Per station: the time that its cleaned rows span, and how closely their AQI follows fine particles."""
+    return aggregate(
+        cleaned,
+        STATION,
+        {
+            "first_time": "min(datetime)",
+            "last_time": "max(datetime)",
+            "aqi_std": sample_deviation("aqi"),
+            "pm25_corr": pearson("aqi", "pm25_raw"),
         },
     )
 

@@ -76,9 +76,7 @@ def with_labels(series: Series, targets: Sequence[Target]) -> Series:
     n_train = before_last_fifth(labelled)
     split = f"IF({POSITION} < {n_train}, 'train', IF({POSITION} < {labelled}, 'test', 'latest'))"
     labels = {target.name: lead(target.measure, target.rows_ahead) for target in targets}
-    return series.with_windows(labels).with_columns(
-        {"data_split": split, "sample_no": POSITION, "n_train": n_train}
-    )
+    return series.with_windows(labels).with_columns({"data_split": split, "sample_no": POSITION, "n_train": n_train})
 
 
 def sensor_samples(readings: DataFrame) -> Series:

@@ -88,9 +88,7 @@ def coverage(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_readiness(
-    covered: DataFrame, interval_hours: float = 1, horizon_days: int = HORIZON_DAYS
-) -> DataFrame:
+def with_readiness(covered: DataFrame, interval_hours: float = 1, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Add to :func:`coverage` whether a model of this horizon can be trained, and what to do if not."""
     per_day = rows_per_day(interval_hours)
     usable = f"greatest(valid_rows - {horizon_days * per_day}, 0)"

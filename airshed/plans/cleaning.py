@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from airshed.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, screen, smooth_survivors
-from airshed.operators.cleaning_reports import audit_cleaning, find_low_variance
+from airshed.operators.cleaning_reports import audit_cleaning, describe_cleaned, find_low_variance
 from airshed.operators.frames import numeric_columns
 from airshed.operators.series import join_stations
 from airshed.plans.ingest import apply_updates
-from airshed.schemas import STATION
+from airshed.schemas import COORDINATES, STATION
 from airshed.sources.feature_store import as_readings
 from airshed.sources.reports import report_run
 from airshed.workspace import Workspace
@@ -23,13 +23,18 @@ def clean_table(
 ) -> DataFrame:
     """Clean all stations into the workspace's cleaned table, and return that table.
 
-    Two reports go with it: the rows removed per step, and the columns that hardly vary, which are kept.
+    Reports say how many rows each step removed, what is left, and which columns hardly vary. Those are kept.
     """
     with screen(readings, now, rules).cached() as screened, report_run(workspace.reports / "cleaning") as report:
         cleaned = workspace.cleaned.replace_all(smooth_survivors(screened, rules).rows())
-        examined = numeric_columns(cleaned.drop("reading_id", "timestamp_unix"))
-        low_variance = find_low_variance(cleaned, [name for name in examined if name in readings.columns])
-        report.write({"audit": audit_cleaning(screened.rows()), "low_variance": low_variance})
+        examined = numeric_columns(readings.drop("reading_id", "timestamp_unix", *COORDINATES))
+        report.write(
+            {
+                "audit": audit_cleaning(screened.rows()),
+                "summary": describe_cleaned(cleaned),
+                "low_variance": find_low_variance(cleaned, examined),
+            }
+        )
     log.info("The cleaning reports are in %s.", report.folder.path)
     return cleaned
 

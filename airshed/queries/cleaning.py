@@ -46,7 +46,7 @@ def incremental_clean_refresh(spark: SparkSession, data_dir: str, now: datetime
 def cleaning_audit(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Per station, the rows that each cleaning step removes, and a grade for what is left."""
     screened = cleaning.screen(read_table(spark, data_dir, "readings"), now)
-    return cleaning_reports.audit_cleaning(screened.rows()).drop("aqi_std")
+    return cleaning_reports.audit_cleaning(screened.rows())
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -47,9 +47,7 @@ INPUT_TABLES = {
     "feed_payloads": "payload_id BIGINT, station_id STRING, collected_at TIMESTAMP_NTZ, body STRING",
     "history_files": "file_id BIGINT, station_id STRING, uploaded_at TIMESTAMP_NTZ, file_name STRING",
     "history_lines": "file_id BIGINT, line_no BIGINT, line_text STRING",
-    "training_runs": (
-        "run_id BIGINT, station_id STRING, trained_at TIMESTAMP_NTZ, run_mode STRING, horizon INT"
-    ),
+    "training_runs": ("run_id BIGINT, station_id STRING, trained_at TIMESTAMP_NTZ, run_mode STRING, horizon INT"),
     "holdout_predictions": (
         "prediction_id BIGINT, run_id BIGINT, model_name STRING, fold INT, label_name STRING, "
         "datetime TIMESTAMP_NTZ, actual DOUBLE, predicted DOUBLE"

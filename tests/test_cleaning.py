@@ -65,6 +65,7 @@ def test_the_job_reports_removed_rows_and_stuck_sensors(spark, workspace):
     (run,) = (workspace.reports / "cleaning").finished("run")
     audit = only(spark.read.parquet((run / "audit").path))
     assert (audit["repeated"], audit["invalid_aqi"], audit["retention_pct"], audit["grade"]) == (1, 1, 50, "POOR")
+    assert only(spark.read.parquet((run / "summary").path))["last_time"] == rows[1]["datetime"]
     stuck = column(spark.read.parquet((run / "low_variance").path), "measure", ["measure"])
     assert "pressure" in stuck and "humidity" not in stuck
 

@@ -5,12 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
+from airshed.models import network
 from airshed.models.archive import load_model
 from airshed.models.ensembles import Ensembles
 from airshed.models.learners import Boosting, Forest
 from airshed.models.samples import stage_sensor_samples
+from airshed.models.scaling import Scaler
+from airshed.models.sequences import Sequences
 from airshed.models.trees import NODE, count_trees
-from airshed.operators.datasets import TEST, TRAIN
+from airshed.operators.datasets import LABEL, TEST, TRAIN, next_aqi, sensor_samples
 from airshed.operators.metrics import score_predictions
 from airshed.queries import modelling
 from airshed.queries.datasets_sql import SEQUENCE_WINDOWS_SQL, STANDARD_SCALE_SQL
@@ -137,6 +140,23 @@ def test_sequence_models_beat_the_mean(spark, small_tables):
     assert len(epochs) == min(50, best.epoch + 10)
 
 
+def test_a_network_averaged_over_many_partitions_reports_its_true_error_and_reloads(
+    spark, small_tables, folder, monkeypatch
+):
+    monkeypatch.setattr(network, "MIN_PARTITION_ROWS", 100)
+    monkeypatch.setattr(network, "MAX_COLLECTED_SUMS", 3)
+    rows = sensor_samples(read_table(spark, small_tables, "readings")).rows()
+    sequences = Sequences.of(rows, Scaler.fit(rows.where(TRAIN), ["pm25", "o3"]), next_aqi())
+    train = sequences.split(TRAIN, LABEL)
+    fit = network.fit_network(train, sequences.shape, network.Schedule(max_epochs=2))
+    fit.model.save(folder)
+
+    (best,) = (epoch for epoch in fit.history if epoch.is_best)
+    scored = to_pandas(load_model(folder).predict(train))
+    reported = best.fit_mse * fit.n_fit + best.valid_mse * fit.n_valid
+    assert ((scored.actual - scored.predicted) ** 2).sum() == pytest.approx(reported)
+
+
 def test_a_saved_model_predicts_what_it_did_before_saving(spark, odd_tables, expected):
     found = to_pandas(modelling.saved_model_scoring(spark, odd_tables))
     np.testing.assert_array_equal(found.prediction, found.prediction_before_save)
