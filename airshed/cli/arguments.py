@@ -1,6 +1,6 @@
 """The subcommands and their options."""
 
-from argparse import ArgumentParser, BooleanOptionalAction
+from argparse import ArgumentParser, BooleanOptionalAction, RawDescriptionHelpFormatter
 from datetime import datetime
 
 from airshed.cli import commands
@@ -90,7 +90,10 @@ def _stream(parser: ArgumentParser) -> None:
 
 
 def _query(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    queries = all_queries()
+    parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    parser.epilog = "\n".join(f"{name:27}{query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    parser.formatter_class = RawDescriptionHelpFormatter
 
 
 # Each subcommand's function, then the groups of options that it takes.

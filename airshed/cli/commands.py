@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.models.options import TrainingOptions
 from airshed.operators import dashboard
 from airshed.operators.cleaning import CleaningRules, clean
+from airshed.operators.frames import small_table
 from airshed.operators.profiling.quality import HORIZON_DAYS
 from airshed.plans import ingest
 from airshed.plans.cleaning import clean_table, refresh_cleaned
@@ -17,6 +18,7 @@ from airshed.plans.publishing import show_forecasts
 from airshed.plans.scoring import fit_sensor_model, samples_with_stand_ins
 from airshed.plans.training import train
 from airshed.queries.catalog import all_queries
+from airshed.schemas import FEATURE_TABLE
 from airshed.sources.feature_store import as_readings
 from airshed.sources.history import audit_batches, parse_histories, read_history_lines
 from airshed.sources.inputs import read_input, read_table
@@ -44,7 +46,8 @@ def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.readings:
         return read_input(spark, "readings", args.readings, args.format)
-    return as_readings(_workspace(spark, args).features.read(), args.with_derived)
+    stored = _workspace(spark, args).store.read(args.table, args.table_version)
+    return as_readings(small_table(spark, [], FEATURE_TABLE) if stored is None else stored, args.with_derived)
 
 
 def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -1,5 +1,6 @@
 """A light model that predicts the next AQI from a single reading, for scoring data as it arrives."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from airshed.operators.imputation import impute_with_stand_ins
 from airshed.schemas import MEASURES, SENSORS
 from airshed.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 SENSOR_MODEL = "SensorForest"
 # Small enough to be scored inside the JVM, row by row, with no shuffle.
 SENSOR_FOREST = Forest(n_trees=20, max_depth=8, min_leaf_rows=5)
@@ -24,6 +27,7 @@ def fit_sensor_model(samples: DataFrame, archive: ModelArchive, now: datetime) -
     """Fit to samples of the eleven sensors and save the model as a new run. None if there are no samples."""
     n_samples = samples.count()
     if not n_samples:
+        log.warning("There are no labelled readings to fit the sensor model on.")
         return None
     model = MllibModel.fit(SENSOR_MODEL, tree_estimator(SENSOR_FOREST, n_samples), samples)
     run = archive.new_run(now)

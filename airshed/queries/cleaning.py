@@ -29,7 +29,7 @@ def clean_readings(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
 
 
 def approx_clean_readings(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Like :func:`clean_readings`, with medians and percentiles estimated by sketches."""
+    """Run the cleaning job with medians and percentiles estimated by sketches, and return the cleaned table."""
     rules = cleaning.CleaningRules(exact=False)
     return clean_table(read_table(spark, data_dir, "readings"), Workspace.scratch(spark), now, rules)
 

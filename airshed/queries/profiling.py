@@ -56,7 +56,7 @@ def outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`outlier_profile`, from estimated quartiles, which it also returns."""
+    """The estimated quartiles of five measures at each station, their fences and the values beyond them."""
     return distributions.count_outliers(read_table(spark, data_dir, "readings"), exact=False).drop("outlier_pct")
 
 

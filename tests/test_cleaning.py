@@ -85,3 +85,10 @@ def test_estimated_quantiles_keep_nearly_the_same_rows(spark, medium_tables):
     kept, expected = set(estimated["reading_id"].to_pylist()), set(exact["reading_id"].to_pylist())
     assert estimated.column_names == exact.column_names and len(kept) == len(estimated)
     assert len(kept & expected) / len(kept | expected) == pytest.approx(1, abs=0.02)
+
+
+def test_estimated_quantiles_still_remove_odd_rows(spark):
+    good = series(aqi=[80] * 40)
+    odd = [good[0], reading(50, aqi=400), reading(51, pm25=NAN), reading(0, "blank", aqi=None)]
+    cleaned = cleaning.clean(frame(spark, good + odd), NOW, CleaningRules(exact=False)).rows()
+    assert column(cleaned, "reading_id") == [row["reading_id"] for row in good]

@@ -1,12 +1,16 @@
 """Splits, folds, sequences and scaling on series small enough to work out by hand."""
 
+import pytest
+
 from airshed.models.scaling import Scaler
 from airshed.operators import datasets
 from airshed.operators.ranks import LENGTH, POSITION
 from airshed.operators.selection import score_features, selected_names
 from airshed.operators.series import Series
 from airshed.queries.features import feature_catalog
+from airshed.queries.features_sql import ENGINEERED_FEATURES_SQL
 from tests.builders import column, frame, series
+from tests.comparison import run_sql
 
 
 def test_the_last_fifth_of_the_labelled_rows_is_held_out(spark):
@@ -54,10 +58,13 @@ def test_selection_skips_constants_and_keeps_the_column_order(spark):
     assert selected_names(scores, features) == ["pm10", "pm25"]
 
 
-def test_the_catalog_groups_features_by_name(spark, small_tables):
-    catalog = {row.feature: row for row in feature_catalog(spark, small_tables).collect()}
+def test_the_catalog_groups_features_by_name_and_gives_their_ranges(spark, odd_tables):
+    catalog = {row.feature: row for row in feature_catalog(spark, odd_tables).collect()}
     assert len(catalog) == 184 and not {"aqi", "hour", "month", "reading_id"} & set(catalog)
     assert sum("lag" in row.feature_groups for row in catalog.values()) == 30
     assert catalog["co_rolling_mean_3"].feature_groups == "rolling,interaction"
     assert catalog["hour_sin"].is_engineered and not catalog["pm25_raw"].is_engineered
-    assert (catalog["is_night"].min_value, catalog["is_night"].max_value) == (0, 1)
+    engineered = run_sql(ENGINEERED_FEATURES_SQL, odd_tables).to_pandas()
+    for name, row in catalog.items():
+        expected = engineered[name].agg(["count", "mean", "min", "max"]).tolist()
+        assert [row.n_rows, row.mean_value, row.min_value, row.max_value] == pytest.approx(expected, abs=1e-7)

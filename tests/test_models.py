@@ -116,23 +116,23 @@ def test_most_stations_are_served_better_by_their_own_forest_than_by_their_mean(
 @pytest.mark.parametrize(
     ("query", "n_trials"), [(modelling.tune_random_forest, 15), (modelling.tune_boosted_trees, 20)]
 )
-def test_only_the_trial_with_the_lowest_error_is_tested(spark, small_tables, query, n_trials):
-    trials = to_pandas(query(spark, small_tables))
+def test_only_the_trial_with_the_lowest_error_is_tested(spark, odd_tables, query, n_trials):
+    trials = to_pandas(query(spark, odd_tables))
     assert trials.trial.tolist() == list(range(1, n_trials + 1))
     assert trials.is_best.tolist() == (trials.valid_rmse == trials.valid_rmse.min()).tolist()
     assert trials.test_r2.notna().equals(trials.is_best) and trials.test_r2.max() > 0.5
 
 
-def test_sequence_models_beat_the_mean(spark, small_tables):
-    windows = run_sql(SEQUENCE_WINDOWS_SQL, small_tables).to_pandas()
+def test_sequence_models_beat_the_mean(spark, odd_tables):
+    windows = run_sql(SEQUENCE_WINDOWS_SQL, odd_tables).to_pandas()
     train, test = windows[windows.data_split == "train"], windows[windows.data_split == "test"]
     baseline = np.sqrt(np.mean((test.label - train.label.mean()) ** 2))
 
-    ridge = to_pandas(modelling.sequence_regression(spark, small_tables))
+    ridge = to_pandas(modelling.sequence_regression(spark, odd_tables))
     assert labels_by_id(ridge) == labels_by_id(test)
     assert np.sqrt(np.mean((ridge.label - ridge.prediction) ** 2)) < baseline
 
-    epochs = to_pandas(modelling.sequence_early_stopping(spark, small_tables))
+    epochs = to_pandas(modelling.sequence_early_stopping(spark, odd_tables))
     (best,) = epochs[epochs.is_best].itertuples()
     n_valid = np.ceil(train.groupby("station_id").size() / 5).sum()
     assert (best.n_fit, best.n_valid) == (len(train) - n_valid, n_valid)
