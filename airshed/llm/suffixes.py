@@ -97,4 +97,5 @@ class SortedSuffixes:
 
     def window_hashes(self, rows: np.ndarray, lead: int) -> np.ndarray:
         """The hashes of the windows that start ``lead`` words before these suffixes."""
-        return hash_rows(np.hstack([self.left[rows, :lead], self.right[rows, : self.right.shape[1] - lead]]))
+        before, after = self.left[rows, :lead], self.right[rows, : self.right.shape[1] - lead]
+        return hash_rows(np.hstack([before[:, ::-1], after]))
