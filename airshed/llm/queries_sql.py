@@ -24,7 +24,7 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 2, 2)), first -> array_to_string(words[first:first + 3], ' ')
+        range(1, greatest(len(words) - 2, 2)), lambda i: array_to_string(words[i:i + 3], ' ')
     )) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
@@ -45,7 +45,7 @@ FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 EMBEDDING_DEDUP_SQL = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x != 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding) AND len(list_filter(embedding, lambda x: x != 0)) > 0
 ), links AS MATERIALIZED (
     SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id != b.vec_id
     WHERE list_cosine_similarity(a.vector, b.vector) >= 0.93
@@ -74,8 +74,8 @@ FROM keyed LEFT JOIN common USING (key) GROUP BY doc_id
 
 NEAREST_VECTORS_SQL = """
 WITH usable AS MATERIALIZED (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM usable q JOIN usable c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0
