@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.times import cyclical_encodings, period_flags
 from airshed.functions.values import finite, valid
-from airshed.operators import dashboard, forecasting, metrics, ranking
+from airshed.operators import dashboard, forecasting, metrics, ranking, verification
 from airshed.operators.frames import NEWEST_FIRST, distinct_readings, first_row, with_columns
 from airshed.plans.publishing import export_results, register_runs, show_forecasts
 from airshed.queries import SNAPSHOT_TIME
 from airshed.schemas import FOLD_SCORES, SENSORS, STATION
-from airshed.sources.documents import unnest_documents
+from airshed.sources.documents import forecast_entries, unnest_documents
 from airshed.sources.inputs import read_table
 from airshed.sources.registry import best_entries, metric
 from airshed.workspace import Workspace
@@ -117,3 +117,9 @@ def trend_adjusted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.adjust_logged_outputs(*tables).selectExpr(
         *_RUN_MODEL, "forecast_day", *STATION, "forecast_date", "trend", "aqi", "category"
     )
+
+
+def forecast_verification(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """How far the published forecasts were from what was then observed, per station, model and day ahead."""
+    forecasts = forecast_entries(read_table(spark, data_dir, "result_documents"), forecasting.FORECAST_DAYS)
+    return verification.verify_forecasts(forecasts, read_table(spark, data_dir, "readings"), now)

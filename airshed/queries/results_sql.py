@@ -1,6 +1,15 @@
 """What the queries on training results return, stated in DuckDB SQL."""
 
-from airshed.queries.shared_sql import NOW, PLAUSIBLE_READINGS, SERIES, STATION, calendar_features, category, each
+from airshed.queries.shared_sql import (
+    NOW,
+    PLAUSIBLE_READINGS,
+    SERIES,
+    STATION,
+    calendar_features,
+    category,
+    each,
+    last_writes,
+)
 from airshed.schemas import FOLD_SCORES, POLLUTANTS, WEATHER
 
 _SCORES = f"""(
@@ -137,3 +146,22 @@ TREND_ADJUSTED_FORECAST_SQL = f"""
            {category("aqi")} AS category
     FROM (SELECT *, unnest([1, 2, 3]) AS forecast_day FROM {_SCORES}) JOIN runs USING (run_id)
     WHERE isfinite(day_outputs[forecast_day])"""
+
+FORECAST_VERIFICATION_SQL = f"""
+    WITH lists AS (
+        SELECT station_id, unnest(json_keys(doc, {_FORECASTS})) AS model_name,
+               unnest(json_extract(doc, '$.predictions_next_3_days.*')) AS days
+        FROM {_DOCUMENTS}),
+    forecasts AS (
+        SELECT station_id, model_name, try_cast(entry ->> 'day' AS DOUBLE) AS day,
+               try_cast(entry ->> 'date' AS DATE) AS date, try_cast(entry ->> 'aqi' AS DOUBLE) AS aqi
+        FROM lists, unnest(json_extract(days, '$[*]')) entries(entry)
+        WHERE {each("json_type(entry, '$.@') IN ('BIGINT', 'UBIGINT', 'DOUBLE')", ("day", "aqi"), " AND ")}
+          AND day IN (1, 2, 3) AND date::VARCHAR = (entry ->> 'date') AND isfinite(aqi)),
+    observed AS (
+        SELECT station_id, datetime::DATE AS date, avg(aqi) AS actual FROM {last_writes("readings", "reading_id")}
+        WHERE aqi > 0 AND aqi < 500 AND datetime < {NOW} GROUP BY ALL)
+    SELECT station_id, model_name, day::INT AS forecast_day, count(*) AS n_forecasts, count(actual) AS n_verified,
+           avg(aqi - actual) AS bias, avg(abs(aqi - actual)) AS mae, sqrt(avg((aqi - actual) ** 2)) AS rmse,
+           avg(({category("aqi")} = {category("actual")})::INT) AS category_hit_rate
+    FROM forecasts LEFT JOIN observed USING (station_id, date) GROUP BY ALL"""

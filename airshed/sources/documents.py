@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from airshed.functions.air_quality import band_name
-from airshed.functions.json_text import is_json_object, parse_strictly
-from airshed.functions.values import finite
+from airshed.functions.json_text import is_json_object, json_field, json_number, with_parsed_json
+from airshed.functions.values import finite, is_finite
 from airshed.operators.frames import aggregate, with_columns
 from airshed.schemas import FOLD_SCORES, typed
 from airshed.sources.storage import Folder
@@ -21,15 +21,36 @@ CONTENT_SCHEMA = (
     f"{FORECASTS} MAP<STRING, ARRAY<STRUCT<day INT, date STRING, aqi DOUBLE, category STRING>>>"
 )
 _CONTENT = f"from_json(body, '{CONTENT_SCHEMA}')"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 _HEADER_SCHEMA = "run_id BIGINT, station_id STRING, timestamp TIMESTAMP_NTZ"
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add whether each ``body`` is ``readable`` and its typed ``content``. Maps keep the document's order."""
-    checked = with_columns(documents, {"parsed": parse_strictly("body")})
+    checked = with_parsed_json(documents, "body", "parsed")
     return with_columns(checked, {"readable": is_json_object("body", "parsed"), "content": _CONTENT}).drop("parsed")
 
 
+def forecast_entries(documents: DataFrame, days: int) -> DataFrame:
+    """Every forecast of every distinct, readable document: station, model, day, ``forecast_date`` and ``aqi``.
+
+    An entry is skipped unless its day is from 1 to ``days``, its date is valid and its AQI is a finite number.
+    """
+    readable = with_parsed_json(documents, "body", "parsed").where(is_json_object("body", "parsed"))
+    by_model = json_field("parsed", FORECASTS, "MAP<STRING, ARRAY<VARIANT>>")
+    models = readable.selectExpr(*DOCUMENT_KEY, f"explode({by_model}) AS (model_name, entries)")
+    entries = models.selectExpr(*DOCUMENT_KEY, "model_name", "posexplode(entries) AS (entry_no, entry)")
+    date = "try_variant_get(entry, '$.date', 'string')"
+    fields = {
+        "forecast_day": json_number("entry", "day"),
+        "forecast_date": f"try_cast(IF({date} RLIKE '{_ISO_DATE}', {date}, NULL) AS DATE)",
+        "aqi": json_number("entry", "aqi"),
+    }
+    usable = f"array_contains(sequence(1, {days}), forecast_day) AND forecast_date IS NOT NULL AND {is_finite('aqi')}"
+    forecasts = with_columns(entries, fields).drop("entry").where(usable).distinct()
+    return forecasts.selectExpr("station_id", "model_name", "int(forecast_day)", "forecast_date", "aqi")
+
+
 def _nest_leaderboard(leaderboard: DataFrame) -> DataFrame:
     measured = {"rmse": "rmse", "mae": "mae", "r2_score": "r2", **{name: name for name in FOLD_SCORES}}
     scores = ", ".join(f"{finite(column)} AS {name}" for name, column in measured.items())

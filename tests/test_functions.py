@@ -78,5 +78,5 @@ def test_a_json_object_must_be_whole_and_alone(spark):
     # The broken texts are made up for the test.
     objects, others = ["{}", ' {"a": [1]}\n'], [None, "", "[{}]", '{"a": 1', "{} x", "{},{}", "{}]", "{'a': 1}"]
     texts = small_table(spark, [(text,) for text in objects + others], "x STRING")
-    parsed = texts.selectExpr("x", f"{json_text.parse_strictly('x')} AS parsed")
+    parsed = json_text.with_parsed_json(texts, "x", "parsed")
     assert parsed.selectExpr(json_text.is_json_object("x", "parsed")).collect() == [(True,)] * 2 + [(False,)] * 8
