@@ -75,6 +75,12 @@ def all_of(conditions: Iterable[str]) -> str:
     return " AND ".join(f"({condition})" for condition in conditions) or "true"
 
 
+def one_of(value: str, choices: Iterable[Literal]) -> str:
+    """Whether ``value`` is among ``choices``; false if there are none."""
+    listed = ", ".join(map(literal, choices))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def flag(condition: str) -> str:
     """1 where the condition holds, and 0 where it is false or null."""
     return f"IF({condition}, 1, 0)"

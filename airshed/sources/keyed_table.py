@@ -17,10 +17,12 @@ from airshed.sources.storage import FINISHED, Folder
 
 _SCHEMA_FILE = "_schema.json"
 _FULL_COPY = "_FULL_COPY"
+_FOLLOWS = "_follows.json"
 _COMMIT = "commit"
 _REMOVED = "is_removed"
 
-# Changes are folded into a new full copy once there are this many and they reach this share of its size.
+# At this many changes, they are folded into a new full copy if they reach this share of its size. Otherwise
+# the newer ones are merged into one.
 COMPACT_AFTER_COMMITS = 32
 COMPACT_AFTER_SHARE = 0.1
 
@@ -59,19 +61,26 @@ class KeyedTable:
             raise FileNotFoundError(f"There is no table at {self.folder.path}.")
         return StructType.fromJson(self.folder.read_json(_SCHEMA_FILE))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        commits = self._live_commits()
-        rows = self._scan(commits)
+    def read(self, partitions: str = "true") -> DataFrame:
+        """The table as it is now. Later writes do not change the returned frame.
+
+        ``partitions`` is a condition on columns that follow from the key. Every scan applies it, which a filter
+        on the result would not achieve.
+        """
+        return self._visible(self._merged(self._live_commits(), partitions))
+
+    def _merged(self, commits: Sequence[Folder], partitions: str = "true") -> DataFrame:
+        """The last write of each key in ``commits``, removals included."""
+        rows = self._scan(commits).where(partitions)
         if len(commits) > 1:
-            newest = self._scan(commits[1:]).groupBy(*self.key).agg(F.max(_COMMIT).alias(_COMMIT))
+            newest = self._scan(commits[1:]).where(partitions).groupBy(*self.key).agg(F.max(_COMMIT).alias(_COMMIT))
             same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.key)
             replaced = F.expr(f"{same_key} AND stored.{_COMMIT} < newest.{_COMMIT}")
             rows = rows.alias("stored").join(newest.alias("newest"), replaced, "left_anti")
-        return self._visible(rows)
+        return rows
 
     def writes(self) -> DataFrame:
-        """The last full copy and every row written since, replaced ones included."""
+        """The last full copy and every row written since, replaced ones included until they are merged away."""
         return self._visible(self._scan(self._live_commits()))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -94,8 +103,9 @@ class KeyedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Commits that no new read uses. Removing them is left to the owner's retention policy."""
-        live = self._live_commits()
-        return [old.path for old in self.folder.numbered(_COMMIT) if live and old.path < live[0].path]
+        live = [commit.path for commit in self._live_commits()]
+        earlier = (old.path for old in self.folder.numbered(_COMMIT) if live and old.path < live[-1])
+        return [path for path in earlier if path not in live]
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         self.create_if_absent(rows.schema)
@@ -111,16 +121,25 @@ class KeyedTable:
         stored = self._commit(rows, markers=(FINISHED,))
         full_copy, *changes = self._live_commits()
         if len(changes) >= COMPACT_AFTER_COMMITS:
-            if sum(change.size() for change in changes) >= COMPACT_AFTER_SHARE * full_copy.size():
+            sizes = [change.size() for change in changes]
+            if sum(sizes) >= COMPACT_AFTER_SHARE * full_copy.size():
                 self.compact()
+            else:
+                # An older change that outweighs all newer ones stays as it is, so a row is seldom rewritten.
+                half = len(sizes) // 2
+                kept = next((i for i in range(half) if sizes[i] <= sum(sizes[i + 1 :])), half - 1)
+                self._commit(self._merged(changes[kept:]).drop(_COMMIT), (FINISHED,), [full_copy, *changes[:kept]])
         return stored
 
-    def _commit(self, rows: DataFrame, markers: Sequence[str]) -> DataFrame:
+    def _commit(self, rows: DataFrame, markers: Sequence[str], follows: Sequence[Folder] = ()) -> DataFrame:
+        """If the commit ``follows`` some earlier ones, it takes the place of all others."""
         commit = self.folder.next(_COMMIT)
         if self.partition_by:
             # The writer has to sort by partition anyway; adding the key tightens the files' statistics.
             rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
         rows.write.partitionBy(*self.partition_by).parquet(commit.path)
+        if follows:
+            commit.write_json(_FOLLOWS, [earlier.path.rpartition("/")[2] for earlier in follows])
         for marker in markers:
             commit.mark(marker)
         return self._visible(self._scan([commit]))
@@ -132,6 +151,8 @@ class KeyedTable:
                 live.insert(0, commit)
                 if (commit / _FULL_COPY).exists():
                     break
+                if (commit / _FOLLOWS).exists():
+                    return [self.folder / name for name in commit.read_json(_FOLLOWS)] + live
         return live
 
     def _scan(self, commits: Sequence[Folder]) -> DataFrame:

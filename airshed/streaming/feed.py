@@ -1,10 +1,10 @@
 """Streams over the raw feed: loading it, watching its health and scoring it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.times import month_start
+from airshed.functions.values import one_of
 from airshed.operators.collection import count_outcomes, poll_outcomes
 from airshed.operators.frames import with_columns
 from airshed.operators.imputation import impute_with_stand_ins
@@ -47,9 +47,9 @@ def keep_daily_counts(payloads: DataFrame, workspace: Workspace, progress: Progr
 
     def recount(batch: DataFrame) -> None:
         arrived = polls.upsert(with_columns(poll_outcomes(batch).drop("copies"), days))
-        months = [row.poll_month for row in arrived.select("poll_month").distinct().collect()]
+        months = [str(row.poll_month) for row in arrived.select("poll_month").distinct().collect()]
         touched = arrived.select(*_STATION_DAY).distinct()
-        counts = count_outcomes(polls.read().where(F.col("poll_month").isin(months)), _STATION_DAY)
+        counts = count_outcomes(polls.read(one_of("poll_month", months)), _STATION_DAY)
         daily_counts_table(workspace).upsert(counts.join(touched, _STATION_DAY, "left_semi"))
 
     return progress.start(decode_payloads(payloads).select(*ENVELOPE, "reason"), recount)

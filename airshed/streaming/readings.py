@@ -17,6 +17,7 @@ from airshed.operators.series import Series, join_stations, rolling
 from airshed.schemas import READING_KEY, STATION, typed
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.scratch import stage
+from airshed.streaming.partitions import BY_BUCKET, BY_BUCKET_AND_MONTH, Footprint, upsert_partitioned
 from airshed.streaming.runner import Progress
 from airshed.workspace import Workspace
 
@@ -25,6 +26,7 @@ _AQI_ROLLING = {f"aqi_rolling_{name}_24": rolling(f"{name}(aqi)", 24) for name i
 _AQI_WINDOWS = {**_AQI_LAGS, **_AQI_ROLLING}
 # A reading is seen by the windows of at most this many later rows.
 _REACH = max(window.before for window in _AQI_WINDOWS.values())
+_STATION_MONTH = (*STATION, "month_no")
 
 
 def readiness_table(workspace: Workspace) -> KeyedTable:
@@ -40,7 +42,15 @@ def series_features_table(workspace: Workspace) -> KeyedTable:
     """Each reading's AQI with its lags, its change and its rolling statistics."""
     values = ["aqi", *_AQI_LAGS, "aqi_diff_1", *_AQI_ROLLING]
     schema = f"reading_id BIGINT, station_id STRING, datetime TIMESTAMP_NTZ, {typed(values, 'DOUBLE')}"
-    return KeyedTable(workspace.live / "series_features", ["reading_id"]).create_if_absent(schema)
+    table = KeyedTable(workspace.live / "series_features", ["reading_id"], BY_BUCKET_AND_MONTH)
+    return table.create_if_absent(f"{schema}, {typed(BY_BUCKET_AND_MONTH, 'INT')}")
+
+
+def _month_ends_table(workspace: Workspace) -> KeyedTable:
+    """Of each station and month, the last rows: all that the windows of later months can see."""
+    schema = "reading_id BIGINT, station_id STRING, datetime TIMESTAMP_NTZ, aqi DOUBLE"
+    table = KeyedTable(workspace.live / "month_ends", _STATION_MONTH, BY_BUCKET)
+    return table.create_if_absent(f"{schema}, {typed(BY_BUCKET_AND_MONTH, 'INT')}")
 
 
 def conditions_table(workspace: Workspace) -> KeyedTable:
@@ -77,10 +87,20 @@ def _revised_features(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def keep_series_features(readings: DataFrame, workspace: Workspace, progress: Progress) -> StreamingQuery:
-    """Keep :func:`series_features_table` equal to one run over all readings, however late they come."""
-    table = series_features_table(workspace)
-    narrow = readings.selectExpr(*READING_KEY, f"{finite('aqi')} AS aqi")
-    return progress.start(narrow, lambda batch: table.upsert(_revised_features(batch, table.read())))
+    """Keep :func:`series_features_table` equal to one run over all readings, however late they come.
+
+    A batch reads its stations' months from its earliest reading on. Of earlier months it needs only the ends.
+    """
+    table, month_ends, columns = series_features_table(workspace), _month_ends_table(workspace), (*READING_KEY, "aqi")
+
+    def revise(batch: DataFrame) -> None:
+        touched = Footprint.of(batch)
+        earlier = month_ends.read(touched.stations).where(f"NOT ({touched.months})").select(*columns)
+        upsert_partitioned(table, _revised_features(batch, table.read(touched.months).select(*columns).union(earlier)))
+        ends = top_rows(table.read(touched.months).select(*month_ends.schema.names), _STATION_MONTH, NEWEST_FIRST, _REACH)
+        upsert_partitioned(month_ends, ends.drop("place"))
+
+    return progress.start(readings.selectExpr(*READING_KEY, f"{finite('aqi')} AS aqi"), revise)
 
 
 def keep_conditions(
@@ -92,11 +112,12 @@ def keep_conditions(
     The stations of each batch are therefore cleaned anew from a stored history, and one that has no
     complete row left is removed.
     """
-    history = KeyedTable(workspace.live / "reading_history", ["reading_id"])
+    history = KeyedTable(workspace.live / "reading_history", ["reading_id"], BY_BUCKET)
 
     def refresh(batch: DataFrame) -> None:
-        touched = history.upsert(distinct_readings(batch)).select(*STATION).distinct()
-        known = join_stations(history.read(), touched)
+        arrived = upsert_partitioned(history, distinct_readings(batch))
+        touched = arrived.select(*STATION).distinct()
+        known = join_stations(history.read(Footprint.of(arrived).stations).drop(*BY_BUCKET), touched)
         conditions_table(workspace).replace(touched, latest_conditions(clean(known, clock())))
 
     return progress.start(readings, refresh)

@@ -98,3 +98,16 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
         inside.mark()
     assert not inside.exists()
     assert earlier.count() == 3
+
+
+def test_small_changes_to_a_large_table_are_merged_by_count(spark, table, batch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_COMMITS", 4)
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_SHARE", 1000)
+    table.upsert(batch(("a", 0), ("gone", 0), ("old", 0)))
+    table.replace(batch(("gone", 0)), spark.range(3000).selectExpr("md5(string(id)) AS key", "-1 AS value"))
+    for value in range(1, 8):
+        table.upsert(batch(("a", value), (str(value), value)))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert content(table.read().where("value >= 0")) == [*((str(n), n) for n in range(1, 8)), ("a", 7), ("old", 0)]
+    assert table.read().count() == 3009
+    assert [path[-1] for path in table.obsolete_folders()[:2]] == ["3", "4"]
