@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from airshed.functions.air_quality import SHORT_BAND_NAMES, category_code
+from airshed.functions.air_quality import SHORT_BAND_NAMES
 from airshed.functions.statistics import iqr_fences, sample_kurtosis, sample_skewness, within
-from airshed.functions.values import array_of, is_valid, percent, valid
+from airshed.functions.values import array_of, one_of, percent, valid
 from airshed.operators.frames import aggregate, by_measure, present, with_columns
+from airshed.operators.profiling.patterns import aqi_means
 from airshed.operators.ranks import Quantiles
 from airshed.operators.series import Series
 from airshed.schemas import MEASURES, STATION
@@ -19,49 +20,39 @@ NETWORK_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0
 _STATION_MEASURE = [*STATION, "measure"]
 
 
-def _valid_series(readings: DataFrame, measures: Sequence[str]) -> Series:
-    values = (f"{valid(measure)} AS {measure}" for measure in measures)
-    return Series.of(readings.selectExpr(*STATION, "reading_id", *values), order=["reading_id"])
-
-
-def describe_measures(readings: DataFrame, measures: Sequence[str] = SUMMARY_MEASURES) -> DataFrame:
-    """Per station and measure: count, mean, deviation, extremes, exact quartiles, skewness and kurtosis."""
+def measure_figures(readings: DataFrame, measures: Sequence[str] = SUMMARY_MEASURES, exact: bool = True) -> DataFrame:
+    """Per station and measure, from one pass over the values: all that :func:`summary` and :func:`outliers` report."""
     measures = present(measures, readings.columns)
-    moments = aggregate(
-        by_measure(readings, STATION, {measure: valid(measure) for measure in measures}),
-        _STATION_MEASURE,
-        {
-            "n_valid": "count(value)",
-            **{f"{function}_value": f"{function}(value)" for function in ("mean", "std", "min", "max")},
-            "skewness": sample_skewness("value"),
-            "kurtosis": sample_kurtosis("value"),
-        },
-    )
-    wanted = {measure: Quantiles(measure, [0.25, 0.5, 0.75]) for measure in measures}
-    quartiles = _valid_series(readings, measures).quantiles(wanted).unpivot(STATION, measures, "measure", "quartiles")
-    return moments.join(quartiles, _STATION_MEASURE, "left").selectExpr(
-        *_STATION_MEASURE,
-        *("n_valid", "mean_value", "std_value", "min_value"),
-        *(f"quartiles[{i}] AS {name}" for i, name in enumerate(("q1", "median_value", "q3"))),
-        *("max_value", "skewness", "kurtosis"),
-    )
+    values = readings.selectExpr(*STATION, "reading_id", *(f"{valid(name)} AS {name}" for name in measures))
+    wanted = {f"{name}_quartiles": Quantiles(name, [0.25, 0.5, 0.75]) for name in measures}
+    described = Series.of(values, order=["reading_id"]).with_quantiles(wanted, exact).rows()
+    quartiles = {name: [f"{name}_quartiles[{i}]" for i in range(3)] for name in measures}
+    cells = ", ".join(", ".join([str(number), name, *quartiles[name]]) for number, name in enumerate(measures))
+    stacked = f"stack({len(measures)}, {cells}) AS (measure_no, value, lower_value, middle_value, upper_value)"
+    figures = {
+        "n_valid": "count(value)",
+        **{f"{function}_value": f"{function}(value)" for function in ("mean", "std", "min", "max")},
+        "skewness": sample_skewness("value"),
+        "kurtosis": sample_kurtosis("value"),
+        "q1": "max(lower_value)",
+        "median_value": "max(middle_value)",
+        "q3": "max(upper_value)",
+        "n_outliers": f"count_if(NOT {within('value', *iqr_fences('lower_value', 'upper_value'))})",
+    }
+    per_measure = aggregate(described.selectExpr(*STATION, stacked), [*STATION, "measure_no"], figures)
+    return with_columns(per_measure, {"measure": f"{array_of(measures)}[measure_no]"})
 
 
-def count_outliers(readings: DataFrame, measures: Sequence[str] = OUTLIER_MEASURES, exact: bool = True) -> DataFrame:
-    """Per station and measure: the quartiles, their fences and the exact number of values beyond them."""
-    measures = present(measures, readings.columns)
-    wanted = {f"{measure}_quartiles": Quantiles(measure, [0.25, 0.75]) for measure in measures}
-    described = _valid_series(readings, measures).with_quantiles(wanted, exact).rows()
+def summary(figures: DataFrame) -> DataFrame:
+    """Per station and measure: count, mean, deviation, extremes, quartiles, skewness and kurtosis."""
+    ordered = ("min_value", "q1", "median_value", "q3", "max_value")
+    return figures.select(*_STATION_MEASURE, "n_valid", "mean_value", "std_value", *ordered, "skewness", "kurtosis")
 
-    def summary(measure: str) -> str:
-        q1, q3 = f"{measure}_quartiles[0]", f"{measure}_quartiles[1]"
-        outliers = f"count_if(NOT {within(measure, *iqr_fences(q1, q3))})"
-        return f"struct(count({measure}) AS n_valid, max({q1}) AS q1, max({q3}) AS q3, {outliers} AS n_outliers)"
 
-    per_station = aggregate(described, STATION, {measure: summary(measure) for measure in measures})
-    per_measure = per_station.unpivot(STATION, measures, "measure", "found").selectExpr(*_STATION_MEASURE, "found.*")
+def outliers(figures: DataFrame, measures: Sequence[str] = OUTLIER_MEASURES) -> DataFrame:
+    """Per station and measure: the quartiles, their fences and the exact number of values beyond them."""
     lower, upper = iqr_fences("q1", "q3")
-    return per_measure.where("n_valid > 0").selectExpr(
+    return figures.where(f"n_valid > 0 AND {one_of('measure', measures)}").selectExpr(
         *_STATION_MEASURE,
         *("n_valid", "q1", "q3"),
         f"{lower} AS lower_bound",
@@ -71,10 +62,24 @@ def count_outliers(readings: DataFrame, measures: Sequence[str] = OUTLIER_MEASUR
     )
 
 
+def describe_measures(readings: DataFrame, measures: Sequence[str] = SUMMARY_MEASURES) -> DataFrame:
+    """The :func:`summary` on its own."""
+    return summary(measure_figures(readings, measures))
+
+
+def count_outliers(readings: DataFrame, measures: Sequence[str] = OUTLIER_MEASURES, exact: bool = True) -> DataFrame:
+    """The :func:`outliers` on their own."""
+    return outliers(measure_figures(readings, measures, exact), measures)
+
+
 def category_shares(readings: DataFrame) -> DataFrame:
     """Per station, the number and share of its valid readings in each health category."""
-    coded = with_columns(readings.where(is_valid("aqi")), {"category_code": category_code("aqi")})
-    return aggregate(coded, [*STATION, "category_code"], {"n_rows": "count(*)"}).selectExpr(
+    return shares_of_categories(aqi_means(readings, ["category_code"]))
+
+
+def shares_of_categories(means: DataFrame) -> DataFrame:
+    """:func:`category_shares` from :func:`~airshed.operators.profiling.patterns.aqi_means`."""
+    return means.where("category_code IS NOT NULL").selectExpr(
         *STATION,
         "category_code",
         f"element_at({array_of(SHORT_BAND_NAMES)}, category_code) AS category_name",

@@ -6,26 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from airshed.functions.times import SECONDS_PER_DAY, seconds_between
-from airshed.functions.values import is_valid, percent
+from airshed.functions.values import percent
 from airshed.operators.frames import aggregate
+from airshed.operators.profiling.quality import station_totals
 from airshed.schemas import STATION
 
 
-def quality_score(readings: DataFrame) -> DataFrame:
+def quality_score(readings: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per station, the share of rows with a valid AQI and the whole days that those rows span."""
-    usable = is_valid("aqi")
-    first, last = (f"{end}(IF({usable}, datetime, NULL))" for end in ("min", "max"))
-    return aggregate(
-        readings,
-        STATION,
-        {
-            "n_rows": "count(*)",
-            "valid_rows": f"count_if({usable})",
-            "quality_pct": percent(f"count_if({usable})", "count(*)"),
-            "first_time": first,
-            "last_time": last,
-            "span_days": f"{seconds_between(first, last)} DIV {SECONDS_PER_DAY}",
-        },
+    return (totals or station_totals(readings)).selectExpr(
+        *STATION,
+        "n_rows",
+        "valid_rows",
+        f"{percent('valid_rows', 'n_rows')} AS quality_pct",
+        "first_time",
+        "last_time",
+        f"{seconds_between('first_time', 'last_time')} DIV {SECONDS_PER_DAY} AS span_days",
     )
 
 

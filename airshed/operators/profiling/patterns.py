@@ -1,7 +1,11 @@
-"""Mean AQI by hour, weekday and month. The coarser reports are derived from the finer ones."""
+"""Mean AQI by hour, weekday and month. All reports derive from :func:`aqi_means`, the coarser from the finer."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airshed.functions.air_quality import category_code
 from airshed.functions.times import SATURDAY, day_name, day_part_name, day_part_number, month_start
 from airshed.functions.values import SLACK, comparable, graded, is_valid, percent
 from airshed.operators.frames import aggregate, with_columns
@@ -9,13 +13,28 @@ from airshed.schemas import STATION
 
 MONTHLY_ABOVE_ROWS = 30
 TREND_MONTHS = 3
+AQI_CLASSES = {
+    "hour": "hour(datetime)",
+    "day_of_week": "weekday(datetime)",
+    "month": month_start("datetime"),
+    "category_code": category_code("aqi"),
+}
 
 _STATION = "PARTITION BY station_id"
 
 
-def _mean_aqi_by(readings: DataFrame, name: str, period: str) -> DataFrame:
-    timed = with_columns(readings.where(is_valid("aqi")), {name: period})
-    return aggregate(timed, [*STATION, name], {"n_rows": "count(*)", "mean_aqi": "avg(aqi)"})
+def aqi_means(readings: DataFrame, classes: Sequence[str] = tuple(AQI_CLASSES)) -> DataFrame:
+    """From one scan, the number and mean of each station's valid AQI values by each of ``classes`` in turn.
+
+    A row has a value in one of those columns and null in the others.
+    """
+    classed = with_columns(readings.where(is_valid("aqi")), {name: AQI_CLASSES[name] for name in classes})
+    grouped = classed.groupingSets([[*STATION, name] for name in classes], *STATION, *classes)
+    return grouped.agg(F.count("*").alias("n_rows"), F.avg("aqi").alias("mean_aqi"))
+
+
+def _means_by(means: DataFrame, name: str) -> DataFrame:
+    return means.where(f"{name} IS NOT NULL").select(*STATION, name, "n_rows", "mean_aqi")
 
 
 def _pooled_mean(condition: str = "true") -> str:
@@ -27,10 +46,10 @@ def _is_extreme(direction: str, period: str) -> str:
     return f"row_number() OVER ({_STATION} ORDER BY {order}) = 1"
 
 
-def by_hour(readings: DataFrame) -> DataFrame:
+def by_hour(means: DataFrame) -> DataFrame:
     """Per hour of day, with each station's worst and best hour marked; the earliest wins a tie."""
     extremes = {"is_peak": _is_extreme("DESC", "hour"), "is_best": _is_extreme("ASC", "hour")}
-    return with_columns(_mean_aqi_by(readings, "hour", "hour(datetime)"), extremes)
+    return with_columns(_means_by(means, "hour"), extremes)
 
 
 def by_day_part(hourly: DataFrame) -> DataFrame:
@@ -41,9 +60,9 @@ def by_day_part(hourly: DataFrame) -> DataFrame:
     return aggregate(parts, keys, {"n_rows": "sum(n_rows)", "mean_aqi": _pooled_mean()})
 
 
-def by_weekday(readings: DataFrame) -> DataFrame:
+def by_weekday(means: DataFrame) -> DataFrame:
     """Per day of the week, Monday being 0."""
-    return _mean_aqi_by(readings, "day_of_week", "weekday(datetime)").selectExpr(
+    return _means_by(means, "day_of_week").selectExpr(
         *STATION, "day_of_week", f"{day_name('day_of_week')} AS day_name", "n_rows", "mean_aqi"
     )
 
@@ -59,10 +78,10 @@ def weekend_against_weekdays(daily: DataFrame) -> DataFrame:
     return with_columns(aggregate(daily, STATION, means), {"difference": difference, "direction": direction})
 
 
-def by_month(readings: DataFrame) -> DataFrame:
+def by_month(means: DataFrame) -> DataFrame:
     """Per calendar month from a station's first to its last, empty ones included, with the extremes."""
     observed = with_columns(
-        _mean_aqi_by(readings, "month", month_start("datetime")),
+        _means_by(means, "month"),
         {
             "station_rows": f"sum(n_rows) OVER ({_STATION})",
             "gap_end": f"coalesce(add_months(lead(month) OVER ({_STATION} ORDER BY month), -1), month)",

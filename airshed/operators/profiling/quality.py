@@ -20,7 +20,31 @@ ROWS_FOR_STATUS = {"EXCELLENT": 50, "GOOD": 20, "LIMITED": 10}
 HORIZON_DAYS = 3
 
 
-def overview(readings: DataFrame) -> DataFrame:
+def _examined(readings: DataFrame) -> list[tuple[str, str]]:
+    return [(name, sql_type) for name, sql_type in readings.dtypes if name not in READING_KEY]
+
+
+def station_totals(readings: DataFrame) -> DataFrame:
+    """Per station, every count behind the overview, the missing values and the quality score.
+
+    Those reports accept it as ``totals``, so that they can share one scan.
+    """
+    usable = is_valid("aqi")
+    counts = {
+        "n_rows": "count(*)",
+        "valid_rows": f"count_if({usable})",
+        "first_time": f"min(IF({usable}, datetime, NULL))",
+        "last_time": f"max(IF({usable}, datetime, NULL))",
+    }
+    for name, sql_type in _examined(readings):
+        is_nan = f"isnan({name})" if sql_type in ("double", "float") else "false"
+        is_marked = f"{name} = {MISSING_MARKER}" if name in COLUMN_FAMILIES["pollutant"] else "false"
+        counts[f"{name}_nulls"] = f"count_if({name} IS NULL OR {is_nan})"
+        counts[f"{name}_markers"] = f"count_if({is_marked})"
+    return aggregate(readings, STATION, counts)
+
+
+def overview(readings: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per station, as ``section``, ``item`` and ``amount``: rows, and columns by type and by family."""
     types = Counter(sql_type for _, sql_type in readings.dtypes)
     items = [
@@ -31,21 +55,15 @@ def overview(readings: DataFrame) -> DataFrame:
         *(("family", name, len(present(names, readings.columns))) for name, names in COLUMN_FAMILIES.items()),
     ]
     cells = ", ".join(f"'{section}', {literal(item)}, bigint({amount})" for section, item, amount in items)
-    counted = aggregate(readings, STATION, {"n_rows": "count(*)"})
+    counted = totals or station_totals(readings)
     return counted.selectExpr(*STATION, f"stack({len(items)}, {cells}) AS (section, item, amount)")
 
 
-def missing_values(readings: DataFrame) -> DataFrame:
+def missing_values(readings: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per station, the columns that have nulls or NaN, or the missing marker in a pollutant."""
-    examined = [(name, sql_type) for name, sql_type in readings.dtypes if name not in READING_KEY]
-    counts = {"n_rows": "count(*)"}
-    for name, sql_type in examined:
-        is_nan = f"isnan({name})" if sql_type in ("double", "float") else "false"
-        is_marked = f"{name} = {MISSING_MARKER}" if name in COLUMN_FAMILIES["pollutant"] else "false"
-        counts[f"{name}_nulls"] = f"count_if({name} IS NULL OR {is_nan})"
-        counts[f"{name}_markers"] = f"count_if({is_marked})"
+    examined = _examined(readings)
     cells = ", ".join(f"'{name}', {name}_nulls, {name}_markers" for name, _ in examined)
-    per_column = aggregate(readings, STATION, counts).selectExpr(
+    per_column = (totals or station_totals(readings)).selectExpr(
         *STATION, "n_rows", f"stack({len(examined)}, {cells}) AS (column_name, null_count, marker_count)"
     )
     return per_column.where("null_count > 0 OR marker_count > 0").selectExpr(

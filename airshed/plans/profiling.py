@@ -1,11 +1,14 @@
 """The profiling and data status jobs, which report on the stored table without changing it."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from airshed.operators.profiling import correlations, distributions, headline, patterns, quality
+from airshed.session import run_together
 from airshed.sources.reports import report_run
+from airshed.sources.scratch import stage
 from airshed.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -19,22 +22,33 @@ def _warn_if_empty(per_station: DataFrame) -> None:
 def profile_table(readings: DataFrame, workspace: Workspace) -> DataFrame:
     """Write every profile report and return each station's headline figures.
 
-    The first reports scan only the columns they need. The others are derived from those.
+    The readings are reduced by five aggregates, each of which reads only its own columns, and one count of
+    their keys. All reports are derived from those.
     """
+    reductions = (
+        distributions.measure_figures,
+        correlations.correlate_measures,
+        quality.repeats,
+        quality.station_totals,
+        patterns.aqi_means,
+    )
+    figures, matrix, repeats, totals, means = run_together(
+        workspace.spark, [partial(stage, reduce(readings)) for reduce in reductions]
+    )
     with report_run(workspace.reports / "profile") as report:
         report.write(
             {
-                "statistical_summary": distributions.describe_measures(readings),
-                "correlations": correlations.correlate_measures(readings),
-                "outliers": distributions.count_outliers(readings),
-                "repeats": quality.repeats(readings),
-                "overview": quality.overview(readings),
-                "quality_score": headline.quality_score(readings),
-                "missing_values": quality.missing_values(readings),
-                "category_distribution": distributions.category_shares(readings),
-                "hourly_pattern": patterns.by_hour(readings),
-                "weekday_pattern": patterns.by_weekday(readings),
-                "monthly_pattern": patterns.by_month(readings),
+                "statistical_summary": distributions.summary(figures),
+                "correlations": matrix,
+                "outliers": distributions.outliers(figures),
+                "repeats": repeats,
+                "overview": quality.overview(readings, totals),
+                "quality_score": headline.quality_score(readings, totals),
+                "missing_values": quality.missing_values(readings, totals),
+                "category_distribution": distributions.shares_of_categories(means),
+                "hourly_pattern": patterns.by_hour(means),
+                "weekday_pattern": patterns.by_weekday(means),
+                "monthly_pattern": patterns.by_month(means),
             }
         )
         report.write(

@@ -83,7 +83,7 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean AQI by hour at each station, with its worst and best hour."""
-    return patterns.by_hour(read_table(spark, data_dir, "readings"))
+    return patterns.by_hour(patterns.aqi_means(read_table(spark, data_dir, "readings"), ["hour"]))
 
 
 def time_of_day_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def time_of_day_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean AQI by day of the week at each station."""
-    return patterns.by_weekday(read_table(spark, data_dir, "readings"))
+    return patterns.by_weekday(patterns.aqi_means(read_table(spark, data_dir, "readings"), ["day_of_week"]))
 
 
 def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean AQI for every month of each station's history, with its highest and lowest month."""
-    return patterns.by_month(read_table(spark, data_dir, "readings"))
+    return patterns.by_month(patterns.aqi_means(read_table(spark, data_dir, "readings"), ["month"]))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.operators.enrichment import enrich
 from airshed.operators.profiling import quality
@@ -12,6 +13,7 @@ from airshed.queries import profiling
 from airshed.queries.profiling_sql import VALID_READINGS
 from airshed.settings import MAX_SERIES_ROWS
 from airshed.sources.feature_store import as_readings
+from airshed.sources.inputs import read_table
 from tests.builders import frame, only, series
 from tests.comparison import run_sql
 
@@ -91,3 +93,17 @@ def test_an_empty_feature_table_is_profiled_with_a_warning(workspace, caplog):
     assert "no readings yet" in caplog.text
     (run,) = (workspace.reports / "profile").finished("run")
     assert {"overview", "repeats", "monthly_trend", "collinear_pairs", "outliers"} <= set(run.names())
+
+
+def test_the_profile_makes_six_passes_and_all_its_generated_code_compiles(spark, small_tables, workspace, configure):
+    configure("spark.sql.codegen.fallback", "false")
+    readings, rows_read = read_table(spark, small_tables, "readings"), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    headlines = profile_table(readings.mapInArrow(count_rows, readings.schema), workspace)
+    (n_rows,) = headlines.select(F.sum("n_rows")).first()
+    assert n_rows == readings.count() and rows_read.value <= 6 * n_rows
