@@ -109,7 +109,7 @@ class Series:
         max_rows = MAX_SERIES_ROWS.of(rows.sparkSession)
         crowded = CrowdedKeys.find(rows, keys, int(max_rows * SPLIT_FROM_SHARE))
         if crowded is not None:
-            crowded = crowded.above(min(rows.count() // task_count(rows, per_core=1), max_rows))
+            crowded = crowded.above(min(crowded.total_rows // task_count(rows, per_core=1), max_rows))
         if crowded is None:
             return cls(keys, order, max_rows, rows.repartition(*keys))
         short, long = (

@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task, and joining on them safely."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from airshed.operators.frames import aggregate, schema_text, small_table, with_columns
 from airshed.sources.scratch import stage
 
-# Up to the first number, crowded keys are held as literals; up to the second, lookups on them are broadcast.
+# Up to so many crowded keys are held as literals.
 MAX_LISTED_KEYS = 100
-MAX_BROADCAST_KEYS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 SALTS = 1024
 
+# The types of a key's statistics. An array holds a few quantiles.
+_NUMBERS = ("boolean", "int", "bigint", "double", "array<double>")
+
 
 def is_small(lookup: DataFrame) -> bool:
     """Whether a frame may be broadcast. This measures it now, as JSON text."""
@@ -24,37 +26,48 @@ def is_small(lookup: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class CrowdedKeys:
-    """The keys of a frame that exceed a row limit: ``sizes`` lists each with its ``key_rows``."""
+    """The keys of a frame of ``total_rows`` that exceed a row limit: ``sizes`` lists each with its ``key_rows``."""
 
     keys: Sequence[str]
     sizes: DataFrame
     count: int
+    total_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> "CrowdedKeys | None":
-        """Count the rows of every key now, reading only the key columns; None if no key exceeds ``limit``."""
-        sizes = aggregate(rows, keys, {"key_rows": "count(*)"}).where(f"key_rows > {limit}")
-        listed = sizes.take(MAX_LISTED_KEYS + 1)
+        """Count the rows of every key now, in one scan of the key columns; None if no key exceeds ``limit``."""
+        per_key = aggregate(rows, keys, {"key_rows": "count(*)"})
+        if_crowded = {"crowded": f"IF(key_rows > {limit}, struct({', '.join(keys)}), NULL)"}
+        pooled = aggregate(with_columns(per_key, if_crowded), ["crowded"], {"key_rows": "sum(key_rows)"})
+        found = pooled.take(MAX_LISTED_KEYS + 2)
+        listed = [(*row.crowded, row.key_rows) for row in found if row.crowded is not None]
         if not listed:
             return None
         if len(listed) <= MAX_LISTED_KEYS:
-            return cls(keys, small_table(rows.sparkSession, listed, schema_text(sizes)), len(listed))
-        sizes = stage(sizes)
-        return cls(keys, sizes, sizes.count())
+            sizes = small_table(rows.sparkSession, listed, schema_text(per_key))
+            return cls(keys, sizes, len(listed), sum(row.key_rows for row in found))
+        pooled = stage(pooled)
+        sizes = pooled.where("crowded IS NOT NULL").select("crowded.*", "key_rows")
+        return cls(keys, sizes, *pooled.selectExpr("count(crowded)", "sum(key_rows)").first())
 
     def above(self, limit: int) -> "CrowdedKeys | None":
         """Those of the keys that also exceed a higher limit."""
         sizes = self.sizes.where(f"key_rows > {limit}")
         count = sizes.count()
-        return CrowdedKeys(self.keys, sizes, count) if count else None
+        return replace(self, sizes=sizes, count=count) if count else None
+
+    def _fits_broadcast(self, lookup: DataFrame) -> bool:
+        """A few rows of numbers need no measuring. Any other lookup might hold long texts."""
+        is_numeric = all(sql_type in _NUMBERS for _, sql_type in lookup.drop(*self.keys).dtypes)
+        return (is_numeric and self.count <= MAX_LISTED_KEYS) or is_small(lookup)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join ``rows`` to a ``lookup`` that has at most one row for each crowded key and no others.
 
-        A lookup of few keys is broadcast. Otherwise the rows of each key are spread over ``SALTS`` join
+        A small lookup is broadcast. Otherwise the rows of each key are spread over ``SALTS`` join
         keys by a hash of their ``spread_by`` columns, and the lookup is repeated for each.
         """
-        if self.count <= MAX_BROADCAST_KEYS:
+        if self._fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), list(self.keys), how)
         salted = with_columns(rows, {"salt": f"int(pmod(xxhash64({', '.join(spread_by)}), {SALTS}))"})
         repeated = with_columns(lookup, {"salt": f"explode(sequence(0, {SALTS - 1}))"})

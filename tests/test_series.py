@@ -94,7 +94,7 @@ def test_exact_quantiles_interpolate_however_many_values_there_are(rows, table,
 
 def test_statistics_of_very_many_long_series_are_joined_without_a_broadcast(series, table, configure, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     described = Series.of(series.rows(), ["key"], ["step"]).settled().with_aggregates({"mean": "avg(x)"})
     assert "Broadcast" not in described.long._jdf.queryExecution().executedPlan().toString()
