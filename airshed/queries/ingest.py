@@ -18,7 +18,7 @@ from airshed.queries import SNAPSHOT_TIME
 from airshed.schemas import COORDINATES, IMPUTED_FLAGS, MEASURES, READING_KEY, STATION, STATION_TIME
 from airshed.session import run_together
 from airshed.sources.feed import decode_payloads, rejected_payloads, usable_readings
-from airshed.sources.history import HISTORY_MEASURES, audit_batches, parse_histories
+from airshed.sources.history import audit_batches, history_rows, parse_histories
 from airshed.sources.inputs import read_table
 from airshed.workspace import Workspace
 
@@ -63,9 +63,7 @@ def feed_backfill(
 
 def history_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the uploaded histories as typed, timed rows, as a check before loading."""
-    table = partial(read_table, spark, data_dir)
-    listed = parse_histories(table("history_files"), table("history_lines")).where("datetime IS NOT NULL")
-    return listed.selectExpr("file_id", "line_no", *STATION_TIME, "well_formed", *HISTORY_MEASURES)
+    return history_rows(read_table(spark, data_dir, "history_files"), read_table(spark, data_dir, "history_lines"))
 
 
 def history_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
