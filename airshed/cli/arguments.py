@@ -41,6 +41,8 @@ def _training(parser: ArgumentParser) -> None:
     parser.add_argument("--target-r2", type=float, default=TARGET_R2)
     parser.add_argument("--sequence-models", nargs="*", choices=SEQUENCE_MODELS, default=[RIDGE])
     parser.add_argument("--noise-seed", type=int, help="add repeatable noise to the forecast")
+    parser.add_argument("--trials", type=int, help="tuning trials for each model (default: 15 forests, 20 boosted)")
+    parser.add_argument("--register-all", action="store_true", help="register every model, not only the best")
     for stage, default in {"engineer": True, "tune": False, "validate": True, "register": True}.items():
         parser.add_argument(f"--{stage}", action=BooleanOptionalAction, default=default)
 
@@ -111,6 +113,7 @@ SUBCOMMANDS = {
     "train": (commands.train_models, _workspace, _readings, _cleaning, _training, _derived_features, _output),
     "train-stations": (commands.train_stations, _workspace, _readings, _output),
     "train-sensor-model": (commands.train_sensor_model, _workspace, _readings),
+    "forecast": (commands.forecast, _workspace, _readings, _all_columns, _output),
     "daily": (commands.daily, _source, _workspace, _cleaning, _training, _output),
     "show": (commands.show, _page, _workspace, _readings, _output),
     "stream": (commands.stream, _stream, _source, _workspace),

@@ -15,7 +15,8 @@ from airshed.plans.daily import run_daily_cycle
 from airshed.plans.experiments import train_station_models
 from airshed.plans.profiling import check_status, profile_table
 from airshed.plans.publishing import show_forecasts
-from airshed.plans.scoring import fit_sensor_model, samples_with_stand_ins
+from airshed.plans.scoring import provide_sensor_model
+from airshed.plans.serving import forecast_with_registered
 from airshed.plans.training import train
 from airshed.queries.catalog import all_queries
 from airshed.schemas import FEATURE_TABLE
@@ -65,8 +66,10 @@ def _training_options(args: Namespace) -> TrainingOptions:
         interval_hours=args.interval_hours,
         engineer=args.engineer,
         tune=args.tune,
+        n_trials=args.trials,
         validate=args.validate,
         register=args.register,
+        register_all=args.register_all,
         target_r2=args.target_r2,
         sequence_models=tuple(args.sequence_models),
         rules=_rules(args),
@@ -153,8 +156,12 @@ def train_stations(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train_sensor_model(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the model that the next-aqi stream scores with."""
-    samples = samples_with_stand_ins(_readings(spark, args))
-    fit_sensor_model(samples, _workspace(spark, args).sensor_models, args.now)
+    provide_sensor_model(_readings(spark, args), _workspace(spark, args).sensor_models, args.now)
+
+
+def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Forecast with the best registered model, without training."""
+    return forecast_with_registered(_workspace(spark, args).registry, _readings(spark, args), args.now).forecasts
 
 
 def daily(spark: SparkSession, args: Namespace) -> DataFrame | None:

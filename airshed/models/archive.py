@@ -4,22 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from airshed.models.ensembles import Ensembles
-from airshed.models.mllib import MllibModel
-from airshed.models.network import Network
+from airshed.models.saved import Model, load_model
 from airshed.sources.storage import Folder
 
-Model = Ensembles | MllibModel | Network
-
-_KINDS = {"ensembles": Ensembles, "mllib": MllibModel, "network": Network}
 BEST = "best"
 
 
-def load_model(folder: Folder) -> Model:
-    """The model that was saved in ``folder``, of whichever kind."""
-    return _KINDS[folder.read_json("model.json")["kind"]].load(folder)
-
-
 @dataclass(frozen=True)
 class SavedRun:
     """The files of one run: a folder per model, ``best``, the feature list and any scaler."""

@@ -1,20 +1,11 @@
-"""The two tree ensembles: their settings, and how one task grows its share of their trees.
-
-An ensemble predicts the sum of its trees divided by its number of ``members``. A forest's members are
-its trees. Boosting has one member per shard of rows, each boosted from start to end.
-"""
+"""The settings of the two tree ensembles. MLlib has a counterpart for every one of them."""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-
-from airshed.models.trees import Growth, bin_features, grow_trees, sum_leaves
+from dataclasses import dataclass, replace
 
-TREES_PER_TASK = 25
-# The trees of a small forest are grown together until they draw about this many rows.
-ROWS_PER_BATCH = 10_000
+# Each feature is cut into this many quantile bins before splits are sought.
+BINS = 32
+TREES_PER_PART = 25
 
 
 @dataclass(frozen=True)
@@ -23,39 +14,29 @@ class Forest:
 
     n_trees: int = 100
     max_depth: int = 15
-    min_split_rows: int = 2
     min_leaf_rows: int = 1
-    features_per_split: str = "onethird"
+    features_per_split: str = "all"
     seed: int = 42
 
-    @property
-    def n_tasks(self) -> int:
-        """Over how many tasks the trees are worth spreading."""
-        return math.ceil(self.n_trees / TREES_PER_TASK)
+    def parts(self) -> list[tuple["Forest", float]]:
+        """Smaller forests, each with its weight, whose mean is this forest if all are fitted to the same rows.
 
-    def members(self, n_tasks: int) -> int:
-        """The number of trees, which is at least one per task so that no shard goes unused."""
-        return max(self.n_trees, n_tasks)
-
-    def grow(self, features: np.ndarray, label: np.ndarray, task: int, n_tasks: int) -> Iterator[np.ndarray]:
-        """This task's share of the trees, in batches, each tree from its own bootstrap of the rows."""
-        n_rows, width = features.shape
-        tried = {"all": width, "onethird": width / 3, "sqrt": math.sqrt(width), "log2": math.log2(width)}
-        n_candidates = max(1, math.ceil(tried[self.features_per_split]))
-        growth = Growth(self.max_depth, n_candidates, self.min_split_rows, self.min_leaf_rows)
-        bins, cuts = bin_features(features)
-        random = np.random.default_rng([self.seed, task, n_tasks])
-        n_trees, batch_size = len(range(task, self.members(n_tasks), n_tasks)), max(1, ROWS_PER_BATCH // n_rows)
-        for done in range(0, n_trees, batch_size):
-            draws = random.multinomial(n_rows, np.full(n_rows, 1 / n_rows), min(batch_size, n_trees - done))
-            yield grow_trees(bins, cuts, label, draws, growth, random)
+        A forest's trees are independent, so growing a few at a time changes nothing but the memory needed.
+        """
+        n_parts = math.ceil(self.n_trees / TREES_PER_PART)
+        sizes = (len(range(part, self.n_trees, n_parts)) for part in range(n_parts))
+        return [
+            (replace(self, n_trees=size, seed=self.seed + 1_000_003 * part), size / self.n_trees)
+            for part, size in enumerate(sizes)
+        ]
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees under squared error, with L1 and L2 penalties on the leaves.
+    """Gradient-boosted trees under squared error.
 
-    Each tree sees ``row_share`` of the rows and ``feature_share`` of the features.
+    Each tree sees ``row_share`` of the rows, and each split tries ``feature_share`` of the features. A split must
+    lower its node's variance by ``min_split_gain`` divided by the number of train rows.
     """
 
     n_rounds: int = 100
@@ -64,36 +45,11 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_split_gain: float = 0.0
-    l1: float = 1.0
-    l2: float = 1.0
     seed: int = 42
 
-    @property
-    def n_tasks(self) -> int:
-        """Each tree needs the one before, so a shard's trees cannot be spread."""
-        return 1
-
-    def members(self, n_tasks: int) -> int:
-        """The number of boosted runs that are averaged."""
-        return n_tasks
-
-    def grow(self, features: np.ndarray, label: np.ndarray, task: int, n_tasks: int) -> Iterator[np.ndarray]:
-        """One tree per boosting step, each fitted to the error that is left. The first includes the mean."""
-        n_features = math.ceil(self.feature_share * features.shape[1])
-        growth = Growth(self.max_depth, n_features, min_gain=self.min_split_gain, l1=self.l1, l2=self.l2)
-        bins, cuts = bin_features(features)
-        random = np.random.default_rng([self.seed, task, n_tasks])
-        residual = label - label.mean()
-        for step in range(self.n_rounds):
-            drawn = random.permutation(len(label)) < self.row_share * len(label)
-            columns = np.sort(random.permutation(len(bins))[:n_features])
-            tree = grow_trees(bins[columns], cuts[columns], residual, drawn[np.newaxis], growth, random)
-            tree["feature"] = columns[tree["feature"]]
-            tree["value"] *= self.learning_rate
-            residual -= sum_leaves(tree, features)
-            if step == 0:
-                tree["value"] += label.mean()
-            yield tree
+    def parts(self) -> list[tuple["Boosting", float]]:
+        """Each tree needs the one before, so boosting is a single part."""
+        return [(self, 1.0)]
 
 
 Learner = Forest | Boosting

@@ -8,18 +8,20 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 
 from airshed.functions.values import literal
-from airshed.models.learners import Forest, Learner
-from airshed.models.trees import BINS
+from airshed.models.learners import BINS, Forest, Learner
 from airshed.operators.frames import with_columns
 from airshed.sources.storage import Folder
 
 _COLUMNS = {"featuresCol": "features", "labelCol": "actual", "predictionCol": "predicted"}
 RIDGE_PENALTY = 1.0
+# What one task may spend on the histograms of one pass. Many fits run side by side.
+HISTOGRAM_MEGABYTES = 64
 
 
 def tree_estimator(learner: Learner, n_rows: int) -> Estimator:
-    """MLlib's counterpart of a learner. It has no leaf penalties and no separate least size for a split."""
-    shared = {**_COLUMNS, "maxDepth": learner.max_depth, "maxBins": BINS, "seed": learner.seed}
+    """The estimator with a learner's settings, for a training set of ``n_rows``."""
+    histograms = {"maxBins": BINS, "maxMemoryInMB": HISTOGRAM_MEGABYTES}
+    shared = {**_COLUMNS, **histograms, "maxDepth": learner.max_depth, "seed": learner.seed}
     if isinstance(learner, Forest):
         return RandomForestRegressor(
             numTrees=learner.n_trees,

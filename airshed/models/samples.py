@@ -14,6 +14,8 @@ from airshed.schemas import READING_KEY, SENSORS
 from airshed.sources.scratch import stage
 
 SAMPLE_COLUMNS = (*READING_KEY, "data_split", "sample_no", "n_train")
+# Samples are put in this order before any random draw, so that no model depends on how they were partitioned.
+SAMPLE_HASH = f"xxhash64({', '.join(READING_KEY)})"
 
 
 def feature_array(features: Sequence[str]) -> str:

@@ -72,11 +72,22 @@ def with_labels(series: Series, targets: Sequence[Target]) -> Series:
     ``data_split`` is ``latest`` for the rows at the end that lack a label, ``test`` for the last fifth of
     the others and ``train`` before that. ``sample_no`` counts from 0 and ``n_train`` is per series.
     """
-    labelled = f"greatest({LENGTH} - {max(target.rows_ahead for target in targets)}, 0)"
-    n_train = before_last_fifth(labelled)
-    split = f"IF({POSITION} < {n_train}, 'train', IF({POSITION} < {labelled}, 'test', 'latest'))"
     labels = {target.name: lead(target.measure, target.rows_ahead) for target in targets}
-    return series.with_windows(labels).with_columns({"data_split": split, "sample_no": POSITION, "n_train": n_train})
+    labelled = f"greatest({LENGTH} - {max(target.rows_ahead for target in targets)}, 0)"
+    return series.with_windows(labels).with_columns(_split_columns(labelled))
+
+
+def _split_columns(n_labelled: str) -> dict[str, str]:
+    n_train = before_last_fifth(n_labelled)
+    split = f"IF({POSITION} < {n_train}, 'train', IF({POSITION} < {n_labelled}, 'test', 'latest'))"
+    return {"data_split": split, "sample_no": POSITION, "n_train": n_train}
+
+
+def complete_samples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rows of :func:`with_labels` without the labelled ones that lack a feature. Labels stay; the split is new."""
+    complete = rows.where(all_of([LABELLED, *(f"{name} IS NOT NULL" for name in features)]))
+    samples = Series.of(complete).numbered().with_columns(_split_columns(LENGTH))
+    return samples.rows().unionByName(rows.where(f"NOT {LABELLED}"))
 
 
 def sensor_samples(readings: DataFrame) -> Series:

@@ -1,12 +1,14 @@
 """A light model that predicts the next AQI from a single reading, for scoring data as it arrives."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from airshed.functions.values import valid
-from airshed.models.archive import ModelArchive
+from airshed.models.archive import ModelArchive, SavedRun
+from airshed.models.breakpoints import BREAKPOINTS, BreakpointModel
 from airshed.models.learners import Forest
 from airshed.models.mllib import MllibModel, tree_estimator
 from airshed.models.samples import feature_array, to_samples
@@ -30,13 +32,22 @@ def fit_sensor_model(samples: DataFrame, archive: ModelArchive, now: datetime) -
         log.warning("There are no labelled readings to fit the sensor model on.")
         return None
     model = MllibModel.fit(SENSOR_MODEL, tree_estimator(SENSOR_FOREST, n_samples), samples)
-    run = archive.new_run(now)
-    run.save_features(SENSORS)
-    model.save(run.folder / SENSOR_MODEL)
-    run.finish(SENSOR_MODEL)
+    _save_as_best(model, SENSOR_MODEL, SENSORS, archive.new_run(now))
     return model
 
 
+def provide_sensor_model(readings: DataFrame, archive: ModelArchive, now: datetime) -> None:
+    """Save a model fitted to ``readings`` or, if they hold nothing to learn from, the :class:`BreakpointModel`."""
+    if not fit_sensor_model(samples_with_stand_ins(readings), archive, now):
+        _save_as_best(BreakpointModel(), BREAKPOINTS, ["pm25"], archive.new_run(now))
+
+
+def _save_as_best(model: MllibModel | BreakpointModel, name: str, features: Sequence[str], run: SavedRun) -> None:
+    run.save_features(features)
+    model.save(run.folder / name)
+    run.finish(name)
+
+
 def samples_with_stand_ins(readings: DataFrame) -> DataFrame:
     """Samples whose gaps are filled as the feed's are, so that a model learns what a stand-in means."""
     labelled = with_labels(plausible_series(readings, MEASURES), next_aqi()).where(LABELLED).rows()

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.plans.scoring import fit_sensor_model, samples_with_stand_ins
+from airshed.plans.scoring import provide_sensor_model
 from airshed.queries import SNAPSHOT_TIME
 from airshed.schemas import MEASURES, STATION_TIME
 from airshed.sources.inputs import read_table, table_path
 from airshed.streaming import feed, readings
+from airshed.streaming.partitions import BY_BUCKET_AND_MONTH
 from airshed.streaming.runner import Progress, replay
 from airshed.workspace import Workspace
 
@@ -41,9 +42,8 @@ def stream_daily_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_aqi(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Fit and save a model on the readings, then predict the next AQI for each feed response as it lands."""
     workspace = Workspace.scratch(spark)
-    samples = samples_with_stand_ins(read_table(spark, data_dir, "readings"))
-    if fit_sensor_model(samples, workspace.sensor_models, now):
-        _catch_up(feed.keep_predictions, workspace, data_dir, "feed_payloads")
+    provide_sensor_model(read_table(spark, data_dir, "readings"), workspace.sensor_models, now)
+    _catch_up(feed.keep_predictions, workspace, data_dir, "feed_payloads")
     return feed.predictions_table(workspace).read()
 
 
@@ -56,7 +56,7 @@ def stream_training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag, change and rolling AQI features, revised whenever a late reading takes its place in a series."""
     workspace = _catch_up(readings.keep_series_features, Workspace.scratch(spark), data_dir, "readings")
-    return readings.series_features_table(workspace).read()
+    return readings.series_features_table(workspace).read().drop(*BY_BUCKET_AND_MONTH)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -18,5 +18,4 @@ class Setting:
 
 
 MAX_SERIES_ROWS = Setting("spark.airshed.series.maxRows", 500_000)
-SHARD_ROWS = Setting("spark.airshed.trees.shardRows", 25_000)
-MAX_SHARDS = Setting("spark.airshed.trees.maxShards", 100)
+MAX_STATION_SAMPLES = Setting("spark.airshed.stationForests.maxRows", 100_000)

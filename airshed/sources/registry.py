@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.times import epoch_seconds
 from airshed.functions.values import finite, is_finite
-from airshed.operators.frames import aggregate, first_row, with_columns
+from airshed.operators.frames import aggregate, top_rows, with_columns
 from airshed.operators.ranks import POSITION
 from airshed.operators.series import Series
 from airshed.schemas import INPUT_TABLES, STATION
@@ -14,6 +14,8 @@ from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.storage import Folder
 
 NAME_PREFIX = "aqi_"
+# The ``station_id`` under which a model for the whole network is registered.
+ALL_STATIONS = "*"
 # The names under which entries record R squared, the preferred one first.
 R2_NAMES = ("r2_score", "r2", "R2")
 
@@ -25,12 +27,20 @@ def metric(name: str) -> str:
     return f"get(filter(metrics, m -> m.metric = '{name}' AND {is_finite('m.score')}), 0).score"
 
 
-def best_entries(entries: DataFrame) -> DataFrame:
-    """Per station, the entry with the highest ``r2``; ties go to the first name, then the newest version."""
+def ranked_entries(entries: DataFrame, count: int) -> DataFrame:
+    """Per station, the ``count`` entries with the highest ``r2``, each with its ``place``.
+
+    Ties go to the first name, then to the newest version.
+    """
     scored = with_columns(entries, {"r2": f"coalesce({', '.join(map(metric, R2_NAMES))})"})
     order = "r2 DESC, model_name, model_version DESC, entry_id DESC"
+    return top_rows(scored.where("r2 IS NOT NULL"), STATION, order, count)
+
+
+def best_entries(entries: DataFrame) -> DataFrame:
+    """The first of each station's :func:`ranked_entries`, as the dashboard shows it."""
     display_name = f"upper(replace(model_name, '{NAME_PREFIX}')) AS display_name"
-    return first_row(scored.where("r2 IS NOT NULL"), STATION, order).selectExpr(
+    return ranked_entries(entries, 1).selectExpr(
         *STATION, "entry_id", "model_name", "model_version", "r2", display_name, "artifact_path"
     )
 

@@ -25,6 +25,9 @@ def _checkpoint_folder(spark: SparkSession) -> Folder:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="airshed-"))
         shared = context.getCheckpointDir()
+    elif not context.getCheckpointDir():
+        # MLlib cuts the lineage of boosting there. The context does not see a setting made after it started.
+        context.setCheckpointDir(shared)
     return Folder(spark, shared)
 
 

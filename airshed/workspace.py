@@ -79,7 +79,7 @@ class Workspace:
 
     @property
     def sequence_models(self) -> ModelArchive:
-        """The networks that were trained on sequences of raw sensors."""
+        """The models that were trained on sequences of raw sensors."""
         return ModelArchive(self.root / "models" / "sequences")
 
     @property

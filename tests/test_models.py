@@ -5,24 +5,26 @@ import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
-from airshed.models import network
-from airshed.models.archive import load_model
-from airshed.models.ensembles import Ensembles
-from airshed.models.learners import Boosting, Forest
+from airshed.models import descent, ensembles
+from airshed.models.ensembles import fit_and_predict
+from airshed.models.learners import TREE_LEARNERS, Boosting, Forest
 from airshed.models.samples import stage_sensor_samples
+from airshed.models.saved import load_model
 from airshed.models.scaling import Scaler
 from airshed.models.sequences import Sequences
+from airshed.models.station_forests import StationForests
 from airshed.models.trees import NODE, count_trees
 from airshed.operators.datasets import LABEL, TEST, TRAIN, next_aqi, sensor_samples
 from airshed.operators.metrics import score_predictions
 from airshed.queries import modelling
 from airshed.queries.datasets_sql import SEQUENCE_WINDOWS_SQL, STANDARD_SCALE_SQL
-from airshed.settings import MAX_SHARDS, SHARD_ROWS
+from airshed.settings import MAX_STATION_SAMPLES
 from airshed.sources.inputs import read_table
+from tests.background import started_queries
 from tests.builders import series, write_tables
 from tests.comparison import assert_same_rows, r_squared, run_sql
 
-SMALL_LEARNERS = {"forest": Forest(n_trees=12, max_depth=5), "boosting": Boosting(4, max_depth=2, learning_rate=0.7)}
+SMALL_LEARNERS = {"forest": Forest(n_trees=27, max_depth=5), "boosting": Boosting(4, max_depth=2, learning_rate=0.7)}
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,16 @@ def expected(odd_tables) -> pd.DataFrame:
     return run_sql(STANDARD_SCALE_SQL, odd_tables).to_pandas().sort_values(["station_id", "datetime", "reading_id"])
 
 
+@pytest.fixture(scope="module", autouse=True)
+def started(spark, odd_tables, request):
+    with started_queries(spark, odd_tables, request) as results:
+        yield results
+
+
+def saved_ensembles(folder) -> list:
+    return [load_model(folder / part.subfolder).fitted.stages[0] for part in load_model(folder).parts]
+
+
 def to_pandas(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
@@ -44,38 +56,45 @@ def labels_by_id(rows: pd.DataFrame) -> dict:
     return dict(zip(rows.reading_id, rows.label, strict=True))
 
 
-def test_sharded_models_keep_their_size_and_do_not_depend_on_the_partitioning(spark, samples, folder, configure):
-    configure(SHARD_ROWS.name, 60)
-    n_shards = -(-samples.where(TRAIN).count() // 60)
-    Ensembles.fit(samples.where(TRAIN), SMALL_LEARNERS, folder=folder)
-    saved = to_pandas(spark.read.parquet((folder / "trees").path))
-    n_trees = saved.nodes.map(lambda nodes: count_trees(np.frombuffer(nodes, NODE))).groupby(saved.model_name).sum()
-    assert n_trees.to_dict() == {"forest": max(12, n_shards), "boosting": 4 * n_shards}
+def test_saved_models_keep_their_size_and_do_not_depend_on_the_partitioning(samples, folder, configure, monkeypatch):
+    monkeypatch.setattr(ensembles, "ROWS_PER_PARTITION", 400)
+    train, test = samples.where(TRAIN), samples.where(TEST)
+    fit_and_predict(train, SMALL_LEARNERS, test, folder=folder)
+    n_trees = {name: [part.getNumTrees for part in saved_ensembles(folder / name)] for name in SMALL_LEARNERS}
+    assert n_trees == {"forest": [14, 13], "boosting": [4]}
+
+    configure("spark.sql.shuffle.partitions", 3)
+    reshuffled = fit_and_predict(train.repartition(5), SMALL_LEARNERS, test)
+    for name in SMALL_LEARNERS:
+        reloaded = load_model(folder / name).predict(test)
+        assert_same_rows(reshuffled.where(f"model_name = '{name}'"), reloaded)
+        rows = to_pandas(reloaded)
+        assert len(rows) == test.count() and r_squared(rows.actual, rows.predicted) > 0.7
 
-    predictions = load_model(folder).predict(samples.where(TEST)).toArrow()
-    reshuffled = Ensembles.fit(samples.where(TRAIN).repartition(5), SMALL_LEARNERS)
-    assert_same_rows(reshuffled.predict(samples.where(TEST)), predictions)
-    for _, rows in predictions.to_pandas().groupby("model_name"):
-        assert len(rows) == samples.where(TEST).count() and r_squared(rows.actual, rows.predicted) > 0.7
 
+def test_a_large_training_set_gets_exactly_a_hundred_trees_per_model_from_all_its_rows(spark, folder):
+    key = ("id AS reading_id", "'a' AS station_id", "TIMESTAMP_NTZ '2024-01-01' AS datetime", "'label' AS label_name")
+    rows = spark.range(30_000).selectExpr(*key, "array(float(id % 7), float(id % 2)) AS features", "id % 7D AS actual")
+    predictions = to_pandas(fit_and_predict(rows, TREE_LEARNERS, rows.where("id < 7"), folder=folder))
+    np.testing.assert_allclose(predictions.predicted, predictions.actual, atol=1e-6)
+    for name in TREE_LEARNERS:
+        nodes = spark.read.parquet((folder / name / "*/fitted/stages/*/data").path)
+        n_trees, fewest_rows = nodes.where("nodeData.id = 0").selectExpr("count(*)", "min(nodeData.rawCount)").first()
+        assert n_trees == 100 and fewest_rows > 29_000
 
-def test_a_group_too_large_for_shards_is_fitted_by_mllib_beside_the_others(samples, configure):
-    two_groups = samples.selectExpr("*", "IF(pmod(reading_id, 4) = 0, 'small', 'large') AS size")
-    configure(SHARD_ROWS.name, 300)
-    configure(MAX_SHARDS.name, 2)
-    models = Ensembles.fit(two_groups.where(TRAIN), SMALL_LEARNERS, by=["size"])
-    assert models.large_groups == [{"size": "large", "label_name": "label"}]
-    predictions = to_pandas(models.predict(two_groups.where(TEST)))
-    assert len(predictions) == 2 * samples.where(TEST).count()
-    scores = [r_squared(rows.actual, rows.predicted) for _, rows in predictions.groupby(["size", "model_name"])]
-    assert len(scores) == 4 and min(scores) > 0.6
 
+def test_a_station_too_large_for_a_task_gets_the_same_forest_from_mllib(spark, samples, folder, configure):
+    train, forest = samples.where(TRAIN), SMALL_LEARNERS["forest"]
+    busiest, n_samples = train.groupBy("station_id").count().orderBy("count", ascending=False).first()
+    configure(MAX_STATION_SAMPLES.name, n_samples - 1)
+    assert StationForests.fit(train, forest, folder).large_stations == [busiest]
 
-def test_mllib_can_be_chosen_for_every_model(samples, configure):
-    configure(MAX_SHARDS.name, 0)
-    models = Ensembles.fit(samples.where(TRAIN), {"forest": Forest(n_trees=2, max_depth=2)})
-    assert models.large_groups == [{"label_name": "label"}]
-    assert models.predict(samples.where(TEST)).count() == samples.where(TEST).count()
+    grown = to_pandas(spark.read.parquet((folder / "trees").path))
+    n_trees = grown.nodes.map(lambda nodes: count_trees(np.frombuffer(nodes, NODE))).groupby(grown.station_id).sum()
+    assert set(n_trees) == {sum(part.getNumTrees for part in saved_ensembles(folder / "large_0/RandomForest"))} == {27}
+    test = samples.where(f"{TEST} AND n_train > 0")
+    predictions = to_pandas(StationForests.load(folder).predict(test))
+    assert len(predictions) == test.count() and r_squared(predictions.actual, predictions.predicted) > 0.6
 
 
 def test_metrics_agree_with_mllib(samples):
@@ -86,17 +105,18 @@ def test_metrics_agree_with_mllib(samples):
         assert ours[name] == pytest.approx(evaluator.evaluate(predictions))
 
 
-@pytest.mark.parametrize("query", [modelling.random_forest, modelling.boosted_trees])
-def test_tree_models_predict_exactly_the_test_samples_and_do_it_well(spark, odd_tables, expected, query):
-    found = to_pandas(query(spark, odd_tables))
+@pytest.mark.parametrize("slow_query", [modelling.random_forest, modelling.boosted_trees])
+def test_tree_models_predict_exactly_the_test_samples_and_do_it_well(started, expected, slow_query):
+    found = started[slow_query].result()
     assert labels_by_id(found) == labels_by_id(expected[expected.data_split == "test"])
     assert r_squared(found.label, found.prediction) > 0.5
 
 
-def test_folds_have_the_sizes_and_baselines_of_a_direct_computation(spark, odd_tables, expected):
+@pytest.mark.parametrize("slow_query", [modelling.cross_validate])
+def test_folds_have_the_sizes_and_baselines_of_a_direct_computation(started, expected, slow_query):
     train = expected[expected.data_split == "train"]
     place, size = train.groupby("station_id").cumcount(), train.groupby("station_id").label.transform("size")
-    found = to_pandas(modelling.cross_validate(spark, odd_tables))
+    found = started[slow_query].result()
     assert len(found) == 10
     for row in found.itertuples():
         start = (size - (6 - row.fold) * (size // 6)).where(size >= 6, 0)
@@ -114,10 +134,10 @@ def test_most_stations_are_served_better_by_their_own_forest_than_by_their_mean(
 
 
 @pytest.mark.parametrize(
-    ("query", "n_trials"), [(modelling.tune_random_forest, 15), (modelling.tune_boosted_trees, 20)]
+    ("slow_query", "n_trials"), [(modelling.tune_random_forest, 15), (modelling.tune_boosted_trees, 20)]
 )
-def test_only_the_trial_with_the_lowest_error_is_tested(spark, odd_tables, query, n_trials):
-    trials = to_pandas(query(spark, odd_tables))
+def test_only_the_trial_with_the_lowest_error_is_tested(started, slow_query, n_trials):
+    trials = started[slow_query].result()
     assert trials.trial.tolist() == list(range(1, n_trials + 1))
     assert trials.is_best.tolist() == (trials.valid_rmse == trials.valid_rmse.min()).tolist()
     assert trials.test_r2.notna().equals(trials.is_best) and trials.test_r2.max() > 0.5
@@ -140,15 +160,20 @@ def test_sequence_models_beat_the_mean(spark, odd_tables):
     assert len(epochs) == min(50, best.epoch + 10)
 
 
-def test_a_network_averaged_over_many_partitions_reports_its_true_error_and_reloads(
-    spark, small_tables, folder, monkeypatch
+def test_descent_does_not_depend_on_the_partitioning_reports_its_true_error_and_reloads(
+    spark, small_tables, folder, configure, monkeypatch
 ):
-    monkeypatch.setattr(network, "MIN_PARTITION_ROWS", 100)
-    monkeypatch.setattr(network, "MAX_COLLECTED_SUMS", 3)
-    rows = sensor_samples(read_table(spark, small_tables, "readings")).rows()
-    sequences = Sequences.of(rows, Scaler.fit(rows.where(TRAIN), ["pm25", "o3"]), next_aqi())
-    train = sequences.split(TRAIN, LABEL)
-    fit = network.fit_network(train, sequences.shape, network.Schedule(max_epochs=2))
+    monkeypatch.setattr(descent, "MAX_COLLECTED_SUMS", 3)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    histories = []
+    for n_partitions in (1, 5):
+        configure("spark.sql.shuffle.partitions", n_partitions)
+        rows = sensor_samples(read_table(spark, small_tables, "readings")).rows()
+        sequences = Sequences.of(rows, Scaler.fit(rows.where(TRAIN), ["pm25", "o3"]), next_aqi())
+        train = sequences.split(TRAIN, LABEL)
+        fit = descent.fit_by_descent(train, sequences.length, descent.Schedule(max_epochs=4))
+        histories.append(pd.DataFrame(fit.history))
+    pd.testing.assert_frame_equal(*histories, rtol=1e-7)
     fit.model.save(folder)
 
     (best,) = (epoch for epoch in fit.history if epoch.is_best)
@@ -176,6 +201,9 @@ def test_a_saved_model_predicts_what_it_did_before_saving(spark, odd_tables, exp
         modelling.sequence_regression,
         modelling.sequence_early_stopping,
         modelling.saved_model_scoring,
+        modelling.tuned_train_and_forecast,
+        modelling.forecast_from_registry,
+        modelling.train_from_raw_sources,
     ],
 )
 def test_without_train_samples_there_are_no_rows(spark, tmp_path, query):

@@ -1,5 +1,6 @@
 """Streams that are stopped and resumed while late and repeated rows land."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from airshed.sources.inputs import table_path
 from airshed.sources.keyed_table import KeyedTable
 from airshed.streaming import feed, readings
 from airshed.streaming.runner import Progress, replay, watch_folder
-from tests.builders import arrow_table, column, only, payload, reading, response, series
+from tests.builders import arrow_table, column, only, payload, reading, response, series, write_tables
 from tests.comparison import r_squared, run_sql
 
 
@@ -103,3 +104,43 @@ def test_feed_predictions_follow_the_next_reported_aqi(spark, medium_tables):
     on_scale = scored[scored.aqi.between(0, 500, "neither")].sort_values(["datetime", "payload_id"])
     following = on_scale.groupby("station_id").aqi.shift(-1).dropna()
     assert r_squared(following, on_scale.prediction[following.index]) > 0.7
+
+
+def test_without_readings_to_learn_from_the_feed_is_scored_by_its_fine_particles(spark, tmp_path):
+    bodies = [response(pm25=12), response(pm25=45.4), response(pm25=900), response(), "<html>"]
+    scored = stream_next_aqi(spark, write_tables(tmp_path, feed_payloads=map(payload, bodies)))
+    assert column(scored, "prediction", ["payload_id"]) == pytest.approx([50, 125, 500, 0])
+
+
+def test_windows_reach_back_through_the_ends_of_earlier_months(land, workspace):
+    rows = [reading(96 * step, aqi=step) for step in range(40)]
+    for batch in (rows[:10] + rows[11:38], [rows[10]], rows[38:]):
+        land(readings.keep_series_features, "readings", batch)
+    assert column(readings.series_features_table(workspace).read(), "aqi_lag_24") == [None] * 24 + list(range(16))
+
+
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [
+        (readings.keep_series_features, "readings"),
+        (readings.keep_conditions, "readings"),
+        (feed.keep_feature_table, "feed_payloads"),
+        (feed.keep_daily_counts, "feed_payloads"),
+    ],
+)
+def test_every_scan_of_a_one_station_batch_skips_other_partitions(land, monkeypatch, stream, table):
+    def row(hour: int, station_id: str) -> dict:
+        return reading(hour, station_id) | payload(response(), hour, station_id)
+
+    land(stream, table, [row(0, "a"), row(0, "b")])
+    land(stream, table, [row(2000, "a"), row(4000, "b")])
+    read, filters = KeyedTable.read, []
+
+    def recording_read(*arguments):
+        rows = read(*arguments)
+        filters.extend(re.findall(r"PartitionFilters: \[(.)", rows._jdf.queryExecution().executedPlan().toString()))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", recording_read)
+    land(stream, table, [row(2001, "a")])
+    assert len(filters) >= 2 and "]" not in filters

@@ -1,14 +1,13 @@
-"""The in-task learners against brute force."""
+"""The in-task forest against brute force, the search for settings, and the schedule of epochs."""
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airshed.models.convolution import Convolution
+from airshed.models.descent import Schedule, run_epochs
 from airshed.models.learners import Boosting, Forest
-from airshed.models.network import Schedule, run_epochs
-from airshed.models.trees import Growth, bin_features, grow_trees, sum_leaves
+from airshed.models.trees import Growth, bin_features, count_trees, grow_forest, grow_trees, sum_leaves
 from airshed.models.tuning import SEARCH_SPACES, propose
 from tests.comparison import r_squared
 
@@ -34,7 +33,7 @@ def test_a_stump_finds_the_best_of_all_splits(rows, min_leaf_rows):
 def test_a_deep_tree_reproduces_distinct_rows_unless_a_limit_stops_it():
     features, target = np.arange(8, dtype=np.float32)[:, None], np.arange(8.0)
     np.testing.assert_array_equal(fitted_values(features, target, Growth(9, 1)), target)
-    for limited in (Growth(1, 1), Growth(9, 1, min_split_rows=5), Growth(9, 1, min_gain=5)):
+    for limited in (Growth(1, 1), Growth(9, 1, min_leaf_rows=4)):
         np.testing.assert_array_equal(fitted_values(features, target, limited), np.repeat([1.5, 5.5], 4))
 
 
@@ -49,18 +48,19 @@ def test_trees_grown_together_equal_trees_grown_alone():
     np.testing.assert_allclose(summed(draws), sum(summed(one[np.newaxis]) for one in draws))
 
 
-def test_penalties_shrink_a_leaf():
-    fitted = fitted_values(np.zeros((3, 1), np.float32), np.full(3, -3.0), Growth(2, 1, l1=1, l2=1))
-    np.testing.assert_array_equal(fitted, [-2] * 3)
-
-
-@pytest.mark.parametrize("learner", [Forest(n_trees=30, features_per_split="all"), Boosting(row_share=0.8)])
-def test_ensembles_learn_an_interaction(learner):
+def test_a_forest_learns_an_interaction():
     features = np.random.default_rng(0).uniform(-1, 1, (2000, 4)).astype(np.float32)
     label = 100 + 50.0 * np.abs(features[:, 0].astype(float)) * (features[:, 1] > 0)
-    trees = list(learner.grow(features[:1500], label[:1500], task=0, n_tasks=1))
-    predicted = sum(sum_leaves(tree, features[1500:]) for tree in trees) / learner.members(1)
-    assert r_squared(label[1500:], predicted) > 0.95
+    batches = list(grow_forest(Forest(n_trees=30), features[:1500], label[:1500]))
+    assert sum(map(count_trees, batches)) == 30
+    assert r_squared(label[1500:], sum(sum_leaves(nodes, features[1500:]) for nodes in batches) / 30) > 0.95
+
+
+@pytest.mark.parametrize("n_trees", [1, 25, 26, 100, 163])
+def test_the_parts_of_a_forest_have_all_its_trees_and_their_own_seeds(n_trees):
+    parts = Forest(n_trees).parts()
+    assert sum(part.n_trees for part, _ in parts) == n_trees and len({part.seed for part, _ in parts}) == len(parts)
+    assert all(weight == part.n_trees / n_trees for part, weight in parts)
 
 
 @pytest.mark.parametrize("base", [Forest(), Boosting()])
@@ -71,20 +71,6 @@ def test_proposed_settings_are_different_repeatable_and_in_range(base):
         assert all(getattr(proposal, setting) in values for proposal in proposals)
 
 
-def test_the_network_gradient_matches_finite_differences():
-    random, shape = np.random.default_rng(0), Convolution(steps=5, width=2)
-    # The step is too small to cross a rectifier's kink, and exact in the network's single precision.
-    step = 2.0**-20
-    weights = step * np.round(random.normal(0, 0.3, len(shape.initial_weights(0))) / step)
-    sequences, labels = random.normal(size=(6, 10)), random.normal(size=6)
-
-    def error(at: np.ndarray) -> float:
-        return np.mean((shape.predict(at, sequences) - labels) ** 2)
-
-    slopes = [(error(weights + nudge) - error(weights - nudge)) / (2 * step) for nudge in step * np.eye(len(weights))]
-    np.testing.assert_allclose(shape.gradient(weights, sequences, labels), slopes, atol=1e-7)
-
-
 def test_the_rate_halves_after_five_stalled_epochs_and_training_stops_after_ten():
     errors = [9, 8, *[8] * 6, 7, *[7.5] * 30]
     rates = {}
