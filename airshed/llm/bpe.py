@@ -5,21 +5,19 @@ A Python worker keeps the states that it has built for all its tasks.
 """
 
 import base64
-from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from airshed.llm.arrays import offsets_of
 from airshed.llm.joins import text_of
 from airshed.llm.tasks import Columns, Memo, add_columns, raw_texts, share
-from airshed.llm.transducer import Transducer
+from airshed.llm.transducer import Transducer, pack_ids
 from airshed.llm.utf8 import Utf8Stream
 
 # The split pattern of the GPT-2 family of vocabularies.
@@ -53,20 +51,22 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text. A piece that is a token as a whole is not merged from its bytes."""
-        pieces = self.pattern.findall(text) if len(text) < _LONG_TEXT else (hit[0] for hit in self.pattern.finditer(text))
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), np.uintc)
+        is_long = len(text) > _LONG_TEXT
+        pieces = (found[0] for found in self.pattern.finditer(text)) if is_long else self.pattern.findall(text)
+        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), _ID)
 
     def decode_stream(self, blocks: Iterable[Sequence[int]]) -> Iterator[str]:
         """For each block of ids, the characters that it completes. Unknown ids and ill-formed bytes give U+FFFD."""
         stream, unknown = Utf8Stream(), len(self._spellings) - 1
         for ids in map(np.asarray, blocks):
             tokens = self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32))
-            yield stream.feed(pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], tokens), b"")[0].as_py())
+            yield stream.feed(b"".join(tokens.tolist()))
         yield stream.finish()
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that a whole sequence of ids spells."""
-        return "".join(self.decode_stream(ids[start : start + DECODE_BLOCK] for start in range(0, len(ids), DECODE_BLOCK)))
+        blocks = (ids[start : start + DECODE_BLOCK] for start in range(0, len(ids), DECODE_BLOCK))
+        return "".join(self.decode_stream(blocks))
 
     @cached_property
     def _piece_ids(self) -> Memo:
@@ -74,14 +74,14 @@ class Tokenizer:
 
         def ids_of(piece: str) -> bytes:
             data = piece.encode()
-            return array("I", [ranks[data]] if data in ranks else transducer.encode(data)).tobytes()
+            return pack_ids((ranks[data],)) if data in ranks else transducer.encode(data)
 
         return Memo(ids_of, REMEMBERED_PIECES)
 
     @cached_property
-    def _spellings(self) -> pa.Array:
+    def _spellings(self) -> np.ndarray:
         by_rank = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([by_rank.get(rank, "�".encode()) for rank in range(max(by_rank) + 2)], pa.binary())
+        return np.array([by_rank.get(rank, "�".encode()) for rank in range(max(by_rank) + 2)], object)
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
@@ -96,8 +96,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataF
         rows = [shared.value.encode(text.decode(errors="replace")) for text in raw_texts(chunk)]
         counts = [len(ids) for ids in rows]
         if packed:
-            return {"token_ids": [ids.astype(_ID, copy=False).tobytes() for ids in rows], "n_tokens": counts}
-        lists = pa.ListArray.from_arrays(offsets_of(counts), np.concatenate(rows).view(np.int32))
+            return {"token_ids": [ids.tobytes() for ids in rows], "n_tokens": counts}
+        lists = pa.ListArray.from_arrays(offsets_of(counts), np.concatenate(rows).astype(np.int32))
         return {"token_ids": lists, "n_tokens": counts}
 
     schema = f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}, n_tokens BIGINT"

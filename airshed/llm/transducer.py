@@ -9,72 +9,84 @@ emitted. A guess dies once it spells no token, so the delay depends on the vocab
 Only the states that the input reaches are built. Where one is known, a byte costs one dictionary lookup.
 """
 
+import marshal
+import struct
 from collections.abc import Mapping
 from itertools import pairwise
 
 Tokens = tuple[int, ...]
+# Each guess pairs the tokens that it has closed with the first bytes of the next.
+Guesses = list[tuple[Tokens, bytes]]
 
+# States are numbered in steps of this, so that a state plus a byte is the number of an arc.
+_STATE_STEP = 256
 
-class _State:
-    """``guesses`` pairs closed tokens with the start of the next; ``final`` is the output if the input ends here."""
 
-    __slots__ = ("guesses", "final", "arcs")
-
-    def __init__(self, guesses: tuple[tuple[Tokens, bytes], ...], final: Tokens) -> None:
-        self.guesses, self.final = guesses, final
-        self.arcs: dict[int, tuple[Tokens, _State]] = {}
+def pack_ids(ids: Tokens) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Transducer:
     """Encodes bytes as merging the adjacent pair of lowest rank, again and again, would.
 
-    ``ranks`` must hold every single byte. On reaching ``max_states``, all states are dropped and built anew.
+    ``ranks`` must hold every single byte. An arc takes about 250 bytes with its share of the states. On reaching
+    ``max_arcs``, all are dropped and built anew.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 100_000) -> None:
-        self._ranks, self._max_states = ranks, max_states
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 600_000) -> None:
+        self._ranks, self._max_arcs = ranks, max_arcs
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._start = _State((), ())
-        self._states: dict[tuple, _State] = {}
+        self._arcs: dict[int, tuple[bytes, int]] = {}
+        self._restart()
 
     @property
-    def n_states(self) -> int:
-        """How many states are built."""
-        return len(self._states)
+    def n_arcs(self) -> int:
+        """How many arcs are built."""
+        return len(self._arcs)
 
-    def encode(self, data: bytes) -> list[int]:
-        """The ranks of the tokens of ``data``, in one pass from left to right."""
-        state, tokens = self._start, []
+    def encode(self, data: bytes) -> bytes:
+        """The packed ids of the tokens of ``data``, in one pass from left to right."""
+        state, output, known_arc = 0, bytearray(), self._arcs.get
         for byte in data:
-            emitted, state = state.arcs.get(byte) or self._add_arc(state, byte)
-            tokens += emitted
-        tokens += state.final
-        return tokens
-
-    def _add_arc(self, state: _State, byte: int) -> tuple[Tokens, _State]:
-        letter = bytes([byte])
-        guesses = [(closed, longer) for closed, begun in state.guesses if (longer := begun + letter) in self._prefixes]
-        guesses.append((state.final, letter))
+            emitted, state = known_arc(state + byte) or self._add_arc(state, byte)
+            output += emitted
+        return bytes(output + self._final_outputs[state // _STATE_STEP])
+
+    def _restart(self) -> None:
+        """Keep only the start state. Guesses are stored serialised, in a fifth of the memory."""
+        self._arcs.clear()
+        self._states: dict[bytes, int] = {}
+        self._guesses, self._final_outputs = [marshal.dumps([])], [b""]
+
+    def _add_arc(self, state: int, byte: int) -> tuple[bytes, int]:
+        letter, final = bytes([byte]), self._final_outputs[state // _STATE_STEP]
+        earlier = marshal.loads(self._guesses[state // _STATE_STEP])
+        guesses = [(closed, longer) for closed, begun in earlier if (longer := begun + letter) in self._prefixes]
+        guesses.append((struct.unpack(f"<{len(final) // 4}I", final), letter))
         agreed = 0
         for column in zip(*(closed for closed, _ in guesses)):
             if len(set(column)) > 1:
                 break
             agreed += 1
-        target = self._state_of(tuple((closed[agreed:], begun) for closed, begun in guesses))
-        state.arcs[byte] = arc = state.final[:agreed], target
+        if is_full := len(self._arcs) >= self._max_arcs:
+            self._restart()
+        arc = final[: 4 * agreed], self._state_of([(closed[agreed:], begun) for closed, begun in guesses])
+        if not is_full:
+            self._arcs[state + byte] = arc
         return arc
 
-    def _state_of(self, guesses: tuple[tuple[Tokens, bytes], ...]) -> _State:
-        if guesses not in self._states:
-            if len(self._states) >= self._max_states:
-                for state in (self._start, *self._states.values()):
-                    state.arcs.clear()
-                self._states.clear()
-            self._states[guesses] = _State(guesses, self._close(guesses))
-        return self._states[guesses]
+    def _state_of(self, guesses: Guesses) -> int:
+        # Later versions of the format depend on which objects are shared, so equal values could differ.
+        serialised = marshal.dumps(guesses, 2)
+        if serialised not in self._states:
+            self._states[serialised] = len(self._guesses) * _STATE_STEP
+            self._guesses.append(serialised)
+            self._final_outputs.append(pack_ids(self._close(guesses)))
+        return self._states[serialised]
 
-    def _close(self, guesses: tuple[tuple[Tokens, bytes], ...]) -> Tokens:
+    def _close(self, guesses: Guesses) -> Tokens:
         """The output of the one guess that may end here. If all others may not, the last needs no test."""
         *doubtful, last = [(closed, begun) for closed, begun in guesses if begun in self._ranks]
         closed, token = next((guess for guess in doubtful if self._may_follow(*guess)), last)
