@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 
 from airshed.models import descent, ensembles
 from airshed.models.ensembles import fit_and_predict
-from airshed.models.learners import TREE_LEARNERS, Boosting, Forest
+from airshed.models.learners import Boosting, Forest
 from airshed.models.samples import stage_sensor_samples
 from airshed.models.saved import load_model
 from airshed.models.scaling import Scaler
@@ -75,9 +75,10 @@ def test_saved_models_keep_their_size_and_do_not_depend_on_the_partitioning(samp
 def test_a_large_training_set_gets_exactly_a_hundred_trees_per_model_from_all_its_rows(spark, folder):
     key = ("id AS reading_id", "'a' AS station_id", "TIMESTAMP_NTZ '2024-01-01' AS datetime", "'label' AS label_name")
     rows = spark.range(30_000).selectExpr(*key, "array(float(id % 7), float(id % 2)) AS features", "id % 7D AS actual")
-    predictions = to_pandas(fit_and_predict(rows, TREE_LEARNERS, rows.where("id < 7"), folder=folder))
+    learners = {"forest": Forest(), "boosting": Boosting()}
+    predictions = to_pandas(fit_and_predict(rows, learners, rows.where("id < 7"), folder=folder))
     np.testing.assert_allclose(predictions.predicted, predictions.actual, atol=1e-6)
-    for name in TREE_LEARNERS:
+    for name in learners:
         nodes = spark.read.parquet((folder / name / "*/fitted/stages/*/data").path)
         n_trees, fewest_rows = nodes.where("nodeData.id = 0").selectExpr("count(*)", "min(nodeData.rawCount)").first()
         assert n_trees == 100 and fewest_rows > 29_000
