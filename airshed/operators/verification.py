@@ -12,7 +12,8 @@ from airshed.schemas import STATION, STATION_TIME
 
 def daily_observations(readings: DataFrame, now: datetime) -> DataFrame:
     """Per station and ``forecast_date``, the ``actual`` mean AQI of the readings before ``now``, as last corrected."""
-    corrected = aggregate(readings.where(f"datetime < {literal(now)}"), STATION_TIME, {"aqi": "max_by(aqi, reading_id)"})
+    past = readings.where(f"datetime < {literal(now)}")
+    corrected = aggregate(past, STATION_TIME, {"aqi": "max_by(aqi, reading_id)"})
     dated = with_columns(corrected.where(PLAUSIBLE_AQI), {"forecast_date": "date(datetime)"})
     return aggregate(dated, [*STATION, "forecast_date"], {"actual": "avg(aqi)"})
 

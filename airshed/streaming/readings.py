@@ -97,8 +97,8 @@ def keep_series_features(readings: DataFrame, workspace: Workspace, progress: Pr
         touched = Footprint.of(batch)
         earlier = month_ends.read(touched.stations).where(f"NOT ({touched.months})").select(*columns)
         upsert_partitioned(table, _revised_features(batch, table.read(touched.months).select(*columns).union(earlier)))
-        ends = top_rows(table.read(touched.months).select(*month_ends.schema.names), _STATION_MONTH, NEWEST_FIRST, _REACH)
-        upsert_partitioned(month_ends, ends.drop("place"))
+        revised = table.read(touched.months).select(*month_ends.schema.names)
+        upsert_partitioned(month_ends, top_rows(revised, _STATION_MONTH, NEWEST_FIRST, _REACH).drop("place"))
 
     return progress.start(readings.selectExpr(*READING_KEY, f"{finite('aqi')} AS aqi"), revise)
 

@@ -58,7 +58,8 @@ def test_weekdays_and_the_weekend(check):
     check(profiling.weekday_pattern, "day_of_week day_name n_rows mean_aqi", expected, readings=rows)
     rows += aqi_at((0, 10), (SATURDAY, 11), station_id="b") + aqi_at((0, 5), station_id="c")
     expected = [("a", 30, 30, 0, "Lower"), ("b", 10, 11, 1, "Higher"), ("c", 5, None, None, None)]
-    check(profiling.weekend_effect, "station_id weekday_mean weekend_mean difference direction", expected, readings=rows)
+    columns = "station_id weekday_mean weekend_mean difference direction"
+    check(profiling.weekend_effect, columns, expected, readings=rows)
 
 
 def test_an_empty_month_takes_a_place_but_no_share_of_the_mean(check):
@@ -76,7 +77,8 @@ def test_an_empty_month_takes_a_place_but_no_share_of_the_mean(check):
 
 
 def test_categories_include_their_upper_limit(check):
-    expected = [(1, "Good", 2, 40), (2, "Moderate", 1, 20), (3, "Unhealthy for Sensitive", 1, 20), (6, "Hazardous", 1, 20)]
+    expected = [(1, "Good", 2, 40), (2, "Moderate", 1, 20)]
+    expected += [(3, "Unhealthy for Sensitive", 1, 20), (6, "Hazardous", 1, 20)]
     rows = series(aqi=[-5, 50, 50.1, 150, 301, -1, None])
     check(profiling.category_distribution, "category_code category_name n_rows share_pct", expected, readings=rows)
 
@@ -92,8 +94,8 @@ def test_correlations_use_the_rows_where_both_are_valid_and_skip_constants(spark
     matrix = profiling.correlation_matrix(spark, write_tables(tmp_path, readings=rows)).collect()
     of_aqi = {row.measure_b: (row.n_pairs, row.r) for row in matrix if row.measure_a == "aqi"}
     assert len(matrix) == 55 and (of_aqi["pm10"], of_aqi["co"]) == ((2, pytest.approx(1)), (3, None))
-    ranked = [(1, "pm10", 1.0, "Strong"), (2, "pm25", 1.0, "Strong"), (3, "o3", 0.5, "Moderate"), (4, "no2", 0.0, "Weak")]
-    expected = [(*row, "negative" if row[1] == "no2" else "positive") for row in ranked]
+    ranked = [(1, "pm10", 1.0, "Strong"), (2, "pm25", 1.0, "Strong"), (3, "o3", 0.5, "Moderate")]
+    expected = [*((*row, "positive") for row in ranked), (4, "no2", 0.0, "Weak", "negative")]
     check(profiling.aqi_correlations, "corr_rank measure r strength direction", expected, readings=rows)
     pairs = [("aqi", "pm10", 1.0), ("aqi", "pm25", 1.0), ("o3", "no2", -sqrt(0.75))]
     pairs += [("pm10", "no2", -1.0), ("pm10", "o3", 1.0), ("pm25", "pm10", 1.0)]
@@ -127,14 +129,15 @@ def test_the_yield_of_short_gappy_and_zero_reading_stations(check):
 
 def test_calendar_features(check):
     rows = [reading(6), reading(APRIL + SATURDAY + 18), reading(FEBRUARY + 22)]
-    expected = [(6, 0, 1, 1.0, 0.5, 0, 0, 0), (18, 5, 2, -1.0, sqrt(0.75), 1, 1, 0), (22, 3, 1, -0.5, sqrt(0.75), 0, 0, 1)]
+    expected = [(6, 0, 1, 1.0, 0.5, 0, 0, 0)]
+    expected += [(18, 5, 2, -1.0, sqrt(0.75), 1, 1, 0), (22, 3, 1, -0.5, sqrt(0.75), 0, 0, 1)]
     columns = "hour day_of_week quarter hour_sin month_sin is_weekend is_rush_hour is_night"
     check(features.time_features, columns, expected, readings=rows * 2)
 
 
 def test_interactions_with_gaps_and_a_zero_divisor(check):
     gaps = dict.fromkeys(POLLUTANTS)
-    rows = [reading(**gaps), reading(**gaps | {"pm25": 3, "pm10": -1}), reading(**gaps | {"pm25": 6, "pm10": 2, "co": 4})]
+    rows = [reading(**gaps | given) for given in ({}, {"pm25": 3, "pm10": -1}, {"pm25": 6, "pm10": 2, "co": 4})]
     expected = [(0, None, None, None, None, 55), (2, 1, sqrt(8), None, 2, 55), (12, 4, 2, 2, 8, 55)]
     columns = "pollutant_sum pollutant_mean pollutant_std pm25_pm10_ratio pm_total heat_index"
     check(features.interaction_features, columns, expected, readings=rows)
@@ -162,7 +165,8 @@ def test_the_median_counts_each_reading_once_and_keeps_the_marker(check):
 def test_folds_are_summarised_evenly_whatever_their_size(check):
     logged = [(1, 0, 1), (1, 4, 3), (2, 5, 8), (2, NAN, 1), (None, 0, 99)]
     run = {"run_id": 1, "model_name": "m", "label_name": "aqi", "datetime": at(0)}
-    rows = [run | dict(zip(("prediction_id", "fold", "actual", "predicted"), (n, *row))) for n, row in enumerate(logged)]
+    names = ("prediction_id", "fold", "actual", "predicted")
+    rows = [run | dict(zip(names, (n, *row))) for n, row in enumerate(logged)]
     columns = "n_folds cv_r2_mean cv_r2_std cv_rmse_mean cv_rmse_std cv_mae_mean"
     check(results.fold_metrics_summary, columns, [(2, 0.375, 0.375, 2, 1, 2)], holdout_predictions=rows + rows[:1])
 
@@ -201,7 +205,8 @@ def test_a_repeated_key_is_valid_json_and_a_forged_ending_is_not(check):
 
 def test_forecasts_are_verified_against_the_corrected_daily_mean(check):
     sound = [(1, "2024-01-01", 56), (1, "2024-01-02", 72.0), (1, "2024-01-09", 1), (2, "2025-03-01", 1)]
-    unsound = [(4, "2024-01-01", 1), (1.5, "2024-01-01", 1), (1, "2024-02-30", 1), (1, "2024-1-1", 1), (1, "2024-01-01", "1")]
+    unsound = [(4, "2024-01-01", 1), (1.5, "2024-01-01", 1), (1, "2024-02-30", 1)]
+    unsound += [(1, "2024-1-1", 1), (1, "2024-01-01", "1")]
     entries = [dict(zip(("day", "date", "aqi"), entry)) for entry in sound + unsound]
     documents = [document(1, {"predictions_next_3_days": {"m": [*entries, None, 3], "other": "none"}})] * 2
     readings = aqi_at((0, 300), (0, 40), (1, 60), (2, 90), (2, 500), (DAY, 80), (425 * DAY, 50))
