@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models. ``README.md`` beside this file introduces them.
 
-Documents have a ``doc_id`` and a ``text``, vectors a ``vec_id`` and an ``embedding``. Unless an operator says otherwise:
+Documents have a ``doc_id`` and a ``text``, vectors a ``vec_id`` and an ``embedding``.
+Unless an operator says otherwise:
 
 * a null text is an empty one, and an empty table gives an empty result;
 * a row without an id is compared with no other row;

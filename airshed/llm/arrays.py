@@ -80,8 +80,8 @@ def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
 
 def pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """A binary column whose rows hold the raw bytes of so many consecutive ``values`` each."""
-    offsets = offsets_of(lengths) * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *map(pa.py_buffer, (offsets, values.tobytes()))])
+    offsets, data = pa.py_buffer(offsets_of(lengths) * values.itemsize), pa.py_buffer(values.tobytes())
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, offsets, data])
 
 
 def unpack(column: pa.Array, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:

@@ -88,7 +88,9 @@ class ImpactShard:
             best = np.lexsort((ids, -scores))[:k]
             yield query_ids[query], ids[best], scores[best]
 
-    def possible_members(self, queries: np.ndarray, excluded: np.ndarray, k: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    def possible_members(
+        self, queries: np.ndarray, excluded: np.ndarray, k: int
+    ) -> Iterator[tuple[int, int, np.ndarray]]:
         """Each query's number, the last tier that it read, and the rows that are not proven outside its top ``k``."""
         reading, weights = np.arange(len(queries)), np.ascontiguousarray(queries.T, np.float32)
         lengths = np.linalg.norm(queries.astype(np.float64), axis=1).astype(np.float32)

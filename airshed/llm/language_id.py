@@ -48,7 +48,7 @@ class LanguageOptions:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The fitted ``models`` by language, and their calibration. A language without a typical entropy rejects nothing."""
+    """The fitted ``models`` by language, and their calibration. One without ``typical_bits`` rejects nothing."""
 
     order: int
     kinds: np.ndarray

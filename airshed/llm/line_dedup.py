@@ -2,7 +2,7 @@
 
 Every task records its lines in a once-seen and a twice-seen Bloom filter. The filters are merged range by range on the
 executors, and the twice-seen one is broadcast. Only the lines that it suspects are shuffled, as SHA-256 digests, to be
-counted exactly and given to their first document. A filter has no false negatives, so its size never affects the result.
+counted exactly and given to their first document. A filter has no false negatives, so its size affects no result.
 """
 
 import hashlib

@@ -107,7 +107,8 @@ def drop_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptio
     repeated = surplus.where("kept")
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+    sharing_ids = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
+    return single.union(sharing_ids.dropDuplicates(["doc_id"]))
 
 
 def _shingle_sets(texts: Sequence[bytes], size: int) -> list[np.ndarray]:
@@ -144,7 +145,8 @@ def _sketch(options: MinHashOptions, chunk: pa.RecordBatch) -> Iterator[Columns]
 def _band_keys(signatures: DataFrame, options: MinHashOptions) -> DataFrame:
     width = 2 * options.band_hashes
     banded = signatures.selectExpr("*", f"explode(sequence(0, {options.bands - 1})) AS band")
-    return banded.selectExpr("id", "band", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket")
+    hashes = f"substring(signature, band * {width} + 1, {width})"
+    return banded.selectExpr("id", "band", f"xxhash64(band, {hashes}) AS bucket")
 
 
 def _links(tiles: DataFrame, texts: DataFrame, options: MinHashOptions) -> DataFrame:

@@ -74,7 +74,8 @@ def _place(seed: int, epoch: Column, doc_id: Column) -> Column:
 def _per_leaf(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A broadcast table with at most one row for each leaf, of which a recipe has a bounded number."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)))
+    table = pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)
+    return F.broadcast(spark.createDataFrame(table))
 
 
 def _cutoffs(
@@ -91,7 +92,8 @@ def _cutoffs(
     for bits in [*range(HISTOGRAM_BITS, largest_leaf.bit_length(), HISTOGRAM_BITS), 64]:
         leading = F.shiftright(place, 64 - bits)
         candidates = sizes.join(_per_leaf(sizes.sparkSession, open_leaves, schema), list(_LEAF)).where(inside)
-        bins = aggregate(candidates.withColumn("bin", leading), [*_LEAF, "epoch", "needed", "bin"], {"n": "sum(n_tokens)"})
+        binned = candidates.withColumn("bin", leading)
+        bins = aggregate(binned, [*_LEAF, "epoch", "needed", "bin"], {"n": "sum(n_tokens)"})
         still = with_columns(bins, {"needed": "needed + n - sum(n) OVER (PARTITION BY lang, source ORDER BY bin)"})
         open_leaves = still.where("needed BETWEEN 1 AND n").drop("n").collect()
         inside = leading == F.col("prefix")

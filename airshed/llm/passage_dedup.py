@@ -114,7 +114,9 @@ def _match_neighbours(min_words: int, n_shards: int, chunk: pa.RecordBatch) -> I
         place = ids[split], version[split], position[split] - lead, position[split] - lead + min_words
         passed_on.append(np.rec.fromarrays([seed[split], suffixes.window_hashes(split, lead), *place], dtype=_WINDOW))
     is_first, rows = cell = np.nonzero(ends)
-    yield {"id": ids[rows], "version": version[rows], "start": starts[cell], "end": ends[cell], "is_first": is_first > 0}
+    spans = {"start": starts[cell], "end": ends[cell], "is_first": is_first > 0}
+    yield {"id": ids[rows], "version": version[rows], **spans}
+
     records = np.concatenate(passed_on)
     shards, counts = np.unique(records["hash"] % n_shards, return_counts=True)
     yield {"shard": shards, "windows": pack(records[np.argsort(records["hash"] % n_shards)], counts)}

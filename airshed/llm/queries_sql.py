@@ -3,7 +3,8 @@
 # The rules alone, which is all there is to pages without canonical links or redirects.
 URL_VERDICTS_SQL = """
 WITH rules(action, domain, prefix) AS (
-    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+        ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
 ), located AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
@@ -11,7 +12,8 @@ WITH rules(action, domain, prefix) AS (
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
-SELECT page_id, host, path, domain || prefix AS rule, coalesce(action, 'allow') AS verdict, NULL::VARCHAR AS blocked_alias
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(action, 'allow') AS verdict,
+    NULL::VARCHAR AS blocked_alias
 FROM located LEFT JOIN rules ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """
@@ -45,7 +47,8 @@ FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 EMBEDDING_DEDUP_SQL = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding) AND len(list_filter(embedding, lambda x: x != 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
 ), links AS MATERIALIZED (
     SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id != b.vec_id
     WHERE list_cosine_similarity(a.vector, b.vector) >= 0.93
@@ -68,7 +71,8 @@ WITH split AS (
     SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id != owner) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (owner IS NULL OR doc_id = owner), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (owner IS NULL OR doc_id = owner), ''))
+        AS kept_sha256
 FROM keyed LEFT JOIN common USING (key) GROUP BY doc_id
 """
 

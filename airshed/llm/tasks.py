@@ -5,6 +5,7 @@ The code takes an Arrow record batch and answers with ``{column name: values}``.
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -111,7 +112,7 @@ def map_partitions(
 
 def map_chunks(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     """The rows that ``work`` makes of each of the :func:`text_chunks`."""
-    return map_partitions(rows, lambda batches: (made for chunk in text_chunks(batches) for made in work(chunk)), schema)
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(work, text_chunks(batches))), schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Work, schema: str, order: Sequence[str] = ()) -> DataFrame:
@@ -120,9 +121,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Work, schema: str, or
     A group is held in memory, so the caller must have bounded its size.
     """
     dealt = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_partitions(
-        dealt, lambda batches: (made for chunk in _whole_groups(batches, keys) for made in work(chunk)), schema
-    )
+    return map_partitions(dealt, lambda batches: chain.from_iterable(map(work, _whole_groups(batches, keys))), schema)
 
 
 def add_columns(

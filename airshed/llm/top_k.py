@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from airshed.llm.arrays import run_offsets, vector_matrix
 from airshed.llm.impacts import ImpactShard
@@ -31,8 +32,8 @@ def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """
     squared_length = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scale} * double(x)) + 1, 2))"
     usable = vectors.select("vec_id", "embedding").where(f"vec_id IS NOT NULL AND {squared_length} < 9.2E18")
-    scaled = usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS v")
-    return aggregate(scaled, ["vec_id"], {"vector": "min(v)"})
+    scaled = {"vec_id": "bigint(vec_id)", "vector": f"transform(embedding, x -> floor({scale} * double(x)))"}
+    return aggregate(with_columns(usable, scaled), ["vec_id"], {"vector": "min(vector)"})
 
 
 def build_index(vectors: DataFrame, shard_rows: int = 4096) -> DataFrame:
@@ -67,8 +68,9 @@ def search(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = Tru
         .groupBy("task", "block", "shard")
         for rows, other, count in ((blocks, "shard", n_shards), (index, "block", n_blocks))
     )
-    found = asking.cogroup(asked).applyInArrow(_searcher(k, skip_own_id), "query_id BIGINT, vec_id BIGINT, score BIGINT")
-    return top_rows(found, ["query_id"], "score DESC, vec_id", k).selectExpr("query_id", "place AS rank", "vec_id", "score")
+    found = asking.cogroup(asked).applyInArrow(_searcher(k, skip_own_id), from_arrow_schema(_RESULT))
+    best = top_rows(found, ["query_id"], "score DESC, vec_id", k)
+    return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
 def _deal(vectors: DataFrame, name: str, rows_each: int) -> tuple[DataFrame, int]:

@@ -42,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     links = alias_links(pages)
     if redirects is not None:
         links = links.union(redirects.selectExpr("string(url)", "string(target)"))
-    ends = links.where(f"{_host('url')} != '' AND {_host('target')} != ''").selectExpr(_address("url"), _address("target"))
+    between_hosts = links.where(f"{_host('url')} != '' AND {_host('target')} != ''")
+    ends = between_hosts.selectExpr(_address("url"), _address("target"))
     blocked = _blocked_addresses(connected_components(ends), rules)
 
     judged = _with_rule(pages.selectExpr("page_id", "string(url) AS url"), rules)

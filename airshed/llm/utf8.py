@@ -1,7 +1,7 @@
 """Decoding UTF-8 that arrives in pieces, as it does when a character is spread over several tokens."""
 
 _ANY = (0x80, 0xBF)
-# The well-formed multi-byte sequences of the Unicode standard: a range of first bytes, and those of the bytes to follow.
+# The well-formed multi-byte sequences of the Unicode standard: the range of the first byte, and those of the rest.
 _SEQUENCES = {
     (0xC2, 0xDF): (_ANY,),
     (0xE0, 0xE0): ((0xA0, 0xBF), _ANY),
