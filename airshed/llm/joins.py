@@ -47,10 +47,15 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Mapping[str, Column]) -> tup
     return rows.join(lookup.select(F.struct("*").alias(found)), matches, "left"), found
 
 
+def fits_broadcast(per_id: DataFrame) -> bool:
+    """Whether a table of an id and a number or two is small enough to broadcast. This counts it now."""
+    return per_id.count() <= MAX_BROADCAST_IDS
+
+
 def narrowed_to(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare a later join on ``id`` from shuffling texts that ``wanted`` does not name.
 
-    The wanted ids are counted now. If they are too many to broadcast, all texts go on and the join drops the others.
+    If the wanted ids are too many to broadcast, all texts go on and the join drops the others.
     """
     ids = wanted.select("id").distinct()
-    return texts.join(F.broadcast(ids), "id", "left_semi") if ids.count() <= MAX_BROADCAST_IDS else texts
+    return texts.join(F.broadcast(ids), "id", "left_semi") if fits_broadcast(ids) else texts

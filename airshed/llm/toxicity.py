@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.joins import identified_texts, narrowed_to, text_of
+from airshed.llm.joins import fits_broadcast, identified_texts, text_of
 from airshed.llm.tasks import Columns, Memo, add_columns, map_chunks, map_partitions, raw_texts, share, text_chunks
 from airshed.operators.frames import aggregate
 from airshed.sources.scratch import stage
@@ -104,8 +104,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, options: ToxicityOptions =
     """
     known = labels.selectExpr("bigint(doc_id) AS id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     known = stage(aggregate(known, ["id"], {"toxic": "max(toxic)"}))
+    examples = identified_texts(docs).join(F.broadcast(known) if fits_broadcast(known) else known, "id")
     # Folds go by text, so that a document is not scored by dictionaries made from its own copy.
-    examples = narrowed_to(identified_texts(docs), known).join(known, "id")
     examples = examples.selectExpr("text", "toxic", f"int(pmod(xxhash64(text), {FOLDS})) AS fold")
     *by_fold, final = _train_dictionaries(examples, options)
     return ToxicityModel(final, *_calibrate(examples, by_fold))
