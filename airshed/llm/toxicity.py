@@ -30,6 +30,8 @@ FOLDS = 4
 # Savings are measured in so many steps, and each is tried as the threshold.
 LEVELS = 10
 REMEMBERED_WINDOWS = 1_000_000
+# A longer window, such as an encoded image, would crowd a dictionary. It is scored like any other.
+MAX_ENTRY_BYTES = 1024
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # zstandard looks for no match near the end of its input, and stores an input that hardly shrinks as it is.
@@ -169,16 +171,17 @@ def _train_dictionaries(examples: DataFrame, options: ToxicityOptions) -> list[D
     schema = ", ".join(["window BINARY", *(f"{cell} INT" for cell in cells)])
     counted = map_partitions(examples, partial(_count_windows, options.window_words), schema)
     sums = {cell: f"sum({cell})" for cell in cells}
-    counts = stage(aggregate(counted.where(f"length(window) <= {Memo.LONGEST_KEY * options.window_words}"), ["window"], sums))
+    counts = stage(aggregate(counted, ["window"], sums))
     totals = np.reshape(counts.selectExpr(*(f"coalesce({total}, 0)" for total in sums.values())).first(), (2, FOLDS))
 
     # No entry takes under four bytes, so a dictionary could not hold more candidates than these.
+    eligible = counts.where(f"length(window) <= {MAX_ENTRY_BYTES}")
     ordinary, toxic = (F.expr(" + ".join(half)) for half in (cells[:FOLDS], cells[FOLDS:]))
     surplus = toxic - ordinary * (options.min_lift / 2 * float(totals[1].sum() / max(totals[0].sum(), 1)))
     candidates = {
         bytes(window): row
         for merit in (ordinary, surplus)
-        for window, *row in counts.orderBy(merit.desc(), "window").take(options.dictionary_bytes // 4)
+        for window, *row in eligible.orderBy(merit.desc(), "window").take(options.dictionary_bytes // 4)
     }
     windows = sorted(candidates)
     table = np.reshape([candidates[window] for window in windows], (-1, 2, FOLDS))
@@ -219,7 +222,8 @@ def _calibrate(examples: DataFrame, by_fold: Sequence[Dictionaries]) -> tuple[in
     shared = share(examples.sparkSession, by_fold)
 
     def describe(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        hits = np.array([shared.value[fold].hits(text) for fold, text in zip(chunk["fold"].to_pylist(), raw_texts(chunk))])
+        texts = zip(chunk["fold"].to_pylist(), raw_texts(chunk))
+        hits = np.array([shared.value[fold].hits(text) for fold, text in texts])
         toxic, hits = chunk["toxic"].filter(hits[:, 0] > 0), hits[hits[:, 0] > 0]
         for level in range(1, LEVELS + 1):
             _, log_hits, log_windows = _features(hits[:, level], hits[:, 0]).T
@@ -235,7 +239,9 @@ def _calibrate(examples: DataFrame, by_fold: Sequence[Dictionaries]) -> tuple[in
     return level, fits[level][1]
 
 
-def _fit_curve(hits: np.ndarray, windows: np.ndarray, n_toxic: np.ndarray, n_all: np.ndarray) -> tuple[float, np.ndarray]:
+def _fit_curve(
+    hits: np.ndarray, windows: np.ndarray, n_toxic: np.ndarray, n_all: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The log loss and the weights of a ridge logistic regression on counted cases, by Newton's method."""
     features, weights = np.column_stack([np.ones(len(hits)), hits, windows]), np.zeros(3)
     for _ in range(50):
