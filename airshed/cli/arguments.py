@@ -81,7 +81,7 @@ def _readiness(parser: ArgumentParser) -> None:
 
 
 def _page(parser: ArgumentParser) -> None:
-    parser.add_argument("page", choices=("conditions", "forecast", "models", "results", "registry"))
+    parser.add_argument("page", choices=("conditions", "forecast", "models", "results", "registry", "verification"))
 
 
 def _stream(parser: ArgumentParser) -> None:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.models.options import TrainingOptions
 from airshed.operators import dashboard
 from airshed.operators.cleaning import CleaningRules, clean
+from airshed.operators.forecasting import FORECAST_DAYS
 from airshed.operators.frames import small_table
 from airshed.operators.profiling.quality import HORIZON_DAYS
+from airshed.operators.verification import verify_forecasts
 from airshed.plans import ingest
 from airshed.plans.cleaning import clean_table, refresh_cleaned
 from airshed.plans.daily import run_daily_cycle
@@ -20,6 +22,7 @@ from airshed.plans.serving import forecast_with_registered
 from airshed.plans.training import train
 from airshed.queries.catalog import all_queries
 from airshed.schemas import FEATURE_TABLE
+from airshed.sources.documents import forecast_entries
 from airshed.sources.feature_store import as_readings
 from airshed.sources.history import audit_batches, parse_histories, read_history_lines
 from airshed.sources.inputs import read_input, read_table
@@ -178,6 +181,9 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
         "models": lambda: dashboard.published_comparison(workspace.documents.read()),
         "results": lambda: dashboard.document_status(workspace.documents.read()),
         "registry": lambda: best_entries(workspace.registry.entries()),
+        "verification": lambda: verify_forecasts(
+            forecast_entries(workspace.documents.read(), FORECAST_DAYS), _readings(spark, args), args.now
+        ),
     }
     return pages[args.page]()
 

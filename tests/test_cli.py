@@ -23,7 +23,7 @@ def test_jobs_share_a_named_table_in_the_workspace(small_tables, tmp_path, capsy
     assert sum(pq.read_table(tmp_path / "status")["n_rows"].to_pylist()) == len(pq.read_table(tmp_path / "rows"))
 
 
-@pytest.mark.parametrize("page", ["forecast", "models", "results", "registry"])
+@pytest.mark.parametrize("page", ["forecast", "models", "results", "registry", "verification"])
 def test_dashboard_pages_of_a_new_workspace_are_empty(tmp_path, capsys, page):
     cli.main(["show", page, "--workspace", str(tmp_path)])
     assert "station_id" in capsys.readouterr().out
