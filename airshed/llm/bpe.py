@@ -14,7 +14,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from airshed.llm.arrays import offsets_of
+from airshed.llm.arrays import offsets_of, pack
 from airshed.llm.joins import text_of
 from airshed.llm.tasks import Columns, Memo, add_columns, raw_texts, share
 from airshed.llm.transducer import Transducer, pack_ids
@@ -84,24 +84,24 @@ class Tokenizer:
         return np.array([by_rank.get(rank, "�".encode()) for rank in range(max(by_rank) + 2)], object)
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, round_trip: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each row's whole ``text``, and ``n_tokens``. A null text has none.
 
     The ids are an array of integers or, if ``packed``, the bytes of little-endian unsigned 32-bit integers that
-    training shards hold.
+    training shards hold. ``round_trip`` also adds the ``decoded_text`` of the ids, for which :func:`decode` would
+    need a second Python worker in every task.
     """
     shared = share(docs.sparkSession, tokenizer)
 
     def work(chunk: pa.RecordBatch) -> Columns:
         rows = [shared.value.encode(text.decode(errors="replace")) for text in raw_texts(chunk)]
-        counts = [len(ids) for ids in rows]
-        if packed:
-            return {"token_ids": [ids.tobytes() for ids in rows], "n_tokens": counts}
-        lists = pa.ListArray.from_arrays(offsets_of(counts), np.concatenate(rows).astype(np.int32))
-        return {"token_ids": lists, "n_tokens": counts}
+        ids, counts = np.concatenate(rows), [len(row) for row in rows]
+        token_ids = pack(ids, counts) if packed else pa.ListArray.from_arrays(offsets_of(counts), ids.astype(np.int32))
+        decoded = {"decoded_text": list(map(shared.value.decode, rows))} if round_trip else {}
+        return {"token_ids": token_ids, "n_tokens": counts, **decoded}
 
     schema = f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}, n_tokens BIGINT"
-    return add_columns(docs, {"text": text_of(docs)}, work, schema)
+    return add_columns(docs, {"text": text_of(docs)}, work, f"{schema}, decoded_text STRING" if round_trip else schema)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

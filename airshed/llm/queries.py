@@ -42,10 +42,9 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its number of tokens and the digests of their ids and of the text that they decode to."""
-    tokenizer = presets.multilingual_tokenizer()
-    encoded = bpe.encode(_read(spark, data_dir, "documents", "doc_id", "text"), tokenizer, packed=True)
-    return bpe.decode(encoded.drop("text"), tokenizer).selectExpr(
-        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    docs = _read(spark, data_dir, "documents", "doc_id", "text")
+    return bpe.encode(docs, presets.multilingual_tokenizer(), packed=True, round_trip=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded_text, 256) AS decoded_sha256"
     )
 
 
