@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. Its result is written as
 Parquet to the shared checkpoint folder and read again, so a lost executor costs only tasks of the current stage.
-Every stage accepts nulls in any column, repeated rows and an empty table, and drops columns beyond ``DOCUMENT_COLUMNS``.
+Every stage accepts nulls in any column, repeated rows and an empty table, and drops any extra columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,22 +36,20 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Texts without words are copies of nothing."""
+    """Keep the smallest id of each group of near copies. A text without words is a copy of nothing."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select by the production recipe. A document that two epochs take is there twice; one without an id is not taken."""
+    """Select by the production recipe. A document that two epochs take is there twice; one without an id goes."""
     return mix_sources(docs, presets.RECIPE).select(*DOCUMENT_COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids`` as little-endian 32-bit integers, ``n_tokens``, and whether the ids decode to its text."""
-    tokenizer = presets.multilingual_tokenizer()
-    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
-    encoded = bpe.encode(docs.withColumn("digest", digest), tokenizer, packed=True)
-    decoded = bpe.decode(encoded.drop("text"), tokenizer).withColumn("decodes_to_text", digest == F.col("digest"))
-    return decoded.select("doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids", "decodes_to_text")
+    """Each row's ``token_ids``, as little-endian 32-bit integers, ``n_tokens``, and whether they decode to its text."""
+    encoded = bpe.encode(docs, presets.multilingual_tokenizer(), packed=True, round_trip=True)
+    is_lossless = "decoded_text = coalesce(string(text), '') AS decodes_to_text"
+    return encoded.selectExpr("doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids", is_lossless)
 
 
 STAGES = [
