@@ -25,6 +25,9 @@ Work = Callable[[pa.RecordBatch], Iterable[Columns]]
 
 # Arrays derived from this much text still fit a core's cache.
 CHUNK_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _ByValue:
@@ -91,6 +94,15 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
     yield from unfinished
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python at most ``BATCH_BYTES`` at a time.
+
+    The JVM and the worker each hold several copies of a batch outside the heap, and keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     length = len(next(iter(columns.values())))
     absent = {field.name: pa.nulls(length, field.type) for field in layout if field.name not in columns}
@@ -101,6 +113,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of the stream of batches of each partition."""
+    _keep_batches_small(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     layout = to_arrow_schema(declared)
 
@@ -128,6 +141,7 @@ def add_columns(
     rows: DataFrame, inputs: Mapping[str, Column], work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Add the columns that ``work`` computes, row for row, from ``inputs``. No other column leaves the JVM."""
+    _keep_batches_small(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     layout = to_arrow_schema(declared)
 
