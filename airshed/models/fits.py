@@ -1,5 +1,6 @@
 """Working on many MLlib models side by side, with only a few of them in memory at a time."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import cache, partial
 from threading import BoundedSemaphore
@@ -14,6 +15,14 @@ from airshed.sources.scratch import scratch_folder
 MAX_CONCURRENT_MODELS = 8
 # A model and the histograms of its fit are given this much of the submitting JVM's heap.
 HEAP_PER_MODEL = 600 * 2**20
+# Every task of a fit sends a histogram for every node, and every task of a prediction unpacks the whole model.
+# So small partitions cost more than they save.
+ROWS_PER_PARTITION = 100_000
+
+
+def partitions_for(n_rows: int) -> int:
+    """Over how many tasks so many samples are worth spreading."""
+    return max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
 
 
 def _concurrency(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from airshed.functions.values import Literal, literal
 from airshed.models.breakpoints import BreakpointModel
 from airshed.models.descent import LinearModel
-from airshed.models.fits import blend_predictions
+from airshed.models.fits import blend_predictions, partitions_for
 from airshed.models.mllib import MllibModel
 from airshed.sources.storage import Folder
 
@@ -45,6 +45,7 @@ class CompositeModel:
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Score now the samples of the labels that the model has."""
+        samples = samples.coalesce(partitions_for(samples.count()))
 
         def by_part(part: Part) -> DataFrame:
             of_label = samples.where(f"label_name = {literal(part.label_name)}")

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
-from airshed.models import descent, ensembles
+from airshed.models import descent, fits
 from airshed.models.ensembles import fit_and_predict
 from airshed.models.learners import Boosting, Forest
 from airshed.models.samples import stage_sensor_samples
@@ -57,7 +57,7 @@ def labels_by_id(rows: pd.DataFrame) -> dict:
 
 
 def test_saved_models_keep_their_size_and_do_not_depend_on_the_partitioning(samples, folder, configure, monkeypatch):
-    monkeypatch.setattr(ensembles, "ROWS_PER_PARTITION", 400)
+    monkeypatch.setattr(fits, "ROWS_PER_PARTITION", 400)
     train, test = samples.where(TRAIN), samples.where(TEST)
     fit_and_predict(train, SMALL_LEARNERS, test, folder=folder)
     n_trees = {name: [part.getNumTrees for part in saved_ensembles(folder / name)] for name in SMALL_LEARNERS}
