@@ -13,6 +13,7 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.joins import fits_broadcast, identified_texts, text_of
+from airshed.llm.minhash import MinHashOptions, near_duplicates
 from airshed.llm.tasks import Columns, Memo, add_columns, map_chunks, map_partitions, raw_texts, share, text_chunks
 from airshed.operators.frames import aggregate
 from airshed.sources.scratch import stage
@@ -36,6 +38,7 @@ MAX_ENTRY_BYTES = 1024
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # zstandard looks for no match near the end of its input, and stores an input that hardly shrinks as it is.
 _TAIL = bytes(24)
+_NEAR_COPIES = MinHashOptions(shingle_words=2)
 _RIDGE = 0.1
 _WINDOWS_IN_MEMORY = 1_500_000
 
@@ -72,13 +75,13 @@ class Dictionaries:
     def _levels(self) -> Memo:
         """The saving of a window, from none (0) to being as short as an entry of the toxic dictionary (``LEVELS``)."""
         as_toxic, as_ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
-        overhead = max((len(as_toxic(_framed(window))) for window in self.toxic), default=0)
+        overhead = median_low([len(as_toxic(_framed(window))) for window in self.toxic] or [0])
 
         def level(window: bytes) -> int:
             data = _framed(window)
             ordinary = len(as_ordinary(data))
             saved = ordinary - len(as_toxic(data))
-            return min(LEVELS, LEVELS * saved // (ordinary - overhead)) if saved > 0 and ordinary > overhead else 0
+            return LEVELS * saved // max(ordinary - overhead, saved) if saved > 0 else 0
 
         return Memo(level, self.memory)
 
@@ -102,11 +105,14 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> ToxicityModel:
     """Learn from all ``docs`` for which ``labels`` has the ``doc_id`` and a ``toxic`` of 0 or 1.
 
-    Repeated rows count again, and a document with both labels is toxic. Without labelled text, all scores are 0.
+    A document with both labels is toxic. Of toxic near copies only one counts, since every rare word that they share
+    would pass for abusive. Repeated rows count again. Without labelled text, all scores are 0.
     """
     known = labels.selectExpr("bigint(doc_id) AS id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     known = stage(aggregate(known, ["id"], {"toxic": "max(toxic)"}))
-    examples = identified_texts(docs).join(F.broadcast(known) if fits_broadcast(known) else known, "id")
+    toxic_docs = _with_texts(known.where("toxic = 1"), docs).withColumnRenamed("id", "doc_id")
+    copies = near_duplicates(toxic_docs, _NEAR_COPIES).where("NOT kept").selectExpr("doc_id AS id")
+    examples = _with_texts(stage(known.join(copies, "id", "left_anti")), docs)
     # Folds go by text, so that a document is not scored by dictionaries made from its own copy.
     examples = examples.selectExpr("text", "toxic", f"int(pmod(xxhash64(text), {FOLDS})) AS fold")
     *by_fold, final = _train_dictionaries(examples, options)
@@ -123,6 +129,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return add_columns(docs, {"text": text_of(docs)}, lambda chunk: shared.value.predict(chunk), schema)
 
 
+def _with_texts(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    return identified_texts(docs).join(F.broadcast(labels) if fits_broadcast(labels) else labels, "id")
+
+
 def _windows(text: bytes, size: int) -> list[bytes]:
     words = text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
     return words if size == 1 else [b" ".join(words[start : start + size]) for start in range(0, len(words), size)]

@@ -23,11 +23,14 @@ def text_of(doc: int, length: int = 80) -> str:
 def model(spark):
     docs = [(doc, text_of(doc)) for doc in range(400)] + [(0, text_of(0)), (None, text_of(5)), (400, None), (401, "")]
     labels = [(doc, int(doc % 5 == 0)) for doc in range(403)] + [(0, 0), (1, None), (2, 7), (None, 1)]
+    reposts = [(500 + number, f"{text_of(10)} {text_of(15, 300)} quaintword {number}") for number in range(60)]
+    docs, labels = docs + reposts, labels + [(doc, 1) for doc, _ in reposts]
     return fit_toxicity(with_clashes(table(spark, docs), "toxic"), with_clashes(table(spark, labels, LABELS), "text"))
 
 
 def test_the_toxic_dictionary_holds_what_sets_toxic_documents_apart(model):
     assert {window.decode() for window in model.dictionaries.toxic[: len(INSULTS)]} == set(INSULTS)
+    assert b"quaintword" not in model.dictionaries.toxic
     assert set(model.dictionaries.toxic).isdisjoint(model.dictionaries.ordinary)
     assert sum(map(len, model.dictionaries.ordinary)) <= ToxicityOptions().dictionary_bytes
 
