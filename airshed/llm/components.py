@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     schema = schema_text(edges)
-    edges = map_chunks(edges, _join_locally, schema)
+    # Links often come from Python code. Writing them first keeps a task from needing two Python workers at once.
+    edges = map_chunks(stage(edges), _join_locally, schema)
     while True:
         edges = stage(map_groups(edges, ["node"], _join_locally, schema))
         if _is_flat(edges):
