@@ -11,12 +11,14 @@ Spark shuffles one row per item and tile. Pairs exist only inside a task, a slic
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airshed.llm.arrays import expand_ranges, run_ends, slices_by_weight
+from airshed.llm.hot_keys import HotKeys
 from airshed.llm.tasks import Work, map_groups, numpy_columns
 from airshed.operators.frames import aggregate, with_columns
 from airshed.sources.scratch import stage
@@ -29,33 +31,43 @@ PAIRS_AT_ONCE = 2**15
 _WITHIN, _LEFT, _RIGHT = range(3)
 
 
-def shared_buckets(keys: DataFrame) -> DataFrame:
-    """Of the rows ``id``, ``band``, ``bucket``, those whose bucket holds another item too, with its ``size``."""
+@dataclass(frozen=True)
+class Buckets:
+    """The ``members`` of buckets, as ``id``, ``band``, ``bucket`` and its ``size``, and which buckets are ``hot``."""
+
+    members: DataFrame
+    hot: HotKeys
+
+
+def shared_buckets(keys: DataFrame) -> Buckets:
+    """Of the rows ``id``, ``band``, ``bucket``, those whose bucket holds another item too."""
     sizes = stage(aggregate(keys, ["bucket"], {"size": "count(*)"}).where("size > 1"))
-    return stage(keys.join(sizes.hint("shuffle_hash"), "bucket"))
+    hot = HotKeys.from_sizes(sizes, ["bucket"], "size")
+    return Buckets(stage(hot.join(keys, sizes.hint("shuffle_hash"), ["id"])), hot)
 
 
-def leader_tiles(members: DataFrame, items: DataFrame, block_size: int) -> DataFrame:
+def leader_tiles(buckets: Buckets, items: DataFrame, block_size: int) -> DataFrame:
     """Tiles that pair each member of a crowded bucket with one leader. Rows carry the columns of ``items``.
 
     A bucket's leader is the member whose buckets are fullest, which is the most typical one. An item follows the
     leader that it meets most often.
     """
-    crowded = members.where(f"size > {CROWDED_BUCKET}")
+    crowded = buckets.members.where(f"size > {CROWDED_BUCKET}")
     weighted = with_columns(crowded, {"weight": "sum(size) OVER (PARTITION BY id)"})
     heads = stage(aggregate(weighted, ["bucket"], {"leader": "min_by(id, struct(-weight, id))"}))
     choice = {"bucket": "mode(leader, true)", "tile": f"pmod(xxhash64(id), ceil(max(size) / {block_size}))"}
-    followers = aggregate(crowded.join(heads, "bucket").drop("bucket"), ["id"], choice).where("id != bucket")
+    meetings = buckets.hot.join(crowded, heads, ["id"]).drop("bucket")
+    followers = aggregate(meetings, ["id"], choice).where("id != bucket")
     seats = followers.selectExpr(*TILE, f"stack(2, bucket, {_LEFT}, id, {_RIGHT}) AS (id, side)").distinct()
     return with_columns(seats, {"group_id": "id"}).join(items, "id")
 
 
-def remaining_tiles(members: DataFrame, groups: DataFrame, items: DataFrame, block_size: int) -> DataFrame:
+def remaining_tiles(buckets: Buckets, groups: DataFrame, items: DataFrame, block_size: int) -> DataFrame:
     """Tiles that pair all members of a bucket that are in different ``groups``. Rows carry the columns of ``items``.
 
     ``groups`` has ``id`` and ``group_id``; an item that it lacks is in the group of its own id.
     """
-    grouped = with_columns(members.join(groups, "id", "left"), {"group_id": "coalesce(group_id, id)"})
+    grouped = with_columns(buckets.members.join(groups, "id", "left"), {"group_id": "coalesce(group_id, id)"})
     per_group = aggregate(grouped, ["bucket", "group_id"], {"n": "count(*)"})
     mixed = aggregate(per_group, ["bucket"], {"main": "max(struct(n, group_id))", "total": "sum(n)"})
     apart = with_columns(mixed.where("total > main.n"), {"main": f"if(total > {block_size}, main, NULL)"})
@@ -66,7 +78,7 @@ def remaining_tiles(members: DataFrame, groups: DataFrame, items: DataFrame, blo
         f"ceil((total - coalesce(main.n, 0)) / {block_size}) AS open_blocks",
     )
     in_main = "group_id <=> main_group"
-    placed = grouped.join(stage(layout), "bucket").selectExpr(
+    placed = buckets.hot.join(grouped, stage(layout), ["id"]).selectExpr(
         "id",
         "group_id",
         "band",

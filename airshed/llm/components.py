@@ -5,7 +5,7 @@ dealt by their larger end, and each task joins all that it holds by union-find.
 node that its smaller end is linked with. Even a long path is flat after a logarithmic number of passes.
 
 A hub never gathers its links in one task: it leaves a chunk with at most one link to a smaller node, and the links
-that point to it meet it in a join that adaptive execution can split. Every pass is written to the shared folder.
+that point to it meet it in a salted join. Every pass is written to the shared folder.
 """
 
 from collections.abc import Iterator
@@ -13,9 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airshed.llm.arrays import smallest_reachable
+from airshed.llm.hot_keys import HotKeys
 from airshed.llm.tasks import Columns, map_chunks, map_groups, numpy_columns
 from airshed.operators.frames import aggregate, schema_text
 from airshed.sources.scratch import stage
@@ -35,8 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stage(map_groups(edges, ["node"], _join_locally, schema))
         if _is_flat(edges):
             return edges
-        above = stage(edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("above")))
-        edges = edges.join(above, F.expr("root = via"), "left").selectExpr("node", "coalesce(above, root) AS root")
+        above = stage(aggregate(edges, ["node"], {"above": "min(root)"}).withColumnRenamed("node", "root"))
+        hubs = HotKeys.of(edges, ["root"])
+        edges = hubs.join(edges, above, ["node"], "left").selectExpr("node", "coalesce(above, root) AS root")
 
 
 def _join_locally(chunk: pa.RecordBatch) -> Iterator[Columns]:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from airshed.llm.arrays import hash_rows, smallest_reachable, vector_matrix
 from airshed.llm.buckets import leader_tiles, map_tiles, remaining_tiles, shared_buckets, tile_pairs
 from airshed.llm.components import connected_components
+from airshed.llm.hot_keys import HotKeys
 from airshed.llm.tasks import Columns, map_chunks, numpy_columns
 from airshed.operators.frames import aggregate, with_columns
 from airshed.sources.scratch import stage
@@ -89,16 +90,17 @@ def near_duplicate_vectors(
     (population,) = distinct.groupBy("scope").count().selectExpr("coalesce(max(count), 0)").first()
     hashing = HashTables.design(threshold, recall, population, seed)
 
-    members = shared_buckets(_bucket_keys(items, hashing))
+    buckets = shared_buckets(_bucket_keys(items, hashing))
     follow = partial(_follow_leaders, math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
-    groups = stage(map_tiles(leader_tiles(members, items, block_size), follow, "id BIGINT, group_id BIGINT"))
-    tiles = remaining_tiles(members, groups, items, block_size)
+    groups = stage(map_tiles(leader_tiles(buckets, items, block_size), follow, "id BIGINT, group_id BIGINT"))
+    tiles = remaining_tiles(buckets, groups, items, block_size)
     found = stage(map_tiles(tiles, partial(_compare, threshold, hashing), "id BIGINT, root BIGINT, n_links BIGINT"))
     components = connected_components(groups.union(found.select("id", "root"))).toDF("id", "root")
 
     verdicts = _count_links(distinct, groups, found).join(components, "id", "left")
     per_vector = stage(verdicts.selectExpr("scope", "vector", "n_links", "coalesce(root, id) AS root"))
-    per_id = usable.join(per_vector, ["scope", "vector"]).select("id", "n_links", "root")
+    much_copied = HotKeys.from_sizes(distinct, ["scope", "vector"], "copies")
+    per_id = much_copied.join(usable, per_vector, ["id"]).select("id", "n_links", "root")
     return (
         vectors.selectExpr("bigint(vec_id) AS id")
         .join(per_id, "id", "left")
@@ -172,5 +174,6 @@ def _count_links(distinct: DataFrame, groups: DataFrame, found: DataFrame) -> Da
     grouped = with_columns(distinct.join(groups, "id", "left"), {"group_id": "coalesce(group_id, id)"})
     inside = stage(aggregate(grouped, ["group_id"], {"inside": "sum(copies) - 1"}))
     outside = aggregate(found, ["id"], {"outside": "sum(n_links)"})
-    counted = grouped.join(inside, "group_id").join(outside, "id", "left")
+    large_groups = HotKeys.from_sizes(inside, ["group_id"], "inside")
+    counted = large_groups.join(grouped, inside, ["id"]).join(outside, "id", "left")
     return with_columns(counted, {"n_links": "inside + coalesce(outside, 0)"})

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.bloom import FILTER_WORD, SeenFilters, may_contain
+from airshed.llm.hot_keys import HotKeys
 from airshed.llm.joins import attach, text_of, unused_name, version_key, versioned_texts
 from airshed.llm.tasks import Columns, map_chunks, map_partitions, raw_texts, share, text_chunks
 from airshed.operators.frames import aggregate, task_count
@@ -63,7 +64,7 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     suspects = stage(map_chunks(texts, partial(_suspects, twice, rules.min_chars), schema))
     census = {"n_documents": "count(DISTINCT id)", "owner": "max(id)" if rules.newest_first else "min(id)"}
     common = stage(aggregate(suspects, ["digest"], census).where(f"n_documents >= {rules.min_documents}"))
-    surplus = suspects.join(common, "digest").where("id != owner")
+    surplus = HotKeys.from_sizes(common, ["digest"], "n_documents").join(suspects, common, ["id"]).where("id != owner")
     return _without_lines(docs, aggregate(surplus, ["id", "version"], {"lines": "flatten(collect_set(lines))"}))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from airshed.llm.arrays import hash_rows, offsets_of, pack, unpack, windows
 from airshed.llm.buckets import TILE, leader_tiles, map_tiles, remaining_tiles, shared_buckets, tile_pairs
 from airshed.llm.components import connected_components
+from airshed.llm.hot_keys import HotKeys
 from airshed.llm.joins import identified_texts, narrowed_to, text_of
 from airshed.llm.tasks import Columns, map_chunks, map_groups, raw_texts, text_chunks
 from airshed.llm.words import Words
@@ -87,12 +88,13 @@ def near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptions())
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     distinct = stage(aggregate(linkable, ["fingerprint", "signature"], {"id": "min(id)", "copies": "count(*)"}))
     originals = distinct.where("copies > 1").selectExpr("fingerprint", "id AS original")
-    copies = linkable.join(originals, "fingerprint").select("id", "original")
+    much_copied = HotKeys.from_sizes(distinct, ["fingerprint"], "copies")
+    copies = much_copied.join(linkable, originals, ["id"]).select("id", "original")
 
     texts, signatures = identified_texts(docs), distinct.select("id", "signature")
-    members = shared_buckets(_band_keys(signatures, options))
-    groups = connected_components(_links(leader_tiles(members, signatures, options.block_size), texts, options))
-    tiles = remaining_tiles(members, groups.toDF("id", "group_id"), signatures, options.block_size)
+    buckets = shared_buckets(_band_keys(signatures, options))
+    groups = connected_components(_links(leader_tiles(buckets, signatures, options.block_size), texts, options))
+    tiles = remaining_tiles(buckets, groups.toDF("id", "group_id"), signatures, options.block_size)
     components = connected_components(copies.union(groups).union(_links(tiles, texts, options)))
     return sketches.join(components.toDF("id", "root"), "id", "left").selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(root, id) AS component_id", "root IS NULL AS kept"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import pack, run_offsets, unpack
+from airshed.llm.hot_keys import HotKeys
 from airshed.llm.joins import attach, narrowed_to, text_of, version_key, versioned_texts
 from airshed.llm.suffixes import Anchors, SortedSuffixes
 from airshed.llm.tasks import Columns, add_columns, map_chunks, map_groups, map_partitions, numpy_columns, raw_texts
@@ -66,7 +67,8 @@ def _matches(texts: DataFrame, min_words: int, block_size: int) -> DataFrame:
 
     # Block 0 holds all suffixes of a seed that is not split.
     block = f"if(size > {block_size}, 1 + pmod(xxhash64(id, version, number), ceil(size / {block_size})), 0)"
-    placed = seeds.join(sizes.hint("shuffle_hash"), "seed").selectExpr("id", "version", "number", f"{block} AS block")
+    sized = HotKeys.from_sizes(sizes, ["seed"], "size").join(seeds, sizes.hint("shuffle_hash"), ["id", "number"])
+    placed = sized.selectExpr("id", "version", "number", f"{block} AS block")
     wanted = stage(aggregate(placed, ["id", "version"], {"wanted": "collect_list(struct(number, block))"}))
     sources = narrowed_to(texts, wanted).dropDuplicates(["id", "version"]).join(wanted, ["id", "version"])
     schema = "seed BIGINT, block BIGINT, id BIGINT, version BIGINT, position INT, suffix BINARY, before BINARY"

@@ -8,9 +8,9 @@ always comes first: an allowed page stays allowed whatever its aliases are.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.llm.components import connected_components
+from airshed.llm.hot_keys import HotKeys
 from airshed.llm.page_links import alias_links
 from airshed.operators.frames import aggregate, small_table, with_columns
 from airshed.sources.scratch import stage
@@ -46,10 +46,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     ends = between_hosts.selectExpr(_address("url"), _address("target"))
     blocked = _blocked_addresses(connected_components(ends), rules)
 
-    judged = _with_rule(pages.selectExpr("page_id", "string(url) AS url"), rules)
-    spread = judged.join(blocked, F.expr(f"rule IS NULL AND address = {_address('url')}"), "left")
+    addressed = pages.selectExpr("page_id", "string(url) AS url", f"{_address('string(url)')} AS address")
+    spread = HotKeys.of(addressed, ["address"]).join(_with_rule(addressed, rules), blocked, ["page_id"], "left")
     verdict = f"coalesce(action, if(blocked_alias IS NULL, '{ALLOW}', '{BLOCK}')) AS verdict"
-    return spread.selectExpr("page_id", "url", "host", "path", "rule", verdict, "blocked_alias")
+    reason = "if(rule IS NULL, blocked_alias, NULL) AS blocked_alias"
+    return spread.selectExpr("page_id", "url", "host", "path", "rule", verdict, reason)
 
 
 def drop_blocked_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -91,11 +92,13 @@ def _with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     located = with_columns(rows, {"host": _host("url"), "path": _part("url", 2)})
     (most_labels,) = rules.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()
     suffixes = f"array_distinct(transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n)))"
-    domains = located.select("host").distinct().selectExpr("host", f"explode({suffixes}) AS domain")
+    hosts = stage(aggregate(located, ["host"], {"n_urls": "count(*)"}))
+    domains = hosts.selectExpr("host", f"explode({suffixes}) AS domain")
     ranked = f"struct(length(rule) AS length, action = '{ALLOW}' AS allows, rule, action, prefix)"
     of_host = stage(aggregate(domains.join(rules, "domain"), ["host"], {"candidates": f"collect_set({ranked})"}))
     best = "array_max(filter(candidates, candidate -> startswith(path, candidate.prefix)))"
-    decided = with_columns(located.join(of_host, "host", "left"), {"best": best})
+    busy_hosts = HotKeys.from_sizes(hosts, ["host"], "n_urls")
+    decided = with_columns(busy_hosts.join(located, of_host, rows.columns, "left"), {"best": best})
     return decided.select(*located.columns, "best.rule", "best.action")
 
 
@@ -104,4 +107,5 @@ def _blocked_addresses(components: DataFrame, rules: DataFrame) -> DataFrame:
     members = components.union(components.selectExpr("root AS node", "root").distinct())
     judged = _with_rule(members.selectExpr("node", "root", "concat('://', node) AS url"), rules)
     culprits = stage(aggregate(judged.where(f"action = '{BLOCK}'"), ["root"], {"blocked_alias": "min(node)"}))
-    return stage(members.join(culprits, "root").selectExpr("node AS address", "blocked_alias"))
+    blocked = HotKeys.of(components, ["root"]).join(members, culprits, ["node"])
+    return stage(blocked.selectExpr("node AS address", "blocked_alias"))

@@ -1,8 +1,8 @@
-"""Settings under which even small tables cross the boundaries of batches, chunks and partitions."""
+"""Settings under which even small tables cross the boundaries of batches, chunks and partitions, and have hot keys."""
 
 import pytest
 
-from airshed.llm import tasks
+from airshed.llm import hot_keys, tasks
 
 
 @pytest.fixture
@@ -12,3 +12,4 @@ def small_pieces(configure, monkeypatch) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 3)
     monkeypatch.setattr(tasks, "CHUNK_BYTES", 5000)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 4)

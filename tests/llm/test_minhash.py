@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from airshed.llm.buckets import remaining_tiles
+from airshed.llm.buckets import remaining_tiles, shared_buckets
 from airshed.llm.minhash import MinHashOptions, drop_near_duplicates, near_duplicates, plausible_pairs
 from tests.llm.corpus import passed_through, prose, records, roots_of, table, with_clashes, words
 
@@ -79,9 +79,9 @@ def test_one_row_of_each_class_stays(spark):
 
 
 def test_a_settled_mass_in_one_bucket_is_spread_over_tiles_of_linear_total_size(spark):
-    members = spark.range(5003).selectExpr("id", "0 AS band", "7L AS bucket", "5003L AS size")
+    buckets = shared_buckets(spark.range(5003).selectExpr("id", "0 AS band", "7L AS bucket"))
     groups = spark.range(1, 5000).selectExpr("id", "0L AS group_id")
-    tiles = remaining_tiles(members, groups, spark.range(5003), 100)
+    tiles = remaining_tiles(buckets, groups, spark.range(5003), 100)
     sizes = [row["count"] for row in tiles.groupBy("tile").count().collect()]
     assert max(sizes) < 150 and sum(sizes) == 5000 + 3 * 51
 
