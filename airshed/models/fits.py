@@ -1,9 +1,11 @@
-"""Working on many MLlib models side by side, with only a few of them in memory at a time."""
+"""Working on many MLlib models side by side, with no more of them in memory than the submitting JVM can hold."""
 
 import math
-from collections.abc import Callable, Sequence
-from functools import cache, partial
-from threading import BoundedSemaphore
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from threading import Condition
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,9 @@ from airshed.session import run_together
 from airshed.sources.scratch import scratch_folder
 
 MAX_CONCURRENT_MODELS = 8
-# A model and the histograms of its fit are given this much of the submitting JVM's heap.
+# Models may take this share of the submitting JVM's heap. The rest is left to Spark.
+HEAP_SHARE = 0.7
+# What is set aside for a model of unknown size.
 HEAP_PER_MODEL = 600 * 2**20
 # Every task of a fit sends a histogram for every node, and every task of a prediction unpacks the whole model.
 # So small partitions cost more than they save.
@@ -25,36 +29,66 @@ def partitions_for(n_rows: int) -> int:
     return max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
 
 
-def _concurrency(spark: SparkSession) -> int:
-    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-    return max(1, min(MAX_CONCURRENT_MODELS, heap // HEAP_PER_MODEL))
+@dataclass(frozen=True)
+class Contribution:
+    """A function that fits or loads a model and scores samples with it, its ``weight``, and the ``heap`` it needs."""
 
+    predict: Callable[[], DataFrame]
+    weight: float
+    heap: int = HEAP_PER_MODEL
 
-@cache
-def _slots(count: int) -> BoundedSemaphore:
-    """Shared by all callers, since they share the heap."""
-    return BoundedSemaphore(count)
 
+class HeapShares:
+    """The heap that the models in use have reserved."""
 
-def blend_predictions(samples: DataFrame, parts: Sequence[tuple[Callable[[], DataFrame], float]]) -> DataFrame:
-    """For each sample and ``model_name``, the weighted sum of what the ``parts`` predict.
+    def __init__(self) -> None:
+        self._reserved: list[int] = []
+        self._changed = Condition()
 
-    A part is a function that fits or loads a model and scores some of ``samples``, and its weight. Its
-    predictions are written at once, so that its model can be released.
+    @contextmanager
+    def reserve(self, size: int, capacity: int) -> Iterator[None]:
+        """Wait until ``size`` fits into ``capacity`` beside the others. A model that never would runs alone."""
+
+        def has_room() -> bool:
+            fits = len(self._reserved) < MAX_CONCURRENT_MODELS and sum(self._reserved) + size <= capacity
+            return fits or not self._reserved
+
+        with self._changed:
+            self._changed.wait_for(has_room)
+            self._reserved.append(size)
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._reserved.remove(size)
+                self._changed.notify_all()
+
+
+# One for all callers, since they share the JVM.
+_heap_shares = HeapShares()
+
+
+def _heap_for_models(spark: SparkSession) -> int:
+    return int(HEAP_SHARE * getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory())
+
+
+def blend_predictions(samples: DataFrame, parts: Sequence[Contribution]) -> DataFrame:
+    """For each sample and ``model_name``, the weighted sum of what the ``parts`` predict for some of ``samples``.
+
+    A part's predictions are written at once, so that its model can be released.
     """
     spark = samples.sparkSession
-    folder, at_once = scratch_folder(spark), _concurrency(spark)
-    slots = _slots(at_once)
+    folder, capacity = scratch_folder(spark), _heap_for_models(spark)
 
-    def write(number: int, predict: Callable[[], DataFrame], weight: float) -> str:
+    def write(number: int, part: Contribution) -> str:
         path = (folder / f"part_{number}").path
-        with slots:
-            with_columns(predict(), {"predicted": f"predicted * {literal(weight)}"}).write.parquet(path)
+        with _heap_shares.reserve(part.heap, capacity):
+            with_columns(part.predict(), {"predicted": f"predicted * {literal(part.weight)}"}).write.parquet(path)
         return path
 
-    paths = run_together(spark, (partial(write, number, *part) for number, part in enumerate(parts)), at_once)
+    paths = run_together(spark, (partial(write, *entry) for entry in enumerate(parts)), MAX_CONCURRENT_MODELS)
     answer = with_columns(samples.drop("features"), {"model_name": "string(NULL)", "predicted": "double(NULL)"})
     written = spark.read.schema(answer.schema).parquet(*paths)
-    if all(weight == 1 for _, weight in parts):
+    if all(part.weight == 1 for part in parts):
         return written
     return aggregate(written, answer.drop("predicted").columns, {"predicted": "sum(predicted)"})

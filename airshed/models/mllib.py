@@ -16,6 +16,10 @@ _COLUMNS = {"featuresCol": "features", "labelCol": "actual", "predictionCol": "p
 RIDGE_PENALTY = 1.0
 # What one task may spend on the histograms of one pass. Many fits run side by side.
 HISTOGRAM_MEGABYTES = 64
+# The heap that a fit takes for each node of its trees, and for the histograms of each node of their widest level.
+BYTES_PER_NODE = 350
+BYTES_PER_HISTOGRAM = 2**16
+BYTES_PER_FIT = 64 * 2**20
 
 
 def tree_estimator(learner: Learner, n_rows: int) -> Estimator:
@@ -39,6 +43,17 @@ def tree_estimator(learner: Learner, n_rows: int) -> Estimator:
     )
 
 
+def heap_needed(learner: Learner, n_rows: int) -> int:
+    """About how many bytes a fit to ``n_rows`` takes in the submitting JVM if every tree grows as large as it can.
+
+    On a single machine the tasks run there too, and hold the histograms on both sides of a shuffle.
+    """
+    n_trees, at_once = (learner.n_trees, learner.n_trees) if isinstance(learner, Forest) else (learner.n_rounds, 1)
+    n_leaves = min(2**learner.max_depth, n_rows)
+    histograms = min(at_once * n_leaves // 2 * BYTES_PER_HISTOGRAM, HISTOGRAM_MEGABYTES * 2**20)
+    return BYTES_PER_FIT + 2 * histograms + n_trees * 2 * n_leaves * BYTES_PER_NODE
+
+
 def ridge_estimator() -> Estimator:
     """Ridge regression, which MLlib solves from one pass of distributed normal equations."""
     return LinearRegression(regParam=RIDGE_PENALTY, **_COLUMNS)

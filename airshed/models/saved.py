@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from airshed.functions.values import Literal, literal
 from airshed.models.breakpoints import BreakpointModel
 from airshed.models.descent import LinearModel
-from airshed.models.fits import blend_predictions, partitions_for
+from airshed.models.fits import Contribution, blend_predictions, partitions_for
 from airshed.models.mllib import MllibModel
 from airshed.sources.storage import Folder
 
@@ -51,7 +51,7 @@ class CompositeModel:
             of_label = samples.where(f"label_name = {literal(part.label_name)}")
             return load_model(self.folder / part.subfolder).predict(of_label)
 
-        return blend_predictions(samples, [(partial(by_part, part), part.weight) for part in self.parts])
+        return blend_predictions(samples, [Contribution(partial(by_part, part), part.weight) for part in self.parts])
 
 
 Model = CompositeModel | MllibModel | LinearModel | BreakpointModel
