@@ -54,9 +54,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
 
 def drop_blocked_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """The rows of ``pages`` that :func:`judge_urls` allows."""
-    blocked = stage(judge_urls(pages, rules, redirects).where(f"verdict = '{BLOCK}'").select("url").distinct())
-    return pages.join(blocked, pages["url"] == blocked["url"], "left_anti")
+    """The rows of ``pages`` that :func:`judge_urls` allows. The pages of a much-crawled URL are spread by their ids."""
+    verdicts = judge_urls(pages, rules, redirects)
+    blocked = stage(verdicts.where(f"verdict = '{BLOCK}'").select("page_id", "url").distinct())
+    return pages.join(blocked, [pages[name].eqNullSafe(blocked[name]) for name in blocked.columns], "left_anti")
 
 
 def _lower(text: str) -> str:
