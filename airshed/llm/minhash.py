@@ -24,7 +24,7 @@ from airshed.llm.arrays import hash_rows, offsets_of, pack, unpack, windows
 from airshed.llm.buckets import TILE, leader_tiles, map_tiles, remaining_tiles, shared_buckets, tile_pairs
 from airshed.llm.components import connected_components
 from airshed.llm.hot_keys import HotKeys
-from airshed.llm.joins import identified_texts, narrowed_to, text_of
+from airshed.llm.joins import identified_texts, narrowed_to, text_of, unused_name
 from airshed.llm.tasks import Columns, map_chunks, map_groups, raw_texts, text_chunks
 from airshed.llm.words import Words
 from airshed.operators.frames import aggregate
@@ -102,7 +102,10 @@ def near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptions())
 
 
 def drop_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptions()) -> DataFrame:
-    """The rows of ``docs`` that :func:`near_duplicates` keeps. Of rows that share an id, one stays."""
+    """The rows of ``docs`` that :func:`near_duplicates` keeps. Of rows that share an id, one with the last text stays.
+
+    Texts are ordered by their bytes, after null, so a repeated run keeps the same text.
+    """
     verdicts = aggregate(near_duplicates(docs, options), ["doc_id", "kept"], {"n_rows": "count(*)"})
     surplus = stage(verdicts.where("doc_id IS NOT NULL AND (NOT kept OR n_rows > 1)"))
     single = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
@@ -110,7 +113,9 @@ def drop_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptio
     if repeated.isEmpty():
         return single
     sharing_ids = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
-    return single.union(sharing_ids.dropDuplicates(["doc_id"]))
+    place = unused_name(docs, "place")
+    ranked = sharing_ids.withColumn(place, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY string(text) DESC)"))
+    return single.union(ranked.where(f"{place} = 1").drop(place))
 
 
 def _shingle_sets(texts: Sequence[bytes], size: int) -> list[np.ndarray]:

@@ -78,6 +78,12 @@ def test_one_row_of_each_class_stays(spark):
     assert Counter(row["doc_id"] for row in kept) == {3: 1, 8: 1, 9: 1, None: 2} and passed_through(kept)
 
 
+def test_the_text_that_stays_of_a_shared_id_does_not_depend_on_row_order(spark):
+    rows = [(1, "a"), (1, None), (1, "b"), (2, "d"), (2, None), (2, "c")]
+    kept = records(drop_near_duplicates(with_clashes(table(spark, rows), "place")))
+    assert sorted((row["doc_id"], row["text"], row["place"]) for row in kept) == [(1, "b", "extra"), (2, "d", "extra")]
+
+
 def test_a_settled_mass_in_one_bucket_is_spread_over_tiles_of_linear_total_size(spark):
     buckets = shared_buckets(spark.range(5003).selectExpr("id", "0 AS band", "7L AS bucket"))
     groups = spark.range(1, 5000).selectExpr("id", "0L AS group_id")
