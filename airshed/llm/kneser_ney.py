@@ -71,6 +71,15 @@ class Ngrams:
         means[some] = np.add.reduceat(values.take(self.kind), self.offsets[:-1][some]) / counts[some]
         return means
 
+    def tally(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text by text: offsets, its n-grams among the ``wanted`` distinct ones, and the part of it that each is."""
+        (at,) = wanted.take(self.kind).nonzero()
+        text = np.searchsorted(self.offsets, at, "right") - 1
+        pairs, counts = np.unique(text * len(wanted) + self.kind[at], return_counts=True)
+        text, kind = np.divmod(pairs, len(wanted))
+        offsets = np.searchsorted(text, np.arange(len(self.offsets)))
+        return offsets, self.distinct[kind], counts / np.diff(self.offsets)[text]
+
 
 @dataclass(frozen=True)
 class HashArray:
@@ -81,12 +90,14 @@ class HashArray:
 
     @classmethod
     def of(cls, hashes: np.ndarray, values: np.ndarray) -> "HashArray":
-        """Sort one or more distinct hashes together with their values."""
+        """Sort distinct hashes together with their values."""
         order = np.argsort(hashes)
         return cls(hashes[order], values[order].astype(np.float32))
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The value of each hash, by binary search."""
+        if not len(self.hashes):
+            return np.full(len(hashes), default, np.float32)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.values[at], default)
 

@@ -2,7 +2,10 @@
 
 Spark counts the n-grams of all labelled documents. Models made from nine tenths of them score the last tenth, which
 shows what entropy is typical of each language, how far above it genuine documents go, and how sure a lead makes a
-choice. The final models use all counts. Prediction reads every whole text and does not shuffle.
+choice. The final models use every n-gram with its true count, and prediction reads every whole text.
+
+Models that fit a broadcast score the texts without a shuffle. Larger ones stay in Spark tables: the part that the most
+frequent n-grams need is broadcast, and a text's other n-grams are joined. The entropies are the same up to rounding.
 """
 
 from collections import defaultdict
@@ -14,10 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.llm.arrays import hash_rows, pack, unpack
-from airshed.llm.joins import text_of
-from airshed.llm.kneser_ney import KneserNey, Ngrams, character_kinds, distinct_rows
+from airshed.llm.hot_keys import HotKeys
+from airshed.llm.joins import text_of, unused_name
+from airshed.llm.kneser_ney import HashArray, KneserNey, Ngrams, character_kinds, distinct_rows
+from airshed.llm.ngram_tables import NgramTables
 from airshed.llm.tasks import Columns, add_columns, map_chunks, map_partitions, raw_texts, share, text_chunks
 from airshed.operators.frames import aggregate
 from airshed.sources.scratch import stage
@@ -33,11 +39,11 @@ _COUNTS_IN_MEMORY = 1_000_000
 
 @dataclass(frozen=True)
 class LanguageOptions:
-    """The size of the models and the strictness of rejection.
+    """The order of the models, the size of their broadcast and the strictness of rejection.
 
-    The languages share ``max_ngrams`` evenly: with a share of ``m``, a language keeps the n-grams that make up at least
-    ``1 / m`` of its text. About ``false_rejection_rate`` of genuine documents are rejected, and none that is within
-    ``min_excess_bits`` per character of what is typical for its language.
+    At most ``max_ngrams`` n-grams of all languages together are broadcast; any others are looked up by joins. About
+    ``false_rejection_rate`` of genuine documents are rejected, and none that is within ``min_excess_bits`` per
+    character of what is typical for its language.
     """
 
     order: int = 4
@@ -48,7 +54,10 @@ class LanguageOptions:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The fitted ``models`` by language, and their calibration. One without ``typical_bits`` rejects nothing."""
+    """The fitted ``models`` by language, and their calibration. One without ``typical_bits`` rejects nothing.
+
+    If there are ``tables``, they hold the whole models, and ``models`` are their excerpts for the ``covered`` n-grams.
+    """
 
     order: int
     kinds: np.ndarray
@@ -56,11 +65,36 @@ class LanguageIdentifier:
     typical_bits: Mapping[str, float] = field(default_factory=dict)
     max_excess_bits: float = np.inf
     sharpness: float = 1.0
+    covered: HashArray | None = None
+    tables: NgramTables | None = None
 
     def entropies(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The bits per character of each text under each model, and its length; that is 0 if it has no letter."""
+        """The bits per character of each text under each model, and its length; that is 0 if it has no letter.
+
+        Whole models read the ``text``. Excerpts cannot tell alone, and read what the joins have ``measured``.
+        """
+        if self.covered is None:
+            return self._bits(Ngrams.of(raw_texts(chunk), self.order, self.kinds))
+        bits, lengths = chunk["measured"].flatten()
+        return bits.flatten().to_numpy().reshape(len(chunk), -1), lengths.to_numpy()
+
+    def split(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
+        """For each text, the part of its entropies that covered n-grams make up, and its other n-grams."""
         grams = Ngrams.of(raw_texts(chunk), self.order, self.kinds)
-        bits = [grams.means(-np.log2(model.chances(grams.distinct))) for model in self.models.values()]
+        is_covered = self.covered.get(hash_rows(grams.distinct), 0) > 0
+        bits, lengths = self._bits(grams, is_covered)
+        offsets, others, weights = grams.tally(~is_covered)
+        packed = pack(others, np.full(len(others), self.order)).cast(pa.binary())
+        yield {
+            "digest": chunk["digest"],
+            "bits": list(bits),
+            "length": lengths,
+            "gram": pa.ListArray.from_arrays(offsets, packed),
+            "weight": pa.ListArray.from_arrays(offsets, weights),
+        }
+
+    def _bits(self, grams: Ngrams, counted: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        bits = [grams.means(-np.log2(model.chances(grams.distinct)) * counted) for model in self.models.values()]
         return np.column_stack(bits), np.diff(grams.offsets) * grams.has_letter
 
     def predict(self, chunk: pa.RecordBatch) -> Columns:
@@ -86,10 +120,10 @@ def fit_language_identifier(docs: DataFrame, options: LanguageOptions = Language
     schema = "lang STRING, held_back BOOLEAN, gram BINARY, n BIGINT"
     counted = map_partitions(labelled, partial(_count_ngrams, options.order, kinds), schema)
     counts = stage(aggregate(counted, ["lang", "gram"], {"n_all": "sum(n)", "n_fit": "sum(if(held_back, 0, n))"}))
-    frequent = _frequent_ngrams(counts, options.max_ngrams)
-    trial = LanguageIdentifier(options.order, kinds, _models(frequent, "n_fit"))
+    blank = LanguageIdentifier(options.order, kinds, {})
+    trial = _with_models(blank, counts.selectExpr("lang", "gram", "n_fit AS n").where("n > 0"), options.max_ngrams)
     calibrated = _calibrate(trial, labelled.where("held_back"), options) if trial.models else trial
-    return replace(calibrated, models=_models(frequent, "n_all"))
+    return _with_models(calibrated, counts.selectExpr("lang", "gram", "n_all AS n"), options.max_ngrams)
 
 
 def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -99,9 +133,13 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
     the language that sorts first. A text that is null or has no letter, and any text if no language was learned, is
     ``und`` with score 0, has no entropy and is rejected.
     """
-    shared = share(docs.sparkSession, identifier)
+    shared = share(docs.sparkSession, replace(identifier, tables=None))
     schema = "lang_pred STRING, score DOUBLE, cross_entropy DOUBLE, rejected BOOLEAN"
-    return add_columns(docs, {"text": text_of(docs)}, lambda chunk: shared.value.predict(chunk), schema)
+    predict = partial(add_columns, work=lambda chunk: shared.value.predict(chunk), schema=schema)
+    if identifier.tables is None:
+        return predict(docs, {"text": text_of(docs)})
+    measured = unused_name(docs, "measured")
+    return predict(_join_entropies(docs, identifier, measured), {"measured": F.col(measured)}).drop(measured)
 
 
 def _spread(lengths: np.ndarray) -> np.ndarray:
@@ -141,25 +179,65 @@ def _count_ngrams(order: int, kinds: np.ndarray, batches: Iterator[pa.RecordBatc
     yield from flush()
 
 
-def _frequent_ngrams(counts: DataFrame, max_ngrams: int) -> pa.Table:
-    """At most ``max_ngrams`` rows. Counts are in units of the least that is kept, so smoothing suits what is left."""
-    totals = stage(aggregate(counts, ["lang"], {"total": "sum(n_all)"}))
-    units = totals.selectExpr("lang", f"greatest(1, double(total) * {totals.count()} / {max_ngrams}) AS unit")
-    kept = counts.join(units, "lang").where("n_all >= unit")
-    return kept.selectExpr("lang", "gram", "n_all / unit AS n_all", "n_fit / unit AS n_fit").toArrow()
+def _with_models(identifier: LanguageIdentifier, counts: DataFrame, max_ngrams: int) -> LanguageIdentifier:
+    """Give ``identifier`` the models of all ``counts``, with at most ``max_ngrams`` of their n-grams in memory."""
+    if counts.count() <= max_ngrams:
+        return replace(identifier, models=_models(counts.toArrow()), covered=None, tables=None)
+    tables = NgramTables.fit(counts, identifier.order)
+    frequent = stage(_most_frequent(counts, max_ngrams // counts.select("lang").distinct().count()))
+    hashes = hash_rows(unpack(frequent.toArrow()["gram"], "<u4")[0].reshape(-1, identifier.order))
+    covered = HashArray.of(hashes, np.ones(len(hashes)))
+    return replace(identifier, models=tables.excerpts(frequent), covered=covered, tables=tables)
+
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` n-grams, above a bar found from a histogram of the logarithms of their counts."""
+    ranked = aggregate(counts, ["gram"], {"band": "floor(16 * log2(sum(n)))"})
+    for band, size in sorted(ranked.groupBy("band").count().collect(), reverse=True):
+        limit -= size
+        if limit < 0:
+            return ranked.where(f"band > {band}").select("gram")
+    return ranked.select("gram")
 
-def _models(frequent: pa.Table, counts: str) -> dict[str, KneserNey]:
-    seen, models = frequent.filter(pc.field(counts) > 0).sort_by("gram"), {}
-    for lang in sorted(seen["lang"].unique().to_pylist()):
-        rows = seen.filter(pc.field("lang") == lang)
+
+def _models(counts: pa.Table) -> dict[str, KneserNey]:
+    models = {}
+    for lang in sorted(counts["lang"].unique().to_pylist()):
+        rows = counts.filter(pc.field("lang") == lang)
         grams = unpack(rows["gram"], "<u4")[0].reshape(len(rows), -1)
-        models[lang] = KneserNey.fit(grams, np.maximum(rows[counts].to_numpy(), 1))
+        models[lang] = KneserNey.fit(grams, rows["n"].to_numpy())
     return models
 
 
+def _join_entropies(docs: DataFrame, identifier: LanguageIdentifier, name: str) -> DataFrame:
+    """Add the struct ``name``: each text's ``bits`` under the identifier's tables, and its ``length``."""
+    shared = share(docs.sparkSession, replace(identifier, tables=None))
+    digest = F.unhex(F.sha2(F.coalesce(text_of(docs), F.lit("")), 256)).alias("digest")
+    schema = "digest BINARY, bits ARRAY<DOUBLE>, length BIGINT, gram ARRAY<BINARY>, weight ARRAY<DOUBLE>"
+    split = map_chunks(docs.select(digest, text_of(docs).alias("text")), lambda rows: shared.value.split(rows), schema)
+    once = {column: f"first({column})" for column in split.columns[1:]}
+    texts = stage(aggregate(split, ["digest"], {**once, "copies": "count(*)"}))
+
+    others = texts.selectExpr("digest", "inline(arrays_zip(gram, weight))")
+    asked = stage(aggregate(others, ["gram"], {"n_texts": "count(*)"}))
+    by_language = "transform(sort_array(collect_list(struct(lang, chance))), found -> -log2(found.chance))"
+    costs = aggregate(identifier.tables.chances(asked), ["gram"], {"bits": by_language})
+    joined = HotKeys.from_sizes(asked, ["gram"], "n_texts").join(others, costs, ["digest"])
+    parts = joined.unionByName(texts.selectExpr("digest", "bits", "length", "1D AS weight"), allowMissingColumns=True)
+    sums = ", ".join(f"sum(weight * bits[{number}])" for number in range(len(identifier.models)))
+    measured = stage(aggregate(parts, ["digest"], {name: f"struct(array({sums}) AS bits, max(length) AS length)"}))
+
+    # As one struct, the documents' columns cannot clash with those of the join.
+    spread = docs["doc_id"] if "doc_id" in docs.columns else F.lit(0)
+    rows = docs.select(F.struct("*").alias("doc"), digest, spread.alias("spread"))
+    return HotKeys.from_sizes(texts, ["digest"], "copies").join(rows, measured, ["spread"]).select("doc.*", name)
+
+
 def _calibrate(identifier: LanguageIdentifier, unseen: DataFrame, options: LanguageOptions) -> LanguageIdentifier:
-    shared, names = share(unseen.sparkSession, identifier), np.array(list(identifier.models), object)
+    shared = share(unseen.sparkSession, replace(identifier, tables=None))
+    names = np.array(list(identifier.models), object)
+    if identifier.tables is not None:
+        unseen = _join_entropies(unseen, identifier, "measured").select("lang", "measured")
 
     def score(chunk: pa.RecordBatch) -> Iterator[Columns]:
         bits, lengths = shared.value.entropies(chunk)
