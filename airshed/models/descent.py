@@ -20,6 +20,9 @@ DESCENT = "SequenceDescent"
 MOMENTUM = 0.8
 # More partial sums than this are added up on the executors before they are collected.
 MAX_COLLECTED_SUMS = 64
+_BLOCK = (
+    "steps BINARY, starts BINARY, label BINARY, fits BINARY, n_rows BIGINT, n_fit BIGINT, total DOUBLE, width BIGINT"
+)
 
 
 @dataclass(frozen=True)
@@ -77,28 +80,45 @@ def run_epochs(run_pass: Pass, initial: np.ndarray, schedule: Schedule) -> tuple
     return best_state, history
 
 
-def _pack(samples: DataFrame) -> DataFrame:
-    """Blocks of raw arrays, which spare every epoch the conversion of each number."""
+def _pack(samples: DataFrame, length: int) -> DataFrame:
+    """Blocks of raw arrays, which spare every epoch the conversion of each number, each with its totals.
+
+    A block holds a run of ``steps``, and where in it each sequence ``starts``. A sequence that continues the one before
+    adds only its last step, so a series takes the room of its rows rather than ``length`` times as much.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = {"features": batch["features"].flatten(), "label": batch["actual"], "fits": batch["fits"]}
-            yield pa.record_batch({name: [values.to_numpy().tobytes()] for name, values in columns.items()})
+        for batch in filter(len, batches):
+            sequences = batch["features"].flatten().to_numpy().reshape(len(batch), length, -1)
+            label, fits = batch["actual"].to_numpy(), batch["fits"].to_numpy().astype(bool)
+            is_new = np.ones((len(batch), length), bool)
+            is_new[1:, :-1] = (sequences[1:, :-1] != sequences[:-1, 1:]).any(axis=(1, 2))[:, np.newaxis]
+            starts = (is_new.sum(axis=1).cumsum() - length).astype(np.int32)
+            arrays = {"steps": sequences[is_new], "starts": starts, "label": label, "fits": fits}
+            totals = {"n_rows": len(batch), "n_fit": fits.sum(), "total": label[fits].sum(), "width": sequences[0].size}
+            block = {name: values.tobytes() for name, values in arrays.items()} | totals
+            yield pa.record_batch({name: [value] for name, value in block.items()})
 
-    return samples.mapInArrow(pack, "features BINARY, label BINARY, fits BINARY")
+    return samples.mapInArrow(pack, _BLOCK)
 
 
-def _summed_pass(blocks: DataFrame, n_partitions: int, weights: np.ndarray) -> np.ndarray:
+def _summed_pass(blocks: DataFrame, n_partitions: int, length: int, weights: np.ndarray) -> np.ndarray:
     """Over all rows: the squared fit and validation errors, then the gradient of the former."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 + len(weights))
+        sums, by_step = np.zeros(2 + len(weights)), weights[:-1].reshape(length, -1)
         for block in (block for batch in batches for block in batch.to_pylist()):
             label, fits = np.frombuffer(block["label"]), np.frombuffer(block["fits"], bool)
-            inputs = np.frombuffer(block["features"], np.float32).reshape(len(label), -1).astype(float)
-            error = inputs @ weights[:-1] + weights[-1] - label
-            slope = 2 * error * fits
-            sums += np.hstack([(error[fits] ** 2).sum(), (error[~fits] ** 2).sum(), slope @ inputs, slope.sum()])
+            steps = np.frombuffer(block["steps"], np.float32).reshape(-1, by_step.shape[1]).astype(float)
+            starts, n_places = np.frombuffer(block["starts"], np.int32), len(steps) - length + 1
+            terms = by_step @ steps.T
+            error = sum(terms[k, k : k + n_places] for k in range(length))[starts] + weights[-1] - label
+            slope = np.bincount(starts, 2 * error * fits)
+            terms[:] = 0
+            for k in range(length):
+                terms[k, k : k + n_places] = slope
+            gradient = (terms @ steps).ravel()
+            sums += np.hstack([(error[fits] ** 2).sum(), (error[~fits] ** 2).sum(), gradient, slope.sum()])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,18 +170,16 @@ def fit_by_descent(train: DataFrame, length: int, schedule: Schedule = DEFAULT_S
     Each station's last fifth validates.
     """
     fits = f"sample_no - {length} < {before_last_fifth(f'n_train - {length}')}"
-    figures = ("count(*)", f"count_if({fits})", f"avg(actual) FILTER (WHERE {fits})", "max(size(features))")
-    n_rows, n_fit, mean, width = train.selectExpr(*figures).first()
-    if not n_fit:
-        return None
-    n_valid = n_rows - n_fit
-
-    with cached(_pack(train.selectExpr("features", "actual", f"tinyint({fits}) AS fits"))) as blocks:
+    with cached(_pack(train.selectExpr("features", "actual", f"tinyint({fits}) AS fits"), length)) as blocks:
+        n_rows, n_fit, total, width = blocks.selectExpr("sum(n_rows)", "sum(n_fit)", "sum(total)", "max(width)").first()
+        if not n_fit:
+            return None
+        n_valid, mean = n_rows - n_fit, total / n_fit
         n_partitions = blocks.rdd.getNumPartitions()
 
         def run_pass(state: np.ndarray, rate: float) -> tuple[float, float, np.ndarray]:
             weights, last_step = state
-            sums = _summed_pass(blocks, n_partitions, weights)
+            sums = _summed_pass(blocks, n_partitions, length, weights)
             step = MOMENTUM * last_step - rate / len(weights) * sums[2:] / n_fit
             return float(sums[0]) / n_fit, float(sums[1]) / n_valid, np.array([weights + step, step])
 
