@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.sources.scratch import stage
 from airshed.sources.storage import FINISHED, Folder
 
 _SCHEMA_FILE = "_schema.json"
@@ -33,11 +34,15 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table in ``folder``. A key may own several rows; a write of the key replaces them all."""
+    """The table in ``folder``. A key may own several rows; a write of the key replaces them all.
+
+    The writer of a ``write_once`` table stores only :meth:`unseen` rows. Nothing is replaced, so a read needs no join.
+    """
 
     folder: Folder
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    write_once: bool = False
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -72,7 +77,7 @@ class KeyedTable:
     def _merged(self, commits: Sequence[Folder], partitions: str = "true") -> DataFrame:
         """The last write of each key in ``commits``, removals included."""
         rows = self._scan(commits).where(partitions)
-        if len(commits) > 1:
+        if len(commits) > 1 and not self.write_once:
             newest = self._scan(commits[1:]).where(partitions).groupBy(*self.key).agg(F.max(_COMMIT).alias(_COMMIT))
             same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.key)
             replaced = F.expr(f"{same_key} AND stored.{_COMMIT} < newest.{_COMMIT}")
@@ -83,6 +88,17 @@ class KeyedTable:
         """The last full copy and every row written since, replaced ones included until they are merged away."""
         return self._visible(self._scan(self._live_commits()))
 
+    def unseen(self, rows: DataFrame, partitions: str = "true") -> DataFrame:
+        """Those of ``rows`` whose key the given ``partitions`` do not hold yet.
+
+        The keys in common are found first and written out. If they are few, ``rows`` need no shuffle.
+        """
+        if self.is_blank():
+            return rows
+        key = list(self.key)
+        repeated = stage(rows.select(key).join(self.read(partitions), key, "left_semi"))
+        return rows.join(repeated, key, "left_anti").select(rows.columns)
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of whatever their keys held, and return them as stored."""
         return self._change(self._checked(rows))

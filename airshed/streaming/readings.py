@@ -6,15 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.values import finite
+from airshed.functions.values import all_of, finite, is_finite
 from airshed.operators.cleaning import clean
 from airshed.operators.dashboard import SHOWN_MEASURES, latest_conditions
 from airshed.operators.features import LAGS, lag_windows
-from airshed.operators.frames import NEWEST_FIRST, aggregate, distinct_readings, top_rows
+from airshed.operators.frames import NEWEST_FIRST, aggregate, top_rows, with_columns
 from airshed.operators.profiling.quality import coverage, with_readiness
 from airshed.operators.rolling import STATISTICS
 from airshed.operators.series import Series, join_stations, rolling
-from airshed.schemas import READING_KEY, STATION, typed
+from airshed.schemas import COORDINATES, READING_KEY, STATION, typed
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.scratch import stage
 from airshed.streaming.partitions import BY_BUCKET, BY_BUCKET_AND_MONTH, Footprint, upsert_partitioned
@@ -27,6 +27,9 @@ _AQI_WINDOWS = {**_AQI_LAGS, **_AQI_ROLLING}
 # A reading is seen by the windows of at most this many later rows.
 _REACH = max(window.before for window in _AQI_WINDOWS.values())
 _STATION_MONTH = (*STATION, "month_no")
+# Current conditions ask of these columns only that they are filled. One that is null if any of them is does as well.
+_DESCRIPTION = ("station_name", *COORDINATES, "dew_point")
+_IS_DESCRIBED = f"IF(station_name IS NOT NULL AND {all_of(map(is_finite, _DESCRIPTION[1:]))}, true, NULL)"
 
 
 def readiness_table(workspace: Workspace) -> KeyedTable:
@@ -110,14 +113,16 @@ def keep_conditions(
 
     Cleaning rests on whole-history quantiles, so one new reading can change which older ones survive.
     The stations of each batch are therefore cleaned anew from a stored history, and one that has no
-    complete row left is removed.
+    complete row left is removed. A reading never changes, so the history takes it from one batch only. Copies
+    within that batch are left to cleaning.
     """
-    history = KeyedTable(workspace.live / "reading_history", ["reading_id"], BY_BUCKET)
+    history = KeyedTable(workspace.live / "reading_history", ["reading_id"], BY_BUCKET, write_once=True)
 
     def refresh(batch: DataFrame) -> None:
-        arrived = upsert_partitioned(history, distinct_readings(batch))
-        touched = arrived.select(*STATION).distinct()
-        known = join_stations(history.read(Footprint.of(arrived).stations).drop(*BY_BUCKET), touched)
+        touched, stations = stage(batch.select(*STATION).distinct()), Footprint.of(batch).stations
+        upsert_partitioned(history, history.unseen(batch, stations))
+        narrow = with_columns(history.read(stations), {"is_described": _IS_DESCRIBED}).drop(*BY_BUCKET, *_DESCRIPTION)
+        known = join_stations(narrow, touched)
         conditions_table(workspace).replace(touched, latest_conditions(clean(known, clock())))
 
     return progress.start(readings, refresh)

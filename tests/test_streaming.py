@@ -97,6 +97,15 @@ def test_a_station_disappears_when_later_readings_cost_it_its_complete_rows(land
     assert only(readings.conditions_table(workspace).read())["station_id"] == "b"
 
 
+def test_the_history_takes_a_repeated_reading_once_and_is_read_without_a_join(land, workspace):
+    rows = series(aqi=[80] * 26)
+    land(readings.keep_conditions, "readings", rows[:20])
+    land(readings.keep_conditions, "readings", rows[10:])
+    history = KeyedTable(workspace.live / "reading_history", ["reading_id"], write_once=True).read()
+    assert history.count() == 26 and "Join" not in history._jdf.queryExecution().executedPlan().toString()
+    assert only(readings.conditions_table(workspace).read())["reading_id"] == rows[-1]["reading_id"]
+
+
 def test_feed_predictions_follow_the_next_reported_aqi(spark, medium_tables):
     scored = stream_next_aqi(spark, medium_tables).toArrow().to_pandas()
     assert sorted(scored.payload_id) == sorted(run_sql(FEED_FLATTEN_SQL, medium_tables)["payload_id"].to_pylist())
