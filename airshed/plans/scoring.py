@@ -1,6 +1,7 @@
 """A light model that predicts the next AQI from a single reading, for scoring data as it arrives."""
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from airshed.models.archive import ModelArchive, SavedRun
 from airshed.models.breakpoints import BREAKPOINTS, BreakpointModel
 from airshed.models.learners import Forest
 from airshed.models.mllib import MllibModel, tree_estimator
-from airshed.models.samples import feature_array, to_samples
+from airshed.models.samples import SAMPLE_HASH, feature_array, to_samples
 from airshed.operators.datasets import LABELLED, next_aqi, plausible_series, with_labels
 from airshed.operators.frames import with_columns
 from airshed.operators.imputation import impute_with_stand_ins
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 SENSOR_MODEL = "SensorForest"
 # Small enough to be scored inside the JVM, row by row, with no shuffle.
 SENSOR_FOREST = Forest(n_trees=20, max_depth=8, min_leaf_rows=5)
+# MLlib keeps each partition as one block of objects, many times the size of the Parquet split that it came from.
+MAX_SAMPLES_PER_TASK = 500_000
 
 
 def fit_sensor_model(samples: DataFrame, archive: ModelArchive, now: datetime) -> MllibModel | None:
@@ -31,6 +34,11 @@ def fit_sensor_model(samples: DataFrame, archive: ModelArchive, now: datetime) -
     if not n_samples:
         log.warning("There are no labelled readings to fit the sensor model on.")
         return None
+    n_tasks = math.ceil(n_samples / MAX_SAMPLES_PER_TASK)
+    if n_tasks > 1:
+        n_tasks = max(n_tasks, samples.sparkSession.sparkContext.defaultParallelism)
+        samples = samples.selectExpr("features", "actual", f"{SAMPLE_HASH} AS sample_hash")
+        samples = samples.repartition(n_tasks, "sample_hash").sortWithinPartitions("sample_hash")
     model = MllibModel.fit(SENSOR_MODEL, tree_estimator(SENSOR_FOREST, n_samples), samples)
     _save_as_best(model, SENSOR_MODEL, SENSORS, archive.new_run(now))
     return model
