@@ -75,14 +75,14 @@ class KeyedTable:
         return self._visible(self._merged(self._live_commits(), partitions))
 
     def _merged(self, commits: Sequence[Folder], partitions: str = "true") -> DataFrame:
-        """The last write of each key in ``commits``, removals included."""
-        rows = self._scan(commits).where(partitions)
-        if len(commits) > 1 and not self.write_once:
-            newest = self._scan(commits[1:]).where(partitions).groupBy(*self.key).agg(F.max(_COMMIT).alias(_COMMIT))
-            same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.key)
-            replaced = F.expr(f"{same_key} AND stored.{_COMMIT} < newest.{_COMMIT}")
-            rows = rows.alias("stored").join(newest.alias("newest"), replaced, "left_anti")
-        return rows
+        """The last write of each key in ``commits``, removals included. Nothing can hide the last commit's rows."""
+        if len(commits) <= 1 or self.write_once:
+            return self._scan(commits).where(partitions)
+        earlier, last = (self._scan(some).where(partitions) for some in (commits[:-1], commits[-1:]))
+        newest = self._scan(commits[1:]).where(partitions).groupBy(*self.key).agg(F.max(_COMMIT).alias(_COMMIT))
+        same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.key)
+        replaced = F.expr(f"{same_key} AND stored.{_COMMIT} < newest.{_COMMIT}")
+        return earlier.alias("stored").join(newest.alias("newest"), replaced, "left_anti").unionByName(last)
 
     def writes(self) -> DataFrame:
         """The last full copy and every row written since, replaced ones included until they are merged away."""

@@ -17,7 +17,7 @@ from airshed.operators.series import Series, join_stations, rolling
 from airshed.schemas import COORDINATES, READING_KEY, STATION, typed
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.scratch import stage
-from airshed.streaming.partitions import BY_BUCKET, BY_BUCKET_AND_MONTH, Footprint, upsert_partitioned
+from airshed.streaming.partitions import BY_BUCKET, BY_BUCKET_AND_MONTH, PARTITION_COLUMNS, Footprint, upsert_partitioned
 from airshed.streaming.runner import Progress
 from airshed.workspace import Workspace
 
@@ -89,6 +89,13 @@ def _revised_features(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_each_month(readings: DataFrame) -> DataFrame:
+    """The distinct readings that end a station's month. Spark applies the limit before the shuffle as well."""
+    place = f"dense_rank() OVER (PARTITION BY {', '.join(_STATION_MONTH)} ORDER BY {NEWEST_FIRST})"
+    dated = with_columns(readings, {"month_no": PARTITION_COLUMNS["month_no"]})
+    return with_columns(dated, {"place": place}).where(f"place <= {_REACH}").drop("place").distinct()
+
+
 def keep_series_features(readings: DataFrame, workspace: Workspace, progress: Progress) -> StreamingQuery:
     """Keep :func:`series_features_table` equal to one run over all readings, however late they come.
 
@@ -98,10 +105,10 @@ def keep_series_features(readings: DataFrame, workspace: Workspace, progress: Pr
 
     def revise(batch: DataFrame) -> None:
         touched = Footprint.of(batch)
-        earlier = month_ends.read(touched.stations).where(f"NOT ({touched.months})").select(*columns)
+        ends = month_ends.read(touched.stations)
+        earlier = ends.where(f"NOT ({touched.months})").select(*columns)
         upsert_partitioned(table, _revised_features(batch, table.read(touched.months).select(*columns).union(earlier)))
-        revised = table.read(touched.months).select(*month_ends.schema.names)
-        upsert_partitioned(month_ends, top_rows(revised, _STATION_MONTH, NEWEST_FIRST, _REACH).drop("place"))
+        upsert_partitioned(month_ends, _last_of_each_month(ends.where(touched.months).select(*columns).union(batch)))
 
     return progress.start(readings.selectExpr(*READING_KEY, f"{finite('aqi')} AS aqi"), revise)
 
