@@ -75,13 +75,15 @@ def compare_before_and_after(readings: DataFrame, cleaned: DataFrame) -> DataFra
 
 def find_low_variance(rows: DataFrame, columns: Sequence[str], below: float = LOW_VARIANCE) -> DataFrame:
     """The columns whose finite values hardly vary at a station: stuck sensors and stand-in values."""
-    values = by_measure(rows, STATION, {name: finite(f"double({name})") for name in columns})
     spreads = {
-        "n_values": "count(value)",
-        "sample_variance": f"IF({varies('value')}, var_samp(value), 0)",
-        "is_constant": f"NOT {varies('value')}",
+        name: f"""struct(count({name}) AS n_values,
+                         IF({varies(name)}, var_samp({name}), 0) AS sample_variance,
+                         NOT {varies(name)} AS is_constant)"""
+        for name in columns
     }
-    described = aggregate(values, [*STATION, "measure"], spreads)
+    values = with_columns(rows, {name: finite(f"double({name})") for name in columns})
+    per_measure = aggregate(values, STATION, spreads).unpivot(list(STATION), list(columns), "measure", "spread")
+    described = per_measure.select(*STATION, "measure", "spread.*")
     return described.where(f"n_values >= 2 AND {comparable('sample_variance')} < {below}")
 
 

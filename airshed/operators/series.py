@@ -112,10 +112,7 @@ class Series:
             crowded = crowded.above(min(crowded.total_rows // task_count(rows, per_core=1), max_rows))
         if crowded is None:
             return cls(keys, order, max_rows, rows.repartition(*keys))
-        short, long = (
-            crowded.join(rows, crowded.sizes, how, order).selectExpr(*rows.columns)
-            for how in ("left_anti", "left_semi")
-        )
+        short, long = crowded.split(rows, order)
         # Left to itself, adaptive execution would give each side of the final union only half the cores.
         return cls(keys, order, max_rows, short.repartition(task_count(rows, per_core=2), *keys), long, crowded)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.values import one_of
 from airshed.operators.frames import aggregate, schema_text, small_table, with_columns
 from airshed.sources.scratch import stage
 
@@ -56,6 +57,18 @@ class CrowdedKeys:
         count = sizes.count()
         return replace(self, sizes=sizes, count=count) if count else None
 
+    def split(self, rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` of the other keys, and those of the crowded ones.
+
+        A few values of one column become a filter. Unlike a join, that reaches the scans behind ``rows``, so
+        neither part sends the other's rows through the shuffles in between.
+        """
+        if len(self.keys) == 1 and self.count <= MAX_LISTED_KEYS:
+            is_crowded = one_of(self.keys[0], (row[0] for row in self.sizes.collect()))
+            return rows.where(f"({is_crowded}) IS NOT TRUE"), rows.where(is_crowded)
+        others, crowded = (self.join(rows, self.sizes, how, spread_by) for how in ("left_anti", "left_semi"))
+        return others.selectExpr(*rows.columns), crowded.selectExpr(*rows.columns)
+
     def _fits_broadcast(self, lookup: DataFrame) -> bool:
         """A few rows of numbers need no measuring. Any other lookup might hold long texts."""
         is_numeric = all(sql_type in _NUMBERS for _, sql_type in lookup.drop(*self.keys).dtypes)
