@@ -5,7 +5,7 @@ from threading import Barrier, Event
 
 import pytest
 
-from airshed.models.fits import HEAP_SHARE, MAX_CONCURRENT_MODELS, HeapShares
+from airshed.models.fits import HEAP_SHARE, MAX_CONCURRENT_MODELS, HeapShares, fits_at_once
 from airshed.models.learners import Boosting, Forest
 from airshed.models.mllib import heap_needed
 
@@ -46,3 +46,16 @@ def test_a_small_heap_holds_many_boosted_models_but_one_deep_forest():
     capacity, (forest, _) = HEAP_SHARE * 2**30, Forest().parts()[0]
     assert MAX_CONCURRENT_MODELS * heap_needed(Boosting(), 10**9) < capacity < 2 * heap_needed(forest, 10**9)
     assert 3 * heap_needed(forest, 1000) < capacity
+
+
+@pytest.mark.parametrize(("forest", "n_rows"), [(Forest(), 10**9), (Forest(n_trees=199, max_depth=30), 110_000)])
+def test_large_trees_come_in_parts_that_share_a_small_heap_and_add_up_to_the_forest(forest, n_rows):
+    parts, weights = zip(*forest.parts(n_rows), strict=True)
+    assert 2 * max(heap_needed(part, n_rows) for part in parts) < HEAP_SHARE * 2**30
+    assert sum(part.n_trees for part in parts) == forest.n_trees and sum(weights) == pytest.approx(1)
+    assert len({part.seed for part in parts}) == len(parts)
+    assert {part.max_depth for part in parts} == {forest.max_depth}
+
+
+def test_fits_that_fill_the_cluster_take_turns():
+    assert [fits_at_once(12, n_tasks) for n_tasks in (1, 3, 12, 100)] == [8, 8, 2, 1]
